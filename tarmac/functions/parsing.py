@@ -36,7 +36,7 @@ def empty_to_null(s: str | Column) -> Column:
 
 def parse_date(s: str | Column) -> Column:
     s = col(s)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_int(s: str | Column) -> Column:
