@@ -84,6 +84,14 @@ def _bad_sql() -> str:
 
 DECODE_FLIGHT_LINES_SQL = _decode_sql()
 
+# Every distinct message with its typed fields and a bad-line flag; the
+# streaming jobs' statements build on it.
+DECODED_MESSAGES_SQL = (
+    _decode_sql().replace("SELECT msg_id, topic, ", "SELECT msg_id, topic, ts, line, ", 1)
+    .replace(", CAST(len(fs) AS INTEGER) AS n_fields ",
+             f", CAST(len(fs) AS INTEGER) AS n_fields, {_bad_sql()} AS bad ", 1)
+    .replace("SELECT DISTINCT msg_id, topic, string_split", "SELECT DISTINCT msg_id, topic, ts, line, string_split", 1))
+
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT msg_id, topic, line, CAST(len(fs) AS INTEGER) AS n_fields
 FROM (SELECT DISTINCT msg_id, topic, line, string_split(line, ',') AS fs FROM feed_lines) m
