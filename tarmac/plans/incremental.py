@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import all_present, round2
-from tarmac.operators.legs import leg_candidates, pick_best
-from tarmac.schema import BEST_LEG_COLUMNS
+from tarmac.operators.legs import LEG_ORDER, leg_candidates, leg_order_key, pick_best
+from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY
 from tarmac.session import work_dir
 from tarmac.sinks.merge import StagedMerge
+from tarmac.sinks.storage import materialize
 from tarmac.sources.tables import flight_records
 
 ROUTE_KEYS = ["origin", "dest", "carrier"]
@@ -39,8 +40,16 @@ def load_days(flights: DataFrame) -> list[str]:
     return sorted(r.d for r in days.collect())
 
 
-def _merge_best_legs(table: DataFrame | None, rows: DataFrame) -> DataFrame:
-    batch = pick_best(leg_candidates(rows)).withColumn("month", F.trunc("flight_date", "month"))
+def _day_best_legs(rows: DataFrame) -> DataFrame:
+    """Per (day batch, leg key): the best leg among that day's rows."""
+    cands = leg_candidates(rows, extra=["_day"])
+    best = cands.groupBy("_day", *BEST_LEG_KEY).agg(F.min(leg_order_key()).alias("_b"))
+    return best.select("_day", *BEST_LEG_KEY, *[F.col(f"_b.{c}").alias(c) for c in LEG_ORDER])
+
+
+def _merge_best_legs(table: DataFrame | None, partials: DataFrame) -> DataFrame:
+    batch = pick_best(partials.select(*BEST_LEG_COLUMNS)) \
+        .withColumn("month", F.trunc("flight_date", "month"))
     if table is None:
         return batch
     touched = batch.select("month").distinct()
@@ -49,22 +58,37 @@ def _merge_best_legs(table: DataFrame | None, rows: DataFrame) -> DataFrame:
     return merged.withColumn("month", F.trunc("flight_date", "month"))
 
 
-def _merge_route_sums(table: DataFrame | None, rows: DataFrame) -> DataFrame:
+def _day_route_sums(rows: DataFrame) -> DataFrame:
+    """Per (day batch, route, carrier): count and sum of the used arrival delays."""
     used = rows.where(all_present(ROUTE_KEYS + ["arr_delay"]))
-    batch = used.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("n_flights"),
-                                          F.sum("arr_delay").alias("sum_delay"))
-    if table is None:
-        return batch
-    both = table.select(*ROUTE_KEYS, "n_flights", "sum_delay").unionByName(batch)
-    return both.groupBy(*ROUTE_KEYS).agg(F.sum("n_flights").alias("n_flights"),
-                                         F.sum("sum_delay").alias("sum_delay"))
+    return used.groupBy("_day", *ROUTE_KEYS).agg(F.count(F.lit(1)).alias("n_flights"),
+                                                 F.sum("arr_delay").alias("sum_delay"))
 
 
-class DailyMerge:
-    """Merge the day batches of a flight table into a stored table."""
+def _merge_route_sums(table: DataFrame | None, partials: DataFrame) -> DataFrame:
+    parts = partials.select(*ROUTE_KEYS, "n_flights", "sum_delay")
+    if table is not None:
+        parts = table.select(*ROUTE_KEYS, "n_flights", "sum_delay").unionByName(parts)
+    return parts.groupBy(*ROUTE_KEYS).agg(F.sum("n_flights").alias("n_flights"),
+                                          F.sum("sum_delay").alias("sum_delay"))
+
 
-    def __init__(self, root: str, merge, partition_by: list[str] | None = None):
+class DailyMerge:
+    """Merge the day batches of a flight table into a stored table.
+
+    A run first reduces every pending day batch in one pass over the flight
+    table: ``per_day`` aggregates the rows by (day, key), and the result is
+    written, range-partitioned and sorted by day, to the shared checkpoint
+    folder.  Each commit then reads only the slice of its days (file and
+    row-group statistics on the day column skip the rest), so the raw table
+    is scanned once per run however many commits follow.  Day batches are
+    taken as complete: a scheduled run passes ``until`` (the first day not
+    yet closed) so a day still loading is left for a later run.
+    """
+
+    def __init__(self, root: str, per_day, merge, partition_by: list[str] | None = None):
         self.store = StagedMerge(root, partition_by)
+        self.per_day = per_day
         self.merge = merge
 
     def pending_days(self, spark: SparkSession, flights: DataFrame) -> list[str]:
@@ -72,17 +96,28 @@ class DailyMerge:
         return [d for d in load_days(flights) if d not in done]
 
     def run(self, spark: SparkSession, flights: DataFrame, days_per_commit: int = 1,
-            max_commits: int | None = None) -> int:
+            max_commits: int | None = None, until: str | None = None) -> int:
         """Merge pending day batches; returns the number of commits made."""
         self.store.recover(spark)
-        pending = self.pending_days(spark, flights)
+        done = sorted(self.store.committed_batches(spark))
+        rows = flights.withColumn("_day", batch_day()).where(F.col("_day").isNotNull())
+        if done:
+            rows = rows.where(~F.col("_day").isin(done))
+        if until:
+            rows = rows.where(F.col("ingested_at") < F.to_timestamp(F.lit(until)))
+        # Every day with rows is a batch, even when none of its rows is usable;
+        # listing them reads only the ingested_at column.
+        pending = sorted(r._day for r in rows.select("_day").distinct().collect())
+        reduced = self.per_day(rows).repartitionByRange("_day").sortWithinPartitions("_day")
+        partials = materialize(spark, reduced, "day-partials")
         commits = 0
         for i in range(0, len(pending), days_per_commit):
             if max_commits is not None and commits >= max_commits:
                 break
             group = pending[i:i + days_per_commit]
-            rows = flights.where(batch_day().isin(group))
-            self.store.commit(spark, group, rows, self.merge)
+            slice_ = partials.where(F.col("_day").between(group[0], group[-1])
+                                    & F.col("_day").isin(group))
+            self.store.commit(spark, group, slice_, self.merge)
             commits += 1
         return commits
 
@@ -93,13 +128,13 @@ class DailyMerge:
 def best_leg_merge(root: str) -> DailyMerge:
     """The best-leg table, partitioned by flight month so a batch rewrites
     only the months it touches (late rows touch old months)."""
-    return DailyMerge(root, _merge_best_legs, ["month"])
+    return DailyMerge(root, _day_best_legs, _merge_best_legs, ["month"])
 
 
 def route_mean_merge(root: str) -> DailyMerge:
     """Sums and counts per (origin, dest, carrier); the table is bounded by
     the number of route-carrier pairs and is replaced whole per commit."""
-    return DailyMerge(root, _merge_route_sums)
+    return DailyMerge(root, _day_route_sums, _merge_route_sums)
 
 
 def best_legs_view(table: DataFrame) -> DataFrame:
