@@ -200,6 +200,7 @@ STREAM_JOBS = {
     "stream-best-legs": jobs.start_best_legs,
     "stream-ingest": jobs.start_ingest,
     "stream-line-rejects": jobs.start_line_rejects,
+    "stream-best-leg-changes": jobs.start_best_leg_changes,
 }
 
 

@@ -143,6 +143,17 @@ def stream_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur if cur is not None else _empty(spark, "topic string, n_messages long, n_bad long")
 
 
+def stream_best_leg_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log the streaming job appends: every legs message that was
+    a new best leg for its key when it arrived."""
+    out = _outputs(spark, "stream-best-leg-changes")
+    _run(jobs.start_best_leg_changes(spark, _messages(spark, data_dir), out, CATCH_UP))
+    from tarmac.sinks.storage import exists
+    if not exists(spark, out.table):
+        return _empty(spark, jobs.CHANGE_SCHEMA)
+    return spark.read.parquet(out.table).drop("batch_id")
+
+
 def stream_quarantine(spark: SparkSession, out: jobs.StreamOutput) -> DataFrame:
     return spark.read.parquet(out.extra["quarantine"]).drop("batch_id")
 
