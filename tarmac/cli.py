@@ -25,7 +25,7 @@ from tarmac.plans import incremental, refresh
 from tarmac.schema import BEST_LEG_KEY, MEAN_DELAY_ANALYSES
 from tarmac.session import build_session
 from tarmac.sinks.tables import write_keyed_table
-from tarmac.sinks.text import delay_lines, report_lines, write_lines, write_report
+from tarmac.sinks.text import delay_lines, write_lines, write_report
 from tarmac.sources import archives, feed
 from tarmac.streaming import jobs
 
@@ -282,4 +282,4 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-__all__ = ["main", "parser", "report_lines"]
+__all__ = ["main", "parser"]

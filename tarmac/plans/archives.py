@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import itineraries as itin
 from tarmac.operators import legs as leg_ops
-from tarmac.operators.traffic import airport_traffic
 from tarmac.schema import LEG_HEADERS
 from tarmac.sinks.storage import materialize
 from tarmac.sinks.text import csv_line
 from tarmac.sources import archives
-from tarmac.sources.tables import archive_files, table_path, trip_requests
+from tarmac.sources.tables import archive_files, trip_requests
 
 LEG_YEAR = 2008
 
@@ -101,7 +100,3 @@ def archive_to_itineraries(spark: SparkSession, data_dir: str, year: int = LEG_Y
     best = materialize(spark, archive_best_legs(_files(spark, data_dir, [year])), "archive-legs")
     answers = itin.find_itineraries(best, trip_requests(spark, data_dir))
     return answers.select(*ARCHIVE_ITINERARY_COLUMNS)
-
-
-def archive_table(data_dir: str) -> str:
-    return table_path(data_dir, "archive_files")

@@ -11,7 +11,6 @@ the default 10-second refresh.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators import itineraries as itin
 from tarmac.schema import BEST_LEG_KEY
@@ -158,10 +157,6 @@ def stream_quarantine(spark: SparkSession, out: jobs.StreamOutput) -> DataFrame:
     return spark.read.parquet(out.extra["quarantine"]).drop("batch_id")
 
 
-def order_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.orderBy(*[F.col(k) for k in keys])
-
-
 # --- the same final tables in SQL over the stored messages --------------------------
 
 def _stream_sql():

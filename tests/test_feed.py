@@ -1,7 +1,6 @@
 """Topic-message decoding and line extracts agree with their SQL statements."""
 
 import pytest
-from pyspark.sql import Row
 
 from tarmac.plans import feed as feed_plans
 from tarmac.schema import FEED_SCHEMA
