@@ -82,8 +82,8 @@ def run_delay_lines_extract(spark, a):
 
 
 def run_decode_lines(spark, a):
-    messages = feed.distinct_messages(_read(spark, a.input))
-    decoded = feed.decode_messages(messages, keep=["msg_id", "topic", "ts", "line"])
+    decoded = feed.decode_messages(_read(spark, a.input), keep=["msg_id", "topic", "ts", "line"])
+    decoded = feed.distinct_messages(decoded)
     decoded.where(~F.col("bad")).drop("bad", "line").write.mode("overwrite").parquet(a.output)
     (decoded.where(F.col("bad")).select("msg_id", "topic", "line", "n_fields")
      .write.mode("overwrite").parquet(a.quarantine or a.output.rstrip("/") + "_quarantine"))
@@ -94,7 +94,7 @@ def run_airport_traffic(spark, a):
 
 
 def run_traffic_from_routes(spark, a):
-    routes = feed.route_endpoints(feed.distinct_messages(_read(spark, a.input)))
+    routes = feed.route_endpoints(_read(spark, a.input), distinct=True)
     write_report(traffic.airport_traffic(routes), a.output, ["airport"], "n_flights")
 
 

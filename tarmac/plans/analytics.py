@@ -69,9 +69,10 @@ def arrival_delay_model(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def best_leg_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every legs-topic message that was a new best leg for its key on arrival."""
-    msgs = feed.distinct_messages(feed_lines(spark, data_dir).where(F.col("topic") == "legs"))
+    msgs = feed_lines(spark, data_dir).where(F.col("topic") == "legs")
     decoded = feed.decode_messages(msgs, keep=["msg_id", "ts"])
-    return legs.best_leg_changes(legs.leg_candidates(decoded, extra=["msg_id", "ts"]))
+    cands = feed.distinct_messages(legs.leg_candidates(decoded, extra=["msg_id", "ts"]))
+    return legs.best_leg_changes(cands)
 
 
 def _best_leg_changes_sql() -> str:

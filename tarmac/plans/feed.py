@@ -23,7 +23,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_traffic_from_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures plus arrivals per airport from the route messages."""
-    routes = feed.route_endpoints(feed.distinct_messages(feed_lines(spark, data_dir)))
+    routes = feed.route_endpoints(feed_lines(spark, data_dir), distinct=True)
     return airport_traffic(routes)
 
 

@@ -25,7 +25,14 @@ FIELDS_COL = "_fields"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id (copies of a message are identical rows)."""
+    """One row per msg_id (copies of a message are identical rows).
+
+    Because copies are identical, anything computed from a message alone
+    (its topic, decoded fields, bad-line flag) is identical too, so the jobs
+    below filter and decode first, inside the scan stage, and de-duplicate
+    only the narrow rows that remain: the shuffle carries typed fields or a
+    few bad lines instead of every raw line.
+    """
     return messages.dropDuplicates(["msg_id"])
 
 
@@ -89,25 +96,33 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
 def decode_flight_lines(messages: DataFrame) -> DataFrame:
     """One typed row per distinct message; bad fields become null."""
-    out = decode_messages(distinct_messages(messages))
-    return out.drop("bad")
+    out = decode_messages(messages).drop("bad")
+    return distinct_messages(out)
 
 
 def quarantine_bad_lines(messages: DataFrame) -> DataFrame:
     """Distinct messages whose line is bad, with the raw line and field count."""
-    m = with_fields(distinct_messages(messages))
-    bad = m.where(bad_line())
-    return bad.select("msg_id", "topic", "line",
-                      F.size(F.col(FIELDS_COL)).cast("int").alias("n_fields"))
+    m = with_fields(messages)
+    bad = m.where(bad_line()).select("msg_id", "topic", "line",
+                                     F.size(F.col(FIELDS_COL)).cast("int").alias("n_fields"))
+    return distinct_messages(bad)
 
 
-def route_endpoints(messages: DataFrame) -> DataFrame:
-    """(origin, dest) text of route messages, verbatim; empty fields as null."""
+def route_endpoints(messages: DataFrame, distinct: bool = False) -> DataFrame:
+    """(origin, dest) text of route messages, verbatim; empty fields as null.
+
+    With ``distinct``, each msg_id counts once (de-duplicated after the
+    fields are cut out of the line).
+    """
     routes = messages.where(F.col("topic") == "routes")
     f = split_fields("line")
-    return routes.select(
+    ends = routes.select(
+        "msg_id",
         F.when(F.get(f, 0) != "", F.get(f, 0)).alias("origin"),
         F.when(F.get(f, 1) != "", F.get(f, 1)).alias("dest"))
+    if distinct:
+        ends = distinct_messages(ends)
+    return ends.select("origin", "dest")
 
 
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",

@@ -32,6 +32,7 @@ from tarmac.operators.legs import leg_candidates, leg_order_key
 from tarmac.operators.traffic import airport_traffic, ranked_top
 from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY, FLIGHT_FIELDS
 from tarmac.session import use_rocksdb_state
+from tarmac.functions.parsing import split_fields
 from tarmac.sources import feed
 from tarmac.streaming.tables import ChangeLogTable, SnapshotReport, SnapshotTable
 
@@ -56,9 +57,13 @@ def unique_messages(messages: DataFrame, dedup_within: str | None = None) -> Dat
 
 
 def topic_rows(messages: DataFrame, topic: str, dedup_within: str | None = None) -> DataFrame:
-    """Decoded flight fields of the distinct messages of one topic."""
-    m = unique_messages(messages.where(F.col("topic") == topic), dedup_within)
-    return feed.decode_messages(m, keep=["msg_id", "ts", "topic"])
+    """Decoded flight fields of the distinct messages of one topic.
+
+    Decoding runs before de-duplication (copies decode identically), so the
+    shuffle and the de-duplication state see typed fields, not raw lines.
+    """
+    m = messages.where(F.col("topic") == topic)
+    return unique_messages(feed.decode_messages(m, keep=["msg_id", "ts", "topic"]), dedup_within)
 
 
 def _start(spark: SparkSession, result: DataFrame, mode: str, handler, checkpoint: str,
@@ -89,8 +94,12 @@ def _upserting(table: ChangeLogTable, report: SnapshotReport | None = None):
 # --- traffic ---------------------------------------------------------------------
 
 def route_counts(messages: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    routes = unique_messages(messages.where(F.col("topic") == "routes"), dedup_within)
-    return airport_traffic(feed.route_endpoints(routes))
+    routes = messages.where(F.col("topic") == "routes")
+    f = split_fields("line")
+    ends = routes.select("msg_id", "ts",
+                         F.when(F.get(f, 0) != "", F.get(f, 0)).alias("origin"),
+                         F.when(F.get(f, 1) != "", F.get(f, 1)).alias("dest"))
+    return airport_traffic(unique_messages(ends, dedup_within))
 
 
 def start_airport_traffic(spark: SparkSession, messages: DataFrame, out: StreamOutput,
@@ -245,8 +254,8 @@ def start_line_rejects(spark: SparkSession, messages: DataFrame, out: StreamOutp
                        trigger: dict | None = None, dedup_within: str | None = None
                        ) -> StreamingQuery:
     """Running count per topic of distinct messages and of bad ones."""
-    m = unique_messages(messages, dedup_within)
-    decoded = feed.decode_messages(m, keep=["msg_id", "topic"])
+    decoded = feed.decode_messages(messages, keep=["msg_id", "ts", "topic"])
+    decoded = unique_messages(decoded.select("msg_id", "ts", "topic", "bad"), dedup_within)
     counts = decoded.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"),
                                           F.count_if(F.col("bad")).alias("n_bad"))
     table = ChangeLogTable(out.table, ["topic"])
