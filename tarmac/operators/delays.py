@@ -130,3 +130,31 @@ def route_delay_by_month(flights: DataFrame) -> DataFrame:
     used = flights.where(F.col("flight_date").isNotNull())
     used = used.select("origin", "dest", F.trunc("flight_date", "month").alias("month"), "arr_delay")
     return mean_delay(used, ["origin", "dest", "month"], "arr_delay", with_count=True)
+
+
+ON_TIME_MINUTES = 15.0
+
+
+def route_on_time_share(flights: DataFrame, threshold: float = ON_TIME_MINUTES) -> DataFrame:
+    """Per (origin, dest, carrier): flights with an arrival delay, how many
+    arrived no more than ``threshold`` minutes late, and that share."""
+    used = require_fields(flights.select("origin", "dest", "carrier", "arr_delay"),
+                          ["origin", "dest", "carrier", "arr_delay"])
+    agg = used.groupBy("origin", "dest", "carrier").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(F.col("arr_delay") <= threshold).alias("n_on_time"))
+    return agg.withColumn("share", F.col("n_on_time") / F.col("n_flights"))
+
+
+def carrier_delay_by_month(flights: DataFrame) -> DataFrame:
+    """Per carrier and calendar month (its first day): flights and both
+    rounded mean delays, each over the rows where that delay is present."""
+    f = flights.where(code_present("carrier") & F.col("flight_date").isNotNull())
+    dep_ok = number_present("dep_delay")
+    arr_ok = number_present("arr_delay")
+    agg = f.groupBy("carrier", F.trunc("flight_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.avg(F.when(dep_ok, F.col("dep_delay"))).alias("_dep"),
+        F.avg(F.when(arr_ok, F.col("arr_delay"))).alias("_arr"))
+    return agg.select("carrier", "month", "n_flights", round2("_dep").alias("avg_dep_delay"),
+                      round2("_arr").alias("avg_arr_delay"))

@@ -343,3 +343,34 @@ SELECT carrier, rank, origin, dest, avg_delay, n_flights FROM (
         GROUP BY origin, dest, carrier) m) r
 WHERE rank <= 10
 """
+
+
+# --- further delay views -------------------------------------------------------
+
+def route_on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flights per route and carrier arriving at most 15 minutes late."""
+    return delays.route_on_time_share(_flights(spark, data_dir))
+
+
+ROUTE_ON_TIME_SHARE_SQL = f"""
+SELECT origin, dest, carrier, count(*) AS n_flights,
+       count(*) FILTER (WHERE arr_delay <= 15) AS n_on_time,
+       count(*) FILTER (WHERE arr_delay <= 15) / count(*) AS share
+FROM flight_records
+WHERE {_code('origin')} AND {_code('dest')} AND {_code('carrier')} AND {_num('arr_delay')}
+GROUP BY origin, dest, carrier
+"""
+
+
+def carrier_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure and arrival delay per carrier and calendar month."""
+    return delays.carrier_delay_by_month(_flights(spark, data_dir))
+
+
+CARRIER_DELAY_BY_MONTH_SQL = f"""
+SELECT carrier, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS n_flights,
+       {_r2(f"avg(dep_delay) FILTER (WHERE {_num('dep_delay')})")} AS avg_dep_delay,
+       {_r2(f"avg(arr_delay) FILTER (WHERE {_num('arr_delay')})")} AS avg_arr_delay
+FROM flight_records WHERE {_code('carrier')} AND flight_date IS NOT NULL
+GROUP BY ALL
+"""
