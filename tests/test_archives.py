@@ -181,3 +181,23 @@ def test_inventory_counts_match_ingest(spark):
     per_file = {r.path: r.data_rows for r in inv.collect()}
     ingested = Counter(r.source for r in plans.archive_ingest(spark, d).collect())
     assert {p: n for p, n in per_file.items() if n} == dict(ingested)
+
+
+def test_folder_tree_reads_only_chosen_years(spark, scratch):
+    root = os.path.join(scratch, "ontime")
+    # Made-up monthly archives in year folders, plus junk beside them.
+    for year, rows in [(2007, 2), (2008, 3), (2009, 1)]:
+        os.makedirs(os.path.join(root, str(year)))
+        body = "FlightDate,Origin,Dest,ArrDelay\r\n" + "".join(
+            f"{year}-01-0{i + 1},AAA,BBB,{i}.00\r\n" for i in range(rows))
+        with open(os.path.join(root, str(year), f"ontime_{year}_01.zip"), "wb") as fh:
+            fh.write(_zip([(f"ontime_{year}_01.csv", body)]))
+    with open(os.path.join(root, "2008", "notes.log"), "wb") as fh:
+        fh.write(b"not a zip")
+    all_years = plans.ingest(plans.load_archive_files(spark, root))
+    assert Counter(r.year for r in all_years.collect()) == {2007: 2, 2008: 3, 2009: 1}
+    only_2008 = plans.ingest(plans.load_archive_files(spark, root, [2008]))
+    assert {r.year for r in only_2008.collect()} == {2008} and only_2008.count() == 3
+    listed = {r.path.rsplit("/", 2)[-2] for r in
+              plans.load_archive_files(spark, root, [2008]).select("path").collect()}
+    assert listed == {"2008"}
