@@ -5,7 +5,8 @@ either straight from storage (``list_archive_files``, Spark's binaryFile
 source) or from a table with the same (path, modified, length, content)
 columns.  A zip is not splittable, so the unit of parallel work is the file:
 each task unzips its files and parses their CSV entries with pyarrow's
-multi-threaded C++ reader, streaming record batches back to Spark.  Python
+C++ reader as a stream, handing record batches back to Spark, so a task's
+memory holds one compressed file and a few megabytes of its text.  Python
 touches bytes only; the text fields it returns are typed and validated by
 JVM expressions (``typed_flights``), so the same strict rules apply to
 archives and messages.
@@ -82,81 +83,123 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 # --- executor-side unzip ------------------------------------------------------
 
-def read_archive(content: bytes) -> list[tuple[str, bytes]] | None:
-    """Every entry of a zip as (name, bytes), each read to its end and
-    checked against its CRC; None when the file is not a readable zip."""
+READ_BLOCK = 1 << 22
+
+
+def open_archive(content: bytes) -> zipfile.ZipFile | None:
+    """The zip, once every entry has been read to its end and matched its
+    CRC (streamed in blocks, nothing kept); None when it is not readable."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            return [(info.filename, zf.read(info)) for info in zf.infolist()]
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        for info in zf.infolist():
+            with zf.open(info) as fh:
+                while fh.read(READ_BLOCK):
+                    pass
+        return zf
     except Exception:
         return None
 
 
-def csv_header(data: bytes) -> list[str]:
+def _text(fh) -> io.TextIOWrapper:
+    return io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
+
+
+def csv_header(zf: zipfile.ZipFile, name: str) -> list[str]:
     """Column names from the first record of a CSV entry."""
-    text = io.StringIO(data.decode("utf-8", "replace"), newline="")
-    return next(csv.reader(text), [])
+    with zf.open(name) as fh:
+        return next(csv.reader(_text(fh)), [])
 
 
-def _fallback_rows(data: bytes, header: list[str], headers: list[str]) -> pd.DataFrame:
-    """Standard-library reading of an entry pyarrow rejects as a whole."""
-    text = io.StringIO(data.decode("utf-8", "replace"), newline="")
-    rows = [r for r in csv.reader(text) if r][1:]
+def _by_position(rows, header: list[str], headers: list[str]) -> pd.DataFrame:
     pos = {h: header.index(h) for h in headers if h in header}
     return pd.DataFrame({h: [(r[pos[h]] if h in pos and pos[h] < len(r) else None) for r in rows]
                          for h in headers}, index=range(len(rows)))
 
 
-def csv_rows(data: bytes, headers: list[str], chunk_rows: int = 65536):
+def _stdlib_rows(zf: zipfile.ZipFile, name: str, header: list[str], headers: list[str],
+                 chunk_rows: int, skip: int = 0):
+    """Standard-library reading of an entry, in chunks, after ``skip`` data rows."""
+    with zf.open(name) as fh:
+        reader = csv.reader(_text(fh))
+        next(reader, None)
+        chunk = []
+        for row in reader:
+            if not row:
+                continue
+            if skip:
+                skip -= 1
+                continue
+            chunk.append(row)
+            if len(chunk) >= chunk_rows:
+                yield _by_position(chunk, header, headers)
+                chunk = []
+        if chunk:
+            yield _by_position(chunk, header, headers)
+
+
+def csv_rows(zf: zipfile.ZipFile, name: str, headers: list[str], chunk_rows: int = 65536):
     """Yield pandas batches of the named header fields, as text, for every
-    data row of one CSV entry (a header the entry lacks gives null)."""
+    data row of one CSV entry (a header the entry lacks gives null).
+
+    The entry is decompressed and parsed as a stream (pyarrow's CSV reader,
+    a few megabytes at a time), so memory does not grow with the entry.
+    Rows whose field count differs from the header are read by position
+    with the standard library.  Should pyarrow stop on the entry (for
+    instance on bytes that are not UTF-8), the standard library, which
+    decodes leniently, reads the rest of it, starting after the rows
+    already produced.
+    """
     import pyarrow as pa
     import pyarrow.csv as pacsv
 
-    header = csv_header(data)
+    header = csv_header(zf, name)
     if not header:
         return
     present = [h for h in headers if h in header]
+    wanted = present or header[:1]
     stash: list[str] = []
 
     def keep_invalid(row):
         stash.append(row.text)
         return "skip"
 
+    emitted = 0
     try:
-        table = pacsv.read_csv(
-            io.BytesIO(data),
-            parse_options=pacsv.ParseOptions(newlines_in_values=True,
-                                             invalid_row_handler=keep_invalid),
-            convert_options=pacsv.ConvertOptions(
-                column_types={h: pa.string() for h in header},
-                include_columns=present or header[:1],
-                strings_can_be_null=False, quoted_strings_can_be_null=False))
+        with zf.open(name) as fh:
+            reader = pacsv.open_csv(
+                fh, read_options=pacsv.ReadOptions(block_size=READ_BLOCK),
+                parse_options=pacsv.ParseOptions(newlines_in_values=True,
+                                                 invalid_row_handler=keep_invalid),
+                convert_options=pacsv.ConvertOptions(
+                    column_types={h: pa.string() for h in header}, include_columns=wanted,
+                    strings_can_be_null=False, quoted_strings_can_be_null=False))
+            for batch in reader:
+                pdf = batch.to_pandas()
+                yield pd.DataFrame({h: (pdf[h] if h in present else None) for h in headers},
+                                   index=range(len(pdf)))
+                emitted += len(pdf)
     except Exception:
-        yield _fallback_rows(data, header, headers)
+        if stash:
+            # Skipped rows make positions ambiguous; fail rather than repeat rows.
+            raise
+        yield from _stdlib_rows(zf, name, header, headers, chunk_rows, skip=emitted)
         return
-    for start in range(0, table.num_rows, chunk_rows):
-        pdf = table.slice(start, chunk_rows).to_pandas()
-        yield pd.DataFrame({h: (pdf[h] if h in present else None) for h in headers},
-                           index=range(len(pdf)))
     if stash:
-        # Rows whose field count differs from the header: read by position,
-        # absent trailing fields are null.
         rows = list(csv.reader(io.StringIO("\n".join(stash), newline="")))
-        pos = {h: header.index(h) for h in present}
-        yield pd.DataFrame({h: [(r[pos[h]] if h in pos and pos[h] < len(r) else None)
-                                for r in rows] for h in headers}, index=range(len(rows)))
+        yield _by_position(rows, header, headers)
 
 
 def _unzip_rows(headers: list[str]):
     def run(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                entries = read_archive(content)
-                for name, data in entries or []:
-                    if not name.endswith(".csv"):
+                zf = open_archive(content)
+                if zf is None:
+                    continue
+                for info in zf.infolist():
+                    if not info.filename.endswith(".csv"):
                         continue
-                    for rows in csv_rows(data, headers):
+                    for rows in csv_rows(zf, info.filename, headers):
                         rows.insert(0, "path", path)
                         yield rows
     return run
@@ -177,20 +220,20 @@ def _inventory(headers: list[str]):
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                entries = read_archive(content)
-                if entries is None:
+                zf = open_archive(content)
+                if zf is None:
                     out.append((path, False, 0, 0, 0, []))
                     continue
                 n_csv = n_other = n_rows = 0
                 missing: set[str] = set()
-                for name, data in entries:
-                    if not name.endswith(".csv"):
+                for info in zf.infolist():
+                    if not info.filename.endswith(".csv"):
                         n_other += 1
                         continue
                     n_csv += 1
-                    header = csv_header(data)
+                    header = csv_header(zf, info.filename)
                     missing.update(h for h in headers if h not in header)
-                    n_rows += sum(len(b) for b in csv_rows(data, headers[:1]))
+                    n_rows += sum(len(b) for b in csv_rows(zf, info.filename, headers[:1]))
                 out.append((path, True, n_csv, n_other, n_rows, sorted(missing)))
             yield pd.DataFrame(out, columns=["path", "readable", "csv_entries", "other_entries",
                                              "data_rows", "missing_columns"])

@@ -201,3 +201,17 @@ def test_folder_tree_reads_only_chosen_years(spark, scratch):
     listed = {r.path.rsplit("/", 2)[-2] for r in
               plans.load_archive_files(spark, root, [2008]).select("path").collect()}
     assert listed == {"2008"}
+
+
+def test_entry_with_bytes_that_are_not_utf8(spark):
+    # Made-up archive whose last row carries a Latin-1 byte.
+    body = ("FlightDate,Origin,Dest,ArrDelay\r\n" + "2008-01-01,AAA,BBB,1.00\r\n" * 3).encode()
+    body += "2008-01-02,Z\xfcR,BBB,2.00\r\n".encode("latin-1")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("m.csv", body)
+    schema = T.StructType([T.StructField("path", T.StringType()),
+                           T.StructField("content", T.BinaryType())])
+    files = spark.createDataFrame([("/data/ontime/2008/m.zip", buf.getvalue())], schema)
+    rows = plans.ingest(files).collect()
+    assert len(rows) == 4 and sorted(r.arr_delay for r in rows) == [1.0, 1.0, 1.0, 2.0]
