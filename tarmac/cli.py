@@ -175,7 +175,7 @@ def run_delay_tables_refresh(spark, a):
 def run_merge(kind):
     def run(spark, a):
         make = incremental.best_leg_merge if kind == "best_legs" else incremental.route_mean_merge
-        n = make(a.output).run(spark, _read(spark, a.input), a.days_per_commit)
+        n = make(a.output).run(spark, _read(spark, a.input), a.days_per_commit, until=a.until)
         print(f"{n} commits", file=sys.stderr)
     return run
 
@@ -260,6 +260,7 @@ def parser() -> argparse.ArgumentParser:
                    choices=["origin-carriers", "origin-destinations", "route-carriers"])
     p.add_argument("--k", type=int, default=None)
     p.add_argument("--days-per-commit", type=int, default=1)
+    p.add_argument("--until", help="first load day (yyyy-MM-dd) not yet complete; merges stop before it")
     p.add_argument("--model", help="where to save the trained model")
     p.add_argument("--last-training-day", default="2008-09-30")
     p.add_argument("--kafka", help="Kafka bootstrap servers (streams and legs-publish)")

@@ -24,12 +24,14 @@ QUANTILE_ACCURACY = 10000
 
 
 def _misra_gries(capacity: int):
-    """Per-task summary: (item, count) counters plus the task's total decrement."""
+    """Per-task summary over weighted items (item, weight): at most
+    ``capacity`` counters plus the task's total decrement."""
     def run(batches):
         counts = pd.Series(dtype="int64")
         decrement = 0
         for pdf in batches:
-            counts = counts.add(pdf["item"].value_counts(), fill_value=0).astype("int64")
+            batch = pdf.groupby("item")["weight"].sum()
+            counts = counts.add(batch, fill_value=0).astype("int64")
             if len(counts) > capacity:
                 cut = int(counts.nlargest(capacity + 1).iloc[-1])
                 decrement += cut
@@ -45,6 +47,11 @@ def _misra_gries(capacity: int):
 def heavy_hitters(items: DataFrame, capacity: int = 4096) -> DataFrame:
     """Approximate counts of the most frequent values of column ``item``.
 
+    Each input task's values are first counted on the JVM (a map-side
+    aggregate keyed by task and value, so only distinct values per task move
+    on), and the Misra-Gries summary then folds those weighted counts into
+    at most ``capacity`` counters per summarising task.
+
     Returns (item, est_count, max_error) where max_error is the summed
     decrement of the task that produced the row: est_count <= true count <=
     est_count + (sum of max_error over all rows), and any item whose true
@@ -54,7 +61,9 @@ def heavy_hitters(items: DataFrame, capacity: int = 4096) -> DataFrame:
     schema = T.StructType([T.StructField("item", T.StringType()),
                            T.StructField("count", T.LongType()),
                            T.StructField("decrement", T.LongType())])
-    summaries = items.select("item").mapInPandas(_misra_gries(capacity), schema)
+    weighted = (items.groupBy(F.spark_partition_id().alias("_task"), "item")
+                .agg(F.count(F.lit(1)).alias("weight")))
+    summaries = weighted.select("item", "weight").mapInPandas(_misra_gries(capacity), schema)
     return summaries.groupBy("item").agg(F.sum("count").alias("est_count"),
                                          F.sum("decrement").alias("max_error"))
 

@@ -48,14 +48,14 @@ def _day_best_legs(rows: DataFrame) -> DataFrame:
 
 
 def _merge_best_legs(table: DataFrame | None, partials: DataFrame) -> DataFrame:
-    batch = pick_best(partials.select(*BEST_LEG_COLUMNS)) \
-        .withColumn("month", F.trunc("flight_date", "month"))
-    if table is None:
-        return batch
-    touched = batch.select("month").distinct()
-    stored = table.join(touched, "month", "left_semi").select(*BEST_LEG_COLUMNS)
-    merged = pick_best(stored.unionByName(batch.select(*BEST_LEG_COLUMNS)))
-    return merged.withColumn("month", F.trunc("flight_date", "month"))
+    """New content of the months the batch touches: one arg-min over the
+    stored legs of those months and the batch's per-day best legs."""
+    batch = partials.select(*BEST_LEG_COLUMNS)
+    if table is not None:
+        touched = batch.select(F.trunc("flight_date", "month").alias("month")).distinct()
+        stored = table.join(touched, "month", "left_semi").select(*BEST_LEG_COLUMNS)
+        batch = stored.unionByName(batch)
+    return pick_best(batch).withColumn("month", F.trunc("flight_date", "month"))
 
 
 def _day_route_sums(rows: DataFrame) -> DataFrame:
