@@ -80,3 +80,12 @@ def test_untouched_months_are_not_rewritten(spark, odd, scratch):
     for m, files in before.items():
         if m not in touched:
             assert sorted(os.listdir(os.path.join(table_dir, m))) == files
+
+
+def test_open_day_is_left_for_a_later_run(spark, odd, scratch):
+    flights, days = _few_days(spark, odd, n_days=4)
+    merge = incremental.route_mean_merge(os.path.join(scratch, "sums"))
+    merge.run(spark, flights, days_per_commit=2, until=days[2])
+    assert merge.store.committed_batches(spark) == set(days[:2])
+    merge.run(spark, flights, days_per_commit=2)
+    assert merge.store.committed_batches(spark) == set(days)
