@@ -25,7 +25,7 @@ from tarmac.plans import incremental, refresh
 from tarmac.schema import BEST_LEG_KEY, MEAN_DELAY_ANALYSES
 from tarmac.session import build_session
 from tarmac.sinks.tables import write_keyed_table
-from tarmac.sinks.text import delay_lines, write_lines, write_report
+from tarmac.sinks.text import delay_lines, publish_flights, write_flights, write_lines, write_report
 from tarmac.sources import archives, feed
 from tarmac.streaming import jobs
 
@@ -77,6 +77,18 @@ def run_legs_publish(spark, a):
         values.write.mode("append").text(a.output)
 
 
+def run_write_flights(spark, a):
+    write_flights(_read(spark, a.input), a.output, a.layout)
+
+
+def run_publish_flights(spark, a):
+    if a.kafka:
+        publish_flights(_read(spark, a.input), a.layout, "kafka",
+                        {"kafka.bootstrap.servers": a.kafka, "topic": a.topic})
+    else:
+        publish_flights(_read(spark, a.input), a.layout, "text", path=a.output)
+
+
 def run_delay_lines_extract(spark, a):
     write_lines(delay_lines(_read(spark, a.input)), a.output)
 
@@ -225,6 +237,8 @@ BATCH_JOBS = {
     "legs-extract": run_legs_extract,
     "legs-publish": run_legs_publish,
     "delay-lines-extract": run_delay_lines_extract,
+    "write-flights": run_write_flights,
+    "publish-flights": run_publish_flights,
     "decode-lines": run_decode_lines,
     "airport-traffic": run_airport_traffic,
     "airport-traffic-from-routes": run_traffic_from_routes,
@@ -256,6 +270,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", help="streaming checkpoint folder")
     p.add_argument("--years", type=int, nargs="*", help="archive year folders to read")
     p.add_argument("--year", type=int, default=2008, help="archive year of the legs")
+    p.add_argument("--layout", default="extract", choices=["routes", "legs", "delays", "extract"],
+                   help="line layout for write-flights and publish-flights")
     p.add_argument("--by", default="origin-carriers",
                    choices=["origin-carriers", "origin-destinations", "route-carriers"])
     p.add_argument("--k", type=int, default=None)

@@ -125,6 +125,18 @@ def route_endpoints(messages: DataFrame, distinct: bool = False) -> DataFrame:
     return ends.select("origin", "dest")
 
 
+def read_flight_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Headerless comma-separated flight lines in one layout, typed.
+
+    Every line gives one row with the layout's fields (others null),
+    n_fields and the bad-line flag, decoded by the same rules as messages.
+    """
+    lines = spark.read.text(path).select(F.lit(layout).alias("topic"), F.col("value").alias("line"))
+    cols = [n for n, _ in FLIGHT_FIELDS if n in LAYOUTS[layout]]
+    decoded = decode_messages(lines, keep=[])
+    return decoded.select(*cols, "n_fields", "bad")
+
+
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> DataFrame:
     """Messages as an unbounded stream of (msg_id, topic, ts, line).

@@ -67,3 +67,30 @@ def test_repeated_message_counts_once(spark):
     got = {r.airport: r.n_flights for r in
            airport_traffic(feed.route_endpoints(feed.distinct_messages(df))).collect()}
     assert got == {"ORD": 1, "DEN": 2}
+
+
+@pytest.mark.parametrize("layout", ["routes", "legs", "delays", "extract"])
+def test_lines_round_trip_through_every_layout(spark, odd, scratch, layout):
+    import os
+    from pyspark.sql import functions as F
+    from tarmac.schema import LAYOUTS
+    from tarmac.sinks.text import write_flights
+    flights = spark.read.parquet(os.path.join(odd, "flight_records.parquet"))
+    # Rows a line can carry unchanged: codes without commas, no empty codes.
+    fields = LAYOUTS[layout]
+    keep = flights
+    for name in fields:
+        if name in ("carrier_alt", "carrier", "flight_num", "origin", "dest"):
+            keep = keep.where(F.col(name).isNull() | ((F.col(name) != "")
+                                                     & ~F.col(name).contains(",")))
+    keep = keep.select(*fields)
+    out = os.path.join(scratch, layout)
+    write_flights(keep, out, layout)
+    back = feed.read_flight_lines(spark, out, layout)
+    assert back.where("bad").count() == 0
+    expected = keep
+    for name in ("dep_delay", "arr_delay"):
+        if name in fields:
+            expected = expected.withColumn(name, F.when(~F.isnan(name), F.col(name)))
+    got = back.select(*fields)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
