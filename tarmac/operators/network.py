@@ -23,7 +23,8 @@ def min_hops(flights: DataFrame, max_rounds: int | None = None) -> DataFrame:
     the edge list and keeps the pairs not reached before (an anti-join).  The
     edge list and every frontier are written to the shared checkpoint folder,
     so each round starts from stored rows instead of a growing lineage, and
-    a lost executor only repeats its own round.  The loop ends when a round
+    a lost executor only repeats its own round; the pairs reached so far are
+    the union of those stored frontiers.  The loop ends when a round
     reaches nothing new; the number of rounds is the network's diameter.
     Output: (origin, dest, hops) for every reachable ordered pair.
     """
@@ -44,7 +45,7 @@ def min_hops(flights: DataFrame, max_rounds: int | None = None) -> DataFrame:
         if new.isEmpty():
             break
         levels.append(new.withColumn("hops", F.lit(hops)))
-        reached = materialize(spark, reached.unionByName(new), f"reached-{hops}")
+        reached = reached.unionByName(new)
         frontier = new
     out = levels[0]
     for lvl in levels[1:]:

@@ -16,6 +16,7 @@ once; readers resolve the newest committed version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,7 @@ from tarmac.operators.legs import LEG_ORDER
 from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY, LEG_FIELDS
 from tarmac.session import work_dir
 from tarmac.sinks.storage import materialize
-from tarmac.sinks.tables import commit_version, current_version, new_version, write_keyed_table
-from tarmac.sinks.text import write_report
+from tarmac.sinks.tables import commit_version, current_version, new_version
 from tarmac.sources.tables import flight_records
 
 MEAN_TABLES = {
@@ -72,6 +72,24 @@ def best_legs_from_partials(partials: DataFrame) -> DataFrame:
         .select(*BEST_LEG_COLUMNS)
 
 
+def _store(spark: SparkSession, table: DataFrame, path: str, report_path: str,
+           keys: list[str], value_text) -> None:
+    """Write a keyed table and its ordered report from one global sort.
+
+    ``orderBy`` range-partitions and sorts the rows once; the table files and
+    the report files are written from that same sorted, persisted result, so
+    both come out in key order (part files follow the ranges).
+    """
+    ordered = table.orderBy(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered.write.mode("overwrite").parquet(path)
+        key_text = F.concat_ws(",", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+        (ordered.select(F.concat(key_text, F.lit("\t"), value_text).alias("line"))
+         .write.mode("overwrite").text(report_path))
+    finally:
+        ordered.unpersist()
+
+
 def refresh_delay_tables(spark: SparkSession, flights: DataFrame, out_root: str) -> DataFrame:
     """Write a new version of the five tables and reports, then publish it.
 
@@ -82,18 +100,13 @@ def refresh_delay_tables(spark: SparkSession, flights: DataFrame, out_root: str)
     partials = materialize(spark, delay_partials(flights), "delay-partials")
     written = []
     for name, (keys, measure) in MEAN_TABLES.items():
-        table = mean_from_partials(partials, keys, measure)
-        write_keyed_table(table, f"{base}/{name}", keys)
-        stored = spark.read.parquet(f"{base}/{name}")
-        write_report(stored, f"{base}/reports/{name}", keys, "avg_delay")
+        _store(spark, mean_from_partials(partials, keys, measure), f"{base}/{name}",
+               f"{base}/reports/{name}", keys, F.col("avg_delay").cast("string"))
         written.append(name)
-    best = best_legs_from_partials(partials)
-    write_keyed_table(best, f"{base}/{BEST_LEG_TABLE}", BEST_LEG_KEY)
-    stored = spark.read.parquet(f"{base}/{BEST_LEG_TABLE}")
-    leg_text = stored.select(*BEST_LEG_KEY, F.concat_ws(
-        ",", F.format_string("%04d", "crs_dep_time"), "carrier", "flight_num",
-        F.col("arr_delay").cast("string")).alias("leg"))
-    write_report(leg_text, f"{base}/reports/{BEST_LEG_TABLE}", BEST_LEG_KEY, "leg")
+    leg_text = F.concat_ws(",", F.format_string("%04d", "crs_dep_time"), "carrier", "flight_num",
+                           F.col("arr_delay").cast("string"))
+    _store(spark, best_legs_from_partials(partials), f"{base}/{BEST_LEG_TABLE}",
+           f"{base}/reports/{BEST_LEG_TABLE}", BEST_LEG_KEY, leg_text)
     written.append(BEST_LEG_TABLE)
     commit_version(spark, out_root, version, ",".join(written))
     return published_tables(spark, out_root)
