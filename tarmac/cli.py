@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import all_present
+from tarmac.functions.columns import all_present, day_name
 from tarmac.operators import delays, ranking, traffic
 from tarmac.operators import itineraries as itin
 from tarmac.operators import legs as leg_ops
@@ -61,11 +61,7 @@ def _line(cols):
 def run_legs_extract(spark, a):
     files = _archives(spark, a.input, [a.year])
     legs = archives.typed_legs(archives.archive_rows(files, archive_plans.LEG_HEADERS))
-    text = legs.select(F.date_format("flight_date", "yyyy-MM-dd").alias("flight_date"),
-                       F.format_string("%04d", "crs_dep_time").alias("crs_dep_time"),
-                       "carrier", "flight_num", "origin", "dest",
-                       F.format_string("%.2f", "arr_delay").alias("arr_delay"))
-    write_lines(text.select(_line(text.columns)), a.output)
+    write_flights(legs, a.output, "legs")
 
 
 def run_legs_publish(spark, a):
@@ -126,11 +122,8 @@ def _mean_job(name):
             obs, F.count_if(~all_present(keys + [measure])).alias("n_rejected"))
         means = delays.mean_delay(flights, keys, measure)
         if name == "weekday_arrival_delay":
-            means = means.withColumn("day_name", F.element_at(
-                F.array(*[F.lit(d) for d in ["Monday", "Tuesday", "Wednesday", "Thursday",
-                                             "Friday", "Saturday", "Sunday"]]), F.col("day_of_week")))
-            lines = means.orderBy("day_of_week").select(
-                F.concat(F.col("day_name"), F.lit("\t"), F.col("avg_delay").cast("string")).alias("l"))
+            lines = means.orderBy("day_of_week").select(F.concat(
+                day_name("day_of_week"), F.lit("\t"), F.col("avg_delay").cast("string")).alias("l"))
             lines.write.mode("overwrite").text(a.output)
         else:
             if a.table:
