@@ -50,12 +50,7 @@ def run_archive_ingest(spark, a):
 
 def run_routes_extract(spark, a):
     routes = archive_plans.routes(_archives(spark, a.input, a.years))
-    write_lines(routes.select(_line(["origin", "dest"])), a.output)
-
-
-def _line(cols):
-    from tarmac.sinks.text import csv_line
-    return csv_line([F.col(c) for c in cols]).alias("line")
+    write_flights(routes, a.output, "routes")
 
 
 def run_legs_extract(spark, a):
