@@ -38,7 +38,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file atomically: write a hidden temporary, then rename."""
+    """Create a small file atomically: write a hidden temporary, then rename.
+
+    A marker that already exists is kept as it is (it records the same
+    commit); only this call's temporary file is removed then.
+    """
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
@@ -48,7 +52,8 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     if fs.exists(p):
-        fs.delete(p, False)
+        fs.delete(tmp, False)
+        return
     if not fs.rename(tmp, p):
         raise IOError(f"could not publish {path}")
 
