@@ -6,8 +6,8 @@ writes the rows whose key it changed into its own folder
 replay after a restart) replaces it, so a batch is never applied twice.  The
 current row of a key is its row from the highest batch id.  ``compact``
 folds everything up to a batch into ``base/upto=N``, so readers scan one
-compacted base plus the few change folders after it; batch ids are a
-partition column, so the folders before the base are pruned, not read.
+compacted base plus the few completed change folders after it; older
+folders are neither checked nor read.
 
 ``SnapshotTable`` holds results that are recomputed whole on each trigger
 (a top ten, the seven weekdays): each trigger writes ``batch_id=N`` and the
@@ -23,11 +23,15 @@ from tarmac.sinks.storage import exists, list_names, remove_own
 from tarmac.sinks.text import report_lines
 
 
-def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def _committed_ids(spark: SparkSession, folder: str, prefix: str, after: int = -1) -> list[int]:
+    """Ids of the ``<prefix><id>`` folders above ``after`` whose write completed."""
     ids = []
     for name in list_names(spark, folder):
-        if name.startswith(prefix) and exists(spark, f"{folder}/{name}/_SUCCESS"):
-            ids.append(int(name[len(prefix):]))
+        if not name.startswith(prefix) or not name[len(prefix):].isdigit():
+            continue
+        i = int(name[len(prefix):])
+        if i > after and exists(spark, f"{folder}/{name}/_SUCCESS"):
+            ids.append(i)
     return sorted(ids)
 
 
@@ -52,13 +56,19 @@ class ChangeLogTable:
         return base.withColumn("batch_id", F.lit(upto).cast("long")), upto
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        """The current row of every key, or None before the first batch."""
+        """The current row of every key, or None before the first batch.
+
+        Only change folders with a success marker are read, so a batch
+        still being written (or rewritten on replay) is never half-seen.
+        """
         base, upto = self._base(spark)
         parts = [] if base is None else [base]
-        if exists(spark, f"{self.root}/changes"):
-            changes = spark.read.parquet(f"{self.root}/changes")
-            parts.append(changes.where(F.col("batch_id") > upto)
-                         .withColumn("batch_id", F.col("batch_id").cast("long")))
+        changes_dir = f"{self.root}/changes"
+        ids = _committed_ids(spark, changes_dir, "batch_id=", after=upto)
+        if ids:
+            changes = (spark.read.option("basePath", changes_dir)
+                       .parquet(*[f"{changes_dir}/batch_id={i}" for i in ids]))
+            parts.append(changes.withColumn("batch_id", F.col("batch_id").cast("long")))
         if not parts:
             return None
         rows = parts[0]
