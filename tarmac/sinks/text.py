@@ -73,9 +73,12 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     lines.write.mode(mode).text(path)
 
 
-def report_lines(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``k1,k2<TAB>value`` lines, globally sorted by the keys."""
-    key_text = F.concat_ws(",", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+def report_lines(df: DataFrame, keys: list[str], value: str,
+                 label: str | None = None) -> DataFrame:
+    """``k1,k2<TAB>value`` lines, globally sorted by the keys; with ``label``,
+    that column is printed in place of the keys (a day name for a weekday)."""
+    shown = [label] if label else keys
+    key_text = F.concat_ws(",", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in shown])
     ordered = df.orderBy(*keys)
     return ordered.select(F.concat(key_text, F.lit("\t"), F.col(value).cast("string")).alias("line"))
 

@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import all_present, day_name, round2
+from tarmac.functions.parsing import split_fields
 from tarmac.operators.delays import mean_delay
 from tarmac.operators.legs import leg_candidates, leg_order_key
 from tarmac.operators.traffic import airport_traffic, ranked_top
 from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY, FLIGHT_FIELDS
 from tarmac.session import use_rocksdb_state
-from tarmac.functions.parsing import split_fields
 from tarmac.sources import feed
 from tarmac.streaming.tables import ChangeLogTable, SnapshotReport, SnapshotTable
 
@@ -180,7 +180,8 @@ def start_weekday_arrival_delay(spark: SparkSession, messages: DataFrame, out: S
     rows = topic_rows(messages, "delays", dedup_within)
     means = mean_delay(rows, ["day_of_week"], "arr_delay")
     snap = SnapshotTable(out.table)
-    report = SnapshotReport(out.report, ["day_of_week"], "avg_delay") if out.report else None
+    report = (SnapshotReport(out.report, ["day_of_week"], "avg_delay", label="day_name")
+              if out.report else None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
@@ -191,8 +192,7 @@ def start_weekday_arrival_delay(spark: SparkSession, messages: DataFrame, out: S
         snap.replace(week, batch_id)
         if report is not None:
             current = snap.current(spark_)
-            report.refresh(spark_, current.select(F.col("day_name").alias("day"), "day_of_week",
-                                                  "avg_delay").withColumn(
+            report.refresh(spark_, current.withColumn(
                 "avg_delay", F.format_string("%.2f", "avg_delay")), batch_id)
 
     return _start(spark, means, "complete", handle, out.checkpoint, trigger, "weekday_arrival_delay")

@@ -112,15 +112,17 @@ class SnapshotReport:
     reader always finds a whole report.
     """
 
-    def __init__(self, root: str, keys: list[str], value: str):
+    def __init__(self, root: str, keys: list[str], value: str, label: str | None = None):
         self.root = root.rstrip("/")
         self.keys = keys
         self.value = value
+        self.label = label
         self._written: list[str] = []
 
     def refresh(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/batch_id={int(batch_id)}"
-        report_lines(rows, self.keys, self.value).coalesce(1).write.mode("overwrite").text(path)
+        lines = report_lines(rows, self.keys, self.value, self.label)
+        lines.coalesce(1).write.mode("overwrite").text(path)
         for old in self._written:
             if old != path:
                 remove_own(spark, old)
