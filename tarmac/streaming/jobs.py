@@ -120,7 +120,8 @@ def start_top_airports(spark: SparkSession, messages: DataFrame, out: StreamOutp
     code, and every trigger ranks the whole (small) count table.
     """
     snap = SnapshotTable(out.table)
-    report = SnapshotReport(out.report, ["airport"], "n_flights") if out.report else None
+    report = (SnapshotReport(out.report, ["rank"], "n_flights", label="airport")
+              if out.report else None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
