@@ -100,14 +100,22 @@ class DailyMerge:
         """Merge pending day batches; returns the number of commits made."""
         self.store.recover(spark)
         done = sorted(self.store.committed_batches(spark))
-        rows = flights.withColumn("_day", batch_day()).where(F.col("_day").isNotNull())
-        if done:
-            rows = rows.where(~F.col("_day").isin(done))
+        loads = flights.withColumn("_day", batch_day()).where(F.col("_day").isNotNull())
         if until:
-            rows = rows.where(F.col("ingested_at") < F.to_timestamp(F.lit(until)))
+            loads = loads.where(F.col("ingested_at") < F.to_timestamp(F.lit(until)))
+        if done:
+            loads = loads.where(~F.col("_day").isin(done))
         # Every day with rows is a batch, even when none of its rows is usable;
         # listing them reads only the ingested_at column.
-        pending = sorted(r._day for r in rows.select("_day").distinct().collect())
+        pending = sorted(r._day for r in loads.select("_day").distinct().collect())
+        if not pending:
+            return 0
+        # The full rows are read only inside the pending days' time range: a
+        # plain range on ingested_at reaches the Parquet reader, so row groups
+        # loaded before or after it are skipped; the day test keeps it exact.
+        first = F.to_timestamp(F.lit(pending[0]))
+        after = F.to_timestamp(F.date_add(F.to_date(F.lit(pending[-1])), 1))
+        rows = loads.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < after))
         reduced = self.per_day(rows).repartitionByRange("_day").sortWithinPartitions("_day")
         partials = materialize(spark, reduced, "day-partials")
         commits = 0
