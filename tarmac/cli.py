@@ -188,6 +188,29 @@ def run_arrival_delay_model(spark, a):
     delay_model.score(fitted, test_rows).write.mode("overwrite").parquet(a.output)
 
 
+def plan_jobs() -> dict:
+    """Every job function ``(spark, data_dir) -> DataFrame`` in ``tarmac.plans``."""
+    import inspect
+
+    from tarmac.plans import analytics, feed as feed_plans, incremental as inc, itineraries
+    from tarmac.plans import refresh as ref, reports, streams
+    found = {}
+    for module in (reports, itineraries, feed_plans, archive_plans, streams, analytics, inc, ref):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "data_dir"]):
+                found[name] = fn
+    return found
+
+
+def run_query(spark, a):
+    jobs_by_name = plan_jobs()
+    if a.name not in jobs_by_name:
+        raise SystemExit(f"unknown job {a.name!r}; one of: {', '.join(sorted(jobs_by_name))}")
+    jobs_by_name[a.name](spark, a.input).write.mode("overwrite").parquet(a.output)
+
+
 # --- streaming jobs ------------------------------------------------------------------
 
 STREAM_JOBS = {
@@ -240,6 +263,7 @@ BATCH_JOBS = {
     "best-legs-merge": run_merge("best_legs"),
     "route-means-merge": run_merge("route_means"),
     "arrival-delay-model": run_arrival_delay_model,
+    "query": run_query,
 }
 for _name, _keys, _measure in MEAN_DELAY_ANALYSES:
     BATCH_JOBS[_name.replace("_", "-")] = _mean_job(_name)
@@ -251,6 +275,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--input", required=True, help="input table, archive root or message folder")
     p.add_argument("--output", required=True, help="output location")
     p.add_argument("--requests", help="trip-request table")
+    p.add_argument("--name", help="job to run with 'query' (a function of tarmac.plans)")
     p.add_argument("--table", help="where to store the keyed table")
     p.add_argument("--skipped", help="where to list unreadable archives")
     p.add_argument("--quarantine", help="where to write messages that do not decode")

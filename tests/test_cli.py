@@ -54,3 +54,12 @@ def test_stream_job_runs_once_from_the_command_line(spark, odd, scratch):
     cli._stream(cli.STREAM_JOBS["stream-top-airports"])(spark, args)
     from tarmac.streaming.tables import SnapshotTable
     assert SnapshotTable(os.path.join(scratch, "top")).current(spark).count() == 10
+
+
+def test_any_job_runs_by_name(spark, sf001, scratch):
+    jobs = cli.plan_jobs()
+    assert {"hub_connection_summary", "min_hops_between_airports", "stream_best_legs"} <= set(jobs)
+    out = os.path.join(scratch, "hubs")
+    cli.BATCH_JOBS["query"](spark, cli.parser().parse_args(
+        ["query", "--name", "hub_connection_summary", "--input", sf001, "--output", out]))
+    assert spark.read.parquet(out).count() == jobs["hub_connection_summary"](spark, sf001).count()
