@@ -23,3 +23,23 @@ def repeated_record_audit(flights: DataFrame) -> DataFrame:
     return per_source.select("source", "n_rows", "n_distinct",
                              (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
                              "n_repeated_groups")
+
+
+LATE_LOAD_DAYS = 30
+
+
+def late_load_audit(flights: DataFrame, late_days: int = LATE_LOAD_DAYS) -> DataFrame:
+    """Per source: rows, rows with a flight date, rows loaded more than
+    ``late_days`` days after the flight date, and the largest lag in days.
+
+    The lag is the calendar-day difference between the load day (of
+    ``ingested_at``) and ``flight_date``.  One aggregate with map-side
+    partial counts, so a source holding a third of all rows is still split
+    across tasks.
+    """
+    lag = F.datediff(F.to_date("ingested_at"), F.col("flight_date"))
+    return flights.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("flight_date").alias("n_dated"),
+        F.count_if(lag > late_days).alias("n_late"),
+        F.max(lag).alias("max_lag_days"))

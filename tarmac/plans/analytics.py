@@ -52,6 +52,19 @@ GROUP BY source
 """
 
 
+def late_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive source: rows loaded more than 30 days after they flew."""
+    return audit.late_load_audit(flight_records(spark, data_dir))
+
+
+LATE_LOAD_AUDIT_SQL = """
+SELECT source, count(*) AS n_rows, count(flight_date) AS n_dated,
+       count(*) FILTER (WHERE CAST(ingested_at AS DATE) - flight_date > 30) AS n_late,
+       CAST(max(CAST(ingested_at AS DATE) - flight_date) AS INTEGER) AS max_lag_days
+FROM flight_records GROUP BY source
+"""
+
+
 def min_hops_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least number of flown routes between every reachable pair of airports."""
     return network.min_hops(flight_records(spark, data_dir))

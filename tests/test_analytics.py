@@ -21,6 +21,12 @@ def test_repeated_record_audit(spark, folder):
     assert_same(analytics.repeated_record_audit(spark, d), d, analytics.REPEATED_RECORD_AUDIT_SQL)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_late_load_audit(spark, folder):
+    d = os.path.join(data_root(), folder)
+    assert_same(analytics.late_load_audit(spark, d), d, analytics.LATE_LOAD_AUDIT_SQL)
+
+
 def test_best_leg_changes(spark, odd):
     got = analytics.best_leg_changes(spark, odd)
     assert_same(got, odd, analytics.BEST_LEG_CHANGES_SQL)
