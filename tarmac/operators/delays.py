@@ -10,7 +10,7 @@ as well, except where noted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import all_present, code_present, day_name, half_day, number_present, round2
@@ -158,3 +158,20 @@ def carrier_delay_by_month(flights: DataFrame) -> DataFrame:
         F.avg(F.when(arr_ok, F.col("arr_delay"))).alias("_arr"))
     return agg.select("carrier", "month", "n_flights", round2("_dep").alias("avg_dep_delay"),
                       round2("_arr").alias("avg_arr_delay"))
+
+
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Per directed route and month: the month's rounded mean arrival delay,
+    the previous flown month of the route and its mean, and the change.
+
+    The comparison is a window over the monthly means of one route, so each
+    window partition holds one route's months, never flight rows.
+    """
+    monthly = route_delay_by_month(flights)
+    w = Window.partitionBy("origin", "dest").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_delay = F.lag("avg_delay").over(w)
+    return monthly.select(
+        "origin", "dest", "month", "n_flights", "avg_delay",
+        prev_month.alias("prev_month"), prev_delay.alias("prev_avg_delay"),
+        round2(F.col("avg_delay") - prev_delay).alias("change"))

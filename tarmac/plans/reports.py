@@ -374,3 +374,17 @@ SELECT carrier, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*
 FROM flight_records WHERE {_code('carrier')} AND flight_date IS NOT NULL
 GROUP BY ALL
 """
+
+
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each route's mean arrival delay."""
+    return delays.route_delay_trend(_flights(spark, data_dir))
+
+
+ROUTE_DELAY_TREND_SQL = f"""
+SELECT origin, dest, month, n_flights, avg_delay,
+       lag(month) OVER w AS prev_month, lag(avg_delay) OVER w AS prev_avg_delay,
+       {_r2('avg_delay - lag(avg_delay) OVER w')} AS change
+FROM ({ROUTE_DELAY_BY_MONTH_SQL}) m
+WINDOW w AS (PARTITION BY origin, dest ORDER BY month)
+"""
