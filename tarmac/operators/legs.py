@@ -24,6 +24,11 @@ from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY, LEG_FIELDS
 LEG_ORDER = ["arr_delay", "crs_dep_time", "carrier", "flight_num"]
 
 
+def with_half_day(flights: DataFrame) -> DataFrame:
+    """The rows with their half-day ``ampm`` (B up to noon, A after)."""
+    return flights.withColumn("ampm", half_day("crs_dep_time"))
+
+
 def leg_candidates(flights: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Flights with all seven leg fields present, with their half-day."""
     extra = extra or []

@@ -12,18 +12,19 @@ COMMITS = "_commits"
 
 
 def write_keyed_table(df: DataFrame, path: str, keys: list[str],
-                      partition_by: list[str] | None = None) -> None:
+                      partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Store a table for lookup by key.
 
     Rows are range-partitioned and sorted on the key, so every file covers a
     narrow key range and Parquet min/max statistics let a lookup by key skip
-    all other files and row groups.
+    all other files and row groups.  ``fmt`` names any file format the
+    session can write (Parquet by default; ORC keeps the same statistics).
     """
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
 
 
 def new_version() -> str:

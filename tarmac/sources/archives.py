@@ -55,6 +55,14 @@ def list_archive_files(spark: SparkSession, root: str, years: list[int] | None =
             .withColumnRenamed("modificationTime", "modified"))
 
 
+def read_zipped_csv(spark: SparkSession, root: str, columns: list[str] | None = None,
+                    years: list[int] | None = None) -> DataFrame:
+    """Raw text of the named header fields of every CSV entry in the zips
+    under ``root`` (only the ``<root>/<year>/`` folders of ``years`` when
+    given): (path, <column>...)."""
+    return archive_rows(list_archive_files(spark, root, years), columns)
+
+
 def archive_year(path: str | Column = "path") -> Column:
     """The integer name of the folder holding the file; null if not a number."""
     p = F.col(path) if isinstance(path, str) else path

@@ -201,6 +201,8 @@ def test_folder_tree_reads_only_chosen_years(spark, scratch):
     listed = {r.path.rsplit("/", 2)[-2] for r in
               plans.load_archive_files(spark, root, [2008]).select("path").collect()}
     assert listed == {"2008"}
+    raw = archives.read_zipped_csv(spark, root, ["Origin", "ArrDelay"], years=[2007, 2009])
+    assert raw.columns == ["path", "Origin", "ArrDelay"] and raw.count() == 3
 
 
 def test_entry_with_bytes_that_are_not_utf8(spark):
