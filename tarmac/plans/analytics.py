@@ -3,6 +3,7 @@ change log, over the stored tables."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,13 @@ def arrival_delay_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Train the arrival-delay model on early flights, save it, score later ones."""
     rows = model.model_rows(flight_records(spark, data_dir))
     train_rows, test_rows = model.split_by_date(rows, last_training_day)
-    fitted = model.train(train_rows)
+    # Fitting reads the training rows more than once (code indexing, then the
+    # regression); keep the narrow rows cached for the fit only.
+    train_rows = train_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = model.train(train_rows)
+    finally:
+        train_rows.unpersist()
     fitted.write().overwrite().save(model_dir or work_dir(spark, "arrival-delay-model"))
     return model.score(fitted, test_rows)
 
