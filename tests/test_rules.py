@@ -128,3 +128,10 @@ def test_hub_summary_equals_listing_trips(spark):
     trips = itineraries.all_itineraries(best)
     assert (h.n_itineraries, h.n_inbound, h.n_outbound) == (trips.count(), 4, 3)
     assert h.min_total_delay == trips.agg(F.min("total_delay")).first()[0] == -2.0
+
+
+def test_with_half_day_keeps_every_row(spark):
+    rows = [(D(2008, 1, 1), 2, t, "AA", "1", "X", "Y", None, None) for t in [0, 1200, 1201, 2355]]
+    rows.append((D(2008, 1, 1), 2, None, "AA", "1", "X", "Y", None, None))
+    got = [r.ampm for r in legs.with_half_day(flights(spark, rows)).orderBy("crs_dep_time").collect()]
+    assert got == [None, "B", "B", "A", "A"]
