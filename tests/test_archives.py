@@ -217,3 +217,15 @@ def test_entry_with_bytes_that_are_not_utf8(spark):
     files = spark.createDataFrame([("/data/ontime/2008/m.zip", buf.getvalue())], schema)
     rows = plans.ingest(files).collect()
     assert len(rows) == 4 and sorted(r.arr_delay for r in rows) == [1.0, 1.0, 1.0, 2.0]
+
+
+def test_inventory_lists_missing_headers_alphabetically(spark):
+    # Made-up archive whose entry lacks most of the headers the jobs read.
+    data = _zip([("m.csv", "Origin,FlightDate,Extra\r\nAAA,2008-01-01,x\r\n")])
+    schema = T.StructType([T.StructField("path", T.StringType()),
+                           T.StructField("content", T.BinaryType())])
+    files = spark.createDataFrame([("/data/ontime/misc/m.zip", data)], schema)
+    (r,) = archives.archive_inventory(files).collect()
+    assert r.year is None and r.readable and r.data_rows == 1
+    assert r.missing_columns == sorted(["ArrDelay", "CRSDepTime", "DepDelay", "Dest", "FlightNum",
+                                        "UniqueCarrier"])

@@ -94,3 +94,15 @@ def test_lines_round_trip_through_every_layout(spark, odd, scratch, layout):
             expected = expected.withColumn(name, F.when(~F.isnan(name), F.col(name)))
     got = back.select(*fields)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_layout_reader_flags_bad_lines(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as fh:
+        fh.write("2008-01-01,0905,AA,12,ORD,DEN,-3.00\n2008-01-01,0905,AA\n2008-13-01,0905,AA,12,ORD,DEN,1\n")
+    rows = feed.read_flight_lines(spark, folder, "legs").collect()
+    assert sorted((r.n_fields, r.bad) for r in rows) == [(3, True), (7, False), (7, True)]
+    good = [r for r in rows if not r.bad][0]
+    assert (good.crs_dep_time, good.flight_num, good.arr_delay) == (905, "12", -3.0)
