@@ -106,3 +106,14 @@ def test_layout_reader_flags_bad_lines(spark, scratch):
     assert sorted((r.n_fields, r.bad) for r in rows) == [(3, True), (7, False), (7, True)]
     good = [r for r in rows if not r.bad][0]
     assert (good.crs_dep_time, good.flight_num, good.arr_delay) == (905, "12", -3.0)
+
+
+def test_published_messages_read_back_in_their_layout(spark, sf001, scratch):
+    import os
+    from tarmac.sinks.text import publish_flights
+    flights = spark.read.parquet(os.path.join(sf001, "flight_records.parquet"))
+    out = os.path.join(scratch, "topic")
+    publish_flights(flights, "routes", "text", path=out)
+    publish_flights(flights, "routes", "text", path=out)  # a second publish appends
+    back = feed.read_flight_lines(spark, out, "routes")
+    assert back.count() == 2 * flights.count()
