@@ -135,17 +135,24 @@ def _seeded_part(spark: SparkSession, sized: DataFrame, wanted: Mapping[int, int
             found[r["set"]].append((r["bucket"], r["size"], r["n"]))
         for i, (low, high, left) in list(ends.items()):
             width = max(1, (high - low) // BUCKETS)
-            end = high
-            for bucket, size, n in sorted(found[i]):
-                if size > left:
-                    low, end = low + bucket * width, min(high, low + (bucket + 1) * width)
+            buckets = sorted(found[i])
+            at = n = 0
+            if sum(b[2] for b in buckets) > FEW:
+                while at < len(buckets) and buckets[at][1] <= left:
+                    left -= buckets[at][1]
+                    at += 1
+            # The range goes on past the bucket in which the share ends, so that
+            # there are enough documents to choose from.
+            start, end = (low + buckets[at][0] * width if at < len(buckets) else high), high
+            for bucket, _, more in buckets[at:]:
+                if n and n + more > FEW:
+                    end = low + bucket * width
                     break
-                left -= size
+                n += more
+            if n > FEW:
+                ends[i] = (start, end, left)
             else:
-                low, n = high, 0
-            ends[i] = (low, end, left)
-            if n <= FEW:
-                few[i] = [low, end, left]
+                few[i] = [start, end, left]
                 del ends[i]
     bounds = spark.createDataFrame([(i, low, high) for i, (low, high, _) in few.items()],
                                    "set int, low long, high long")
