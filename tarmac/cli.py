@@ -157,6 +157,8 @@ def run_archive_to_itineraries(spark, a):
 def run_live_itinerary_lookup(spark, a):
     from tarmac.streaming.tables import ChangeLogTable
     best = ChangeLogTable(a.input, BEST_LEG_KEY).current(spark)
+    if best is None:
+        raise SystemExit(f"the best-leg stream has not written to {a.input} yet")
     answers = itin.find_itineraries(best, _read(spark, a.requests))
     answers.write.mode("overwrite").parquet(a.output)
 
@@ -237,7 +239,7 @@ def _stream(start):
         out = jobs.StreamOutput(table=a.output, checkpoint=a.checkpoint, report=a.report,
                                 extra={"quarantine": a.quarantine or a.output.rstrip("/") + "_quarantine"})
         trigger = {"availableNow": True} if a.once else None
-        query = start(spark, messages, out, trigger=trigger, dedup_within=a.dedup_within)
+        query = start(spark, messages, out, trigger=trigger)
         query.awaitTermination()
     return run
 
@@ -295,7 +297,6 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--kafka", help="Kafka bootstrap servers (streams and legs-publish)")
     p.add_argument("--topic", default="legs", help="Kafka topic")
     p.add_argument("--once", action="store_true", help="process available messages and stop")
-    p.add_argument("--dedup-within", help="bound message de-duplication state to this delay")
     p.add_argument("--master", help="Spark master (default: from spark-submit)")
     return p
 

@@ -16,7 +16,7 @@ def route_edges(flights: DataFrame) -> DataFrame:
     return used.select("origin", "dest").distinct()
 
 
-def min_hops(flights: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def min_hops(flights: DataFrame) -> DataFrame:
     """All-pairs least hop counts by breadth-first expansion with joins.
 
     Round k joins the pairs first reached in round k - 1 (the frontier) with
@@ -35,7 +35,7 @@ def min_hops(flights: DataFrame, max_rounds: int | None = None) -> DataFrame:
     levels = [frontier.withColumn("hops", F.lit(1))]
     reached = frontier
     hops = 1
-    while max_rounds is None or hops < max_rounds:
+    while True:
         hops += 1
         step = (frontier.join(edges, frontier.dst == edges.origin)
                 .select("src", F.col("dest").alias("dst"))

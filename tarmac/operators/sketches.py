@@ -1,10 +1,6 @@
 """Estimates computed in one pass with memory that does not grow with the data.
 
-* Heavy hitters (busiest airports): a Misra-Gries summary of at most
-  ``capacity`` counters per task, merged by Spark.  Every estimate is a lower
-  bound on the true count and is short by at most the summed decrements,
-  which the result reports (``max_error``); when a task sees no more than
-  ``capacity`` distinct codes its counts are exact.
+* Heavy hitters (busiest airports): a frequent-items sketch (``approx_top_k``).
 * Distinct routes: HyperLogLog++ (``approx_count_distinct``).
 * Quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose rank
   error is at most n / accuracy.
@@ -12,10 +8,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarmac.functions.columns import code_present, number_present
 from tarmac.operators.traffic import airport_visits, ranked_top
@@ -23,57 +17,16 @@ from tarmac.operators.traffic import airport_visits, ranked_top
 QUANTILE_ACCURACY = 10000
 
 
-def _misra_gries(capacity: int):
-    """Per-task summary over weighted items (item, weight): at most
-    ``capacity`` counters plus the task's total decrement."""
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        decrement = 0
-        for pdf in batches:
-            batch = pdf.groupby("item")["weight"].sum()
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = int(counts.nlargest(capacity + 1).iloc[-1])
-                decrement += cut
-                counts = counts - cut
-                counts = counts[counts > 0]
-        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values,
-                            "decrement": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "decrement": [decrement]})],
-                        ignore_index=True)
-    return run
+def approx_top_airports(flights: DataFrame, k: int = 10, tracked: int = 10000) -> DataFrame:
+    """Estimated k busiest airports: (rank, airport, est_flights).
 
-
-def heavy_hitters(items: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Approximate counts of the most frequent values of column ``item``.
-
-    Each input task's values are first counted on the JVM (a map-side
-    aggregate keyed by task and value, so only distinct values per task move
-    on), and the Misra-Gries summary then folds those weighted counts into
-    at most ``capacity`` counters per summarising task.
-
-    Returns (item, est_count, max_error) where max_error is the summed
-    decrement of the task that produced the row: est_count <= true count <=
-    est_count + (sum of max_error over all rows), and any item whose true
-    count exceeds that sum is present.  With ``capacity`` at least the number
-    of distinct values a task sees, counts are exact and max_error is 0.
+    The summary tracks ``tracked`` codes.  With fewer codes than that its counts
+    are exact; beyond it an estimate is off by about 1 / ``tracked`` of all visits.
     """
-    schema = T.StructType([T.StructField("item", T.StringType()),
-                           T.StructField("count", T.LongType()),
-                           T.StructField("decrement", T.LongType())])
-    weighted = (items.groupBy(F.spark_partition_id().alias("_task"), "item")
-                .agg(F.count(F.lit(1)).alias("weight")))
-    summaries = weighted.select("item", "weight").mapInPandas(_misra_gries(capacity), schema)
-    return summaries.groupBy("item").agg(F.sum("count").alias("est_count"),
-                                         F.sum("decrement").alias("max_error"))
-
-
-def approx_top_airports(flights: DataFrame, k: int = 10, capacity: int = 4096) -> DataFrame:
-    """Estimated k busiest airports: (rank, airport, est_flights)."""
-    visits = airport_visits(flights).select(F.col("airport").alias("item"))
-    hitters = heavy_hitters(visits, capacity).where(F.col("item").isNotNull()).select(
-        F.col("item").alias("airport"), F.col("est_count").cast("double").alias("est_flights"))
-    ranked = ranked_top(hitters, k, [F.desc("est_flights"), F.asc("airport")])
+    top = airport_visits(flights).agg(F.expr(f"approx_top_k(airport, {int(k)}, {int(tracked)})").alias("top"))
+    found = top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("airport"), F.col("t.count").cast("double").alias("est_flights"))
+    ranked = ranked_top(found, k, [F.desc("est_flights"), F.asc("airport")])
     return ranked.select("rank", "airport", "est_flights")
 
 

@@ -96,7 +96,7 @@ class DailyMerge:
         return [d for d in load_days(flights) if d not in done]
 
     def run(self, spark: SparkSession, flights: DataFrame, days_per_commit: int = 1,
-            max_commits: int | None = None, until: str | None = None) -> int:
+            until: str | None = None) -> int:
         """Merge pending day batches; returns the number of commits made."""
         self.store.recover(spark)
         done = sorted(self.store.committed_batches(spark))
@@ -120,8 +120,6 @@ class DailyMerge:
         partials = materialize(spark, reduced, "day-partials")
         commits = 0
         for i in range(0, len(pending), days_per_commit):
-            if max_commits is not None and commits >= max_commits:
-                break
             group = pending[i:i + days_per_commit]
             slice_ = partials.where(F.col("_day").between(group[0], group[-1])
                                     & F.col("_day").isin(group))

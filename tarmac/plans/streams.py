@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import itineraries as itin
-from tarmac.schema import BEST_LEG_KEY
+from tarmac.plans.archives import legs_publish
+from tarmac.schema import BEST_LEG_KEY, FLIGHT_FIELDS
 from tarmac.session import work_dir
-from tarmac.sources.feed import read_feed_stream
+from tarmac.sinks.text import write_lines
+from tarmac.sources.feed import read_feed_stream, read_text_stream
 from tarmac.sources.tables import table_path, trip_requests
 from tarmac.streaming import jobs
-from tarmac.streaming.tables import ChangeLogTable, SnapshotTable
+from tarmac.streaming.tables import AppendTable, ChangeLogTable, SnapshotTable
 
 CATCH_UP = {"availableNow": True}
 
@@ -131,7 +133,11 @@ def stream_ingest_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every distinct message that decodes cleanly."""
     out = _outputs(spark, "stream-ingest", quarantine="quarantine")
     _run(jobs.start_ingest(spark, _messages(spark, data_dir), out, CATCH_UP))
-    return spark.read.parquet(out.table).drop("batch_id")
+    good = AppendTable(out.table).current(spark)
+    if good is not None:
+        return good
+    fields = ", ".join(f"{n} {t}" for n, t in FLIGHT_FIELDS)
+    return _empty(spark, f"msg_id long, topic string, ts timestamp, {fields}")
 
 
 def stream_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +153,22 @@ def stream_best_leg_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     a new best leg for its key when it arrived."""
     out = _outputs(spark, "stream-best-leg-changes")
     _run(jobs.start_best_leg_changes(spark, _messages(spark, data_dir), out, CATCH_UP))
-    from tarmac.sinks.storage import exists
-    if not exists(spark, out.table):
-        return _empty(spark, jobs.CHANGE_SCHEMA)
-    return spark.read.parquet(out.table).drop("batch_id")
+    log = AppendTable(out.table).current(spark)
+    return log if log is not None else _empty(spark, jobs.CHANGE_SCHEMA)
 
 
-def stream_quarantine(spark: SparkSession, out: jobs.StreamOutput) -> DataFrame:
-    return spark.read.parquet(out.extra["quarantine"]).drop("batch_id")
+def published_best_legs(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
+    """Best legs that the streaming job finds in one year's published archive flights.
+
+    Every flight of the archives is published as a text message without a key,
+    and the job builds its table and its report from these messages alone.
+    """
+    topic = work_dir(spark, "published-legs")
+    write_lines(legs_publish(spark, data_dir, year), topic)
+    out = _outputs(spark, "published-best-legs", report=True)
+    _run(jobs.start_best_legs(spark, read_text_stream(spark, topic, "legs"), out, CATCH_UP))
+    cur = ChangeLogTable(out.table, BEST_LEG_KEY).current(spark)
+    return cur if cur is not None else _empty(spark, _LEG_SCHEMA)
 
 
 # --- the same final tables in SQL over the stored messages --------------------------

@@ -66,7 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach before running this job")
     root = tempfile.mkdtemp(prefix="tarmac-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
@@ -75,14 +74,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB so large state spills to local disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

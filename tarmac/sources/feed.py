@@ -24,6 +24,9 @@ from tarmac.sinks.storage import is_file
 FIELDS_COL = "_fields"
 
 
+MAX_PARTITIONS = 1 << 16  # of one Kafka topic
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per msg_id (copies of a message are identical rows).
 
@@ -137,6 +140,27 @@ def read_flight_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return decoded.select(*cols, "n_fields", "bad")
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages (msg_id, topic, ts, line).
+
+    A numeric key is the publisher's message id.  Records without one are told
+    apart by where they stand in the topic: partition and offset make up a
+    negative id, which no publisher uses.
+    """
+    place = -(F.col("offset") * MAX_PARTITIONS + F.col("partition") + 1)
+    return records.select(F.coalesce(F.col("key").cast("string").try_cast("long"), place).alias("msg_id"),
+                          F.col("topic"), F.col("timestamp").alias("ts"),
+                          F.col("value").cast("string").alias("line"))
+
+
+def read_text_stream(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Each line of the text files in a watched folder as a message of ``topic``.
+
+    Text lines carry no id, so equal lines are different messages.
+    """
+    return spark.readStream.text(folder).select(F.lit(topic).alias("topic"), F.col("value").alias("line"))
+
+
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> DataFrame:
     """Messages as an unbounded stream of (msg_id, topic, ts, line).
@@ -144,17 +168,14 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     ``fmt="parquet"`` (or ``"json"``) watches a folder of message files; a
     single file is read by watching its folder with a name filter.
     ``fmt="kafka"`` subscribes to topics from the earliest offset: the value
-    is the line, the Kafka topic and timestamp are kept, and the message key
-    (the publisher's message id as text) becomes msg_id.  The Kafka connector
+    is the line; see ``kafka_messages``.  The Kafka connector
     is not bundled with Spark; its package must be on the classpath.
     """
     options = dict(options or {})
     if fmt == "kafka":
         options.setdefault("startingOffsets", "earliest")
         raw = spark.readStream.format("kafka").options(**options).load()
-        return raw.select(F.col("key").cast("string").try_cast("long").alias("msg_id"),
-                          F.col("topic"), F.col("timestamp").alias("ts"),
-                          F.col("value").cast("string").alias("line"))
+        return kafka_messages(raw)
     reader = spark.readStream.schema(FEED_SCHEMA).options(**options)
     path = source.rstrip("/")
     if is_file(spark, path):

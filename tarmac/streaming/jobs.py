@@ -7,15 +7,12 @@ same messages.  State never expires (no watermark on flight dates): a
 record for an old date still updates its key.  State lives in RocksDB, and
 the checkpoint holds offsets and state, so a restart continues where the
 last committed micro-batch ended; a fresh checkpoint replays the topic from
-the start.  Outputs are written in ``foreachBatch`` keyed by the batch id,
+the start into a new generation of the output.  Outputs are written in ``foreachBatch`` keyed by the batch id,
 so a replayed batch overwrites its own earlier attempt instead of adding to
 it.
 
-Message copies are dropped by ``msg_id`` with state kept for every id seen
-(exact).  Pass ``dedup_within`` (for example ``"2 hours"``) to bound that
-state instead: copies are then recognised only while the watermark on the
-publish time ``ts`` has not passed them, which holds when copies arrive
-within that delay of the original.
+Message copies are dropped by ``topic`` and ``msg_id`` with state kept for every
+id seen.  Messages read without a ``msg_id`` column all count.
 """
 
 from __future__ import annotations
@@ -34,7 +31,8 @@ from tarmac.operators.traffic import airport_traffic, ranked_top
 from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY, FLIGHT_FIELDS
 from tarmac.session import use_rocksdb_state
 from tarmac.sources import feed
-from tarmac.streaming.tables import ChangeLogTable, SnapshotReport, SnapshotTable
+from tarmac.streaming.tables import (AppendTable, ChangeLogTable, SnapshotReport, SnapshotTable,
+                                     claim_generation)
 
 REFRESH = {"processingTime": "10 seconds"}
 COMPACT_EVERY = 50
@@ -48,22 +46,31 @@ class StreamOutput:
     report: str | None = None
     extra: dict = field(default_factory=dict)
 
+    def generation(self, spark: SparkSession) -> int:
+        """The generation of all outputs that belongs to the checkpoint."""
+        return claim_generation(spark, self.checkpoint, [
+            path for path in (self.table, self.report, *self.extra.values()) if path])
 
-def unique_messages(messages: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    if dedup_within:
-        return (messages.withWatermark("ts", dedup_within)
-                .dropDuplicatesWithinWatermark(["msg_id"]))
-    return messages.dropDuplicates(["msg_id"])
 
+def unique_messages(messages: DataFrame) -> DataFrame:
+    """Each message once; without ids every message is one of its own."""
+    if "msg_id" not in messages.columns:
+        return messages
+    return messages.dropDuplicates([c for c in ("topic", "msg_id") if c in messages.columns])
 
-def topic_rows(messages: DataFrame, topic: str, dedup_within: str | None = None) -> DataFrame:
+
+def _present(messages: DataFrame, *names: str) -> list[str]:
+    return [n for n in names if n in messages.columns]
+
+
+def topic_rows(messages: DataFrame, topic: str) -> DataFrame:
     """Decoded flight fields of the distinct messages of one topic.
 
     Decoding runs before de-duplication (copies decode identically), so the
     shuffle and the de-duplication state see typed fields, not raw lines.
     """
     m = messages.where(F.col("topic") == topic)
-    return unique_messages(feed.decode_messages(m, keep=["msg_id", "ts", "topic"]), dedup_within)
+    return unique_messages(feed.decode_messages(m, keep=_present(m, "msg_id", "ts", "topic")))
 
 
 def _start(spark: SparkSession, result: DataFrame, mode: str, handler, checkpoint: str,
@@ -80,47 +87,53 @@ def _start(spark: SparkSession, result: DataFrame, mode: str, handler, checkpoin
 def _upserting(table: ChangeLogTable, report: SnapshotReport | None = None):
     """foreachBatch handler: upsert changed keys, then refresh the report."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            table.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
         spark = batch.sparkSession
-        table.upsert(batch, batch_id)
         if batch_id and batch_id % COMPACT_EVERY == 0:
             table.compact(spark, batch_id)
         if report is not None:
-            report.refresh(spark, table.current(spark), batch_id)
+            current = table.current(spark)
+            if report.value not in current.columns:  # several columns make up the value
+                current = current.withColumn(report.value, F.concat_ws(",", *[
+                    c for c in current.columns if c not in table.keys]))
+            report.refresh(spark, current, batch_id)
     return handle
 
 
 # --- traffic ---------------------------------------------------------------------
 
-def route_counts(messages: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def route_counts(messages: DataFrame) -> DataFrame:
     routes = messages.where(F.col("topic") == "routes")
     f = split_fields("line")
-    ends = routes.select("msg_id", "ts",
+    ends = routes.select(*_present(routes, "msg_id"),
                          F.when(F.get(f, 0) != "", F.get(f, 0)).alias("origin"),
                          F.when(F.get(f, 1) != "", F.get(f, 1)).alias("dest"))
-    return airport_traffic(unique_messages(ends, dedup_within))
+    return airport_traffic(unique_messages(ends))
 
 
 def start_airport_traffic(spark: SparkSession, messages: DataFrame, out: StreamOutput,
-                          trigger: dict | None = None, dedup_within: str | None = None
-                          ) -> StreamingQuery:
+                          trigger: dict | None = None) -> StreamingQuery:
     """Running departures-plus-arrivals per airport, upserted each trigger."""
-    table = ChangeLogTable(out.table, ["airport"])
-    return _start(spark, route_counts(messages, dedup_within), "update", _upserting(table),
+    table = ChangeLogTable(out.table, ["airport"], out.generation(spark))
+    return _start(spark, route_counts(messages), "update", _upserting(table),
                   out.checkpoint, trigger, "airport_traffic")
 
 
 def start_top_airports(spark: SparkSession, messages: DataFrame, out: StreamOutput, k: int = 10,
-                       trigger: dict | None = None, dedup_within: str | None = None
-                       ) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Running traffic per airport; the k busiest are republished each trigger.
 
     The aggregation runs in complete mode: its state is one count per airport
     code, and every trigger ranks the whole (small) count table.
     """
-    snap = SnapshotTable(out.table)
-    report = (SnapshotReport(out.report, ["rank"], "n_flights", label="airport")
+    snap = SnapshotTable(out.table, out.generation(spark))
+    report = (SnapshotReport(out.report, ["rank"], "n_flights", "airport", out.generation(spark))
               if out.report else None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -132,56 +145,52 @@ def start_top_airports(spark: SparkSession, messages: DataFrame, out: StreamOutp
         if report is not None:
             report.refresh(spark_, snap.current(spark_), batch_id)
 
-    return _start(spark, route_counts(messages, dedup_within), "complete", handle,
+    return _start(spark, route_counts(messages), "complete", handle,
                   out.checkpoint, trigger, "top_airports")
 
 
 # --- means -----------------------------------------------------------------------
 
-def _mean_job(spark, messages, out, keys, measure, trigger, dedup_within, name):
+def _mean_job(spark, messages, out, keys, measure, trigger, name):
     """Rounded running mean of ``measure`` per ``keys``, kept as sum and count
     so the streamed mean equals the batch mean exactly."""
-    rows = topic_rows(messages, "delays", dedup_within)
+    rows = topic_rows(messages, "delays")
     used = rows.where(all_present(keys + [measure]))
     sums = used.groupBy(*keys).agg(F.sum(measure).alias("sum_delay"),
                                    F.count(F.lit(1)).alias("n_flights"))
     result = sums.select(*keys, round2(F.col("sum_delay") / F.col("n_flights")).alias("avg_delay"))
-    table = ChangeLogTable(out.table, keys)
-    report = SnapshotReport(out.report, keys, "avg_delay") if out.report else None
+    table = ChangeLogTable(out.table, keys, out.generation(spark))
+    report = SnapshotReport(out.report, keys, "avg_delay", generation=out.generation(spark)) if out.report else None
     return _start(spark, result, "update", _upserting(table, report), out.checkpoint,
                   trigger, name)
 
 
-def start_origin_carrier_departure_delay(spark, messages, out, trigger=None, dedup_within=None):
+def start_origin_carrier_departure_delay(spark, messages, out, trigger=None):
     """Running mean departure delay per (origin, carrier) from the delays topic."""
-    return _mean_job(spark, messages, out, ["origin", "carrier"], "dep_delay", trigger,
-                     dedup_within, "origin_carrier_departure_delay")
+    return _mean_job(spark, messages, out, ["origin", "carrier"], "dep_delay", trigger, "origin_carrier_departure_delay")
 
 
-def start_route_departure_delay(spark, messages, out, trigger=None, dedup_within=None):
+def start_route_departure_delay(spark, messages, out, trigger=None):
     """Running mean departure delay per (origin, dest) from the delays topic."""
-    return _mean_job(spark, messages, out, ["origin", "dest"], "dep_delay", trigger,
-                     dedup_within, "route_departure_delay")
+    return _mean_job(spark, messages, out, ["origin", "dest"], "dep_delay", trigger, "route_departure_delay")
 
 
-def start_route_carrier_arrival_delay(spark, messages, out, trigger=None, dedup_within=None):
+def start_route_carrier_arrival_delay(spark, messages, out, trigger=None):
     """Running mean arrival delay per (origin, dest, carrier) from the delays topic."""
-    return _mean_job(spark, messages, out, ["origin", "dest", "carrier"], "arr_delay", trigger,
-                     dedup_within, "route_carrier_arrival_delay")
+    return _mean_job(spark, messages, out, ["origin", "dest", "carrier"], "arr_delay", trigger, "route_carrier_arrival_delay")
 
 
 def start_weekday_arrival_delay(spark: SparkSession, messages: DataFrame, out: StreamOutput,
-                                trigger: dict | None = None, dedup_within: str | None = None
-                                ) -> StreamingQuery:
+                                trigger: dict | None = None) -> StreamingQuery:
     """Running mean arrival delay per weekday; always all seven days.
 
     Complete mode over at most seven keys; each trigger joins the counts to
     the seven weekdays so unseen days report 0.0.
     """
-    rows = topic_rows(messages, "delays", dedup_within)
+    rows = topic_rows(messages, "delays")
     means = mean_delay(rows, ["day_of_week"], "arr_delay")
-    snap = SnapshotTable(out.table)
-    report = (SnapshotReport(out.report, ["day_of_week"], "avg_delay", label="day_name")
+    snap = SnapshotTable(out.table, out.generation(spark))
+    report = (SnapshotReport(out.report, ["day_of_week"], "avg_delay", "day_name", out.generation(spark))
               if out.report else None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -202,28 +211,29 @@ def start_weekday_arrival_delay(spark: SparkSession, messages: DataFrame, out: S
 # --- best legs -------------------------------------------------------------------
 
 def start_best_legs(spark: SparkSession, messages: DataFrame, out: StreamOutput,
-                    trigger: dict | None = None, dedup_within: str | None = None
-                    ) -> StreamingQuery:
+                    trigger: dict | None = None) -> StreamingQuery:
     """Running best leg per (flight_date, origin, dest, ampm) from the legs topic.
 
     The arg-min is a streaming aggregate in update mode; each trigger upserts
     only the keys whose best leg changed.  No watermark: a late message for an
     old date replaces the stored leg when it is better.
     """
-    rows = topic_rows(messages, "legs", dedup_within)
+    rows = topic_rows(messages, "legs")
     cands = leg_candidates(rows)
     best = cands.groupBy(*BEST_LEG_KEY).agg(F.min(leg_order_key()).alias("_best"))
     result = best.select(*BEST_LEG_KEY, *[F.col(f"_best.{c}").alias(c) for c in
                                           ["arr_delay", "crs_dep_time", "carrier", "flight_num"]]
                          ).select(*BEST_LEG_COLUMNS)
-    table = ChangeLogTable(out.table, BEST_LEG_KEY)
-    return _start(spark, result, "update", _upserting(table), out.checkpoint, trigger, "best_legs")
+    table = ChangeLogTable(out.table, BEST_LEG_KEY, out.generation(spark))
+    report = (SnapshotReport(out.report, BEST_LEG_KEY, "flight", generation=out.generation(spark))
+              if out.report else None)
+    return _start(spark, result, "update", _upserting(table, report), out.checkpoint, trigger, "best_legs")
 
 
 # --- ingest and rejects ------------------------------------------------------------
 
 def start_ingest(spark: SparkSession, messages: DataFrame, out: StreamOutput,
-                 trigger: dict | None = None, dedup_within: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Decode every distinct message: good rows to the typed table, bad
     messages with their raw line to ``out.extra['quarantine']``.
 
@@ -231,20 +241,21 @@ def start_ingest(spark: SparkSession, messages: DataFrame, out: StreamOutput,
     a replayed batch replaces its earlier attempt: no message is written
     twice or lost.
     """
-    quarantine = out.extra["quarantine"]
-    m = unique_messages(messages, dedup_within)
-    decoded = feed.decode_messages(m, keep=["msg_id", "topic", "ts", "line"])
+    generation = out.generation(spark)
+    good, quarantine = AppendTable(out.table, generation), AppendTable(out.extra["quarantine"], generation)
+    m = unique_messages(messages)
+    decoded = feed.decode_messages(m, keep=_present(m, "msg_id", "topic", "ts", "line"))
     flight_cols = [n for n, _ in FLIGHT_FIELDS]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.persist()
         try:
-            (batch.where(~F.col("bad")).select("msg_id", "topic", "ts", *flight_cols)
-             .write.mode("overwrite").parquet(f"{out.table}/batch_id={batch_id}"))
-            (batch.where(F.col("bad")).select("msg_id", "topic", "line", "n_fields")
-             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+            if batch.isEmpty():
+                return
+            good.append(batch.where(~F.col("bad")).select(
+                *_present(batch, "msg_id", "topic", "ts"), *flight_cols), batch_id)
+            quarantine.append(batch.where(F.col("bad")).select(
+                *_present(batch, "msg_id", "topic", "line", "n_fields")), batch_id)
         finally:
             batch.unpersist()
 
@@ -252,14 +263,13 @@ def start_ingest(spark: SparkSession, messages: DataFrame, out: StreamOutput,
 
 
 def start_line_rejects(spark: SparkSession, messages: DataFrame, out: StreamOutput,
-                       trigger: dict | None = None, dedup_within: str | None = None
-                       ) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Running count per topic of distinct messages and of bad ones."""
-    decoded = feed.decode_messages(messages, keep=["msg_id", "ts", "topic"])
-    decoded = unique_messages(decoded.select("msg_id", "ts", "topic", "bad"), dedup_within)
+    decoded = feed.decode_messages(messages, keep=_present(messages, "msg_id", "topic"))
+    decoded = unique_messages(decoded.select(*_present(messages, "msg_id", "topic"), "bad"))
     counts = decoded.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"),
                                           F.count_if(F.col("bad")).alias("n_bad"))
-    table = ChangeLogTable(out.table, ["topic"])
+    table = ChangeLogTable(out.table, ["topic"], out.generation(spark))
     return _start(spark, counts, "update", _upserting(table), out.checkpoint, trigger, "line_rejects")
 
 
@@ -298,8 +308,7 @@ def _log_improvements(key, batches, state):
 
 
 def start_best_leg_changes(spark: SparkSession, messages: DataFrame, out: StreamOutput,
-                           trigger: dict | None = None, dedup_within: str | None = None
-                           ) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Append every legs message that improves its key's best leg to a log.
 
     Keyed state (one best leg per key, in RocksDB) is kept by
@@ -309,13 +318,11 @@ def start_best_leg_changes(spark: SparkSession, messages: DataFrame, out: Stream
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    rows = topic_rows(messages, "legs", dedup_within)
+    rows = topic_rows(messages, "legs")
     cands = leg_candidates(rows, extra=["msg_id", "ts"])
     logged = cands.groupBy(*BEST_LEG_KEY).applyInPandasWithState(
         _log_improvements, CHANGE_SCHEMA, BEST_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.table}/batch_id={batch_id}")
-
-    return _start(spark, logged, "append", handle, out.checkpoint, trigger, "best_leg_changes")
+    log = AppendTable(out.table, out.generation(spark))
+    return _start(spark, logged, "append", log.append, out.checkpoint, trigger, "best_leg_changes")

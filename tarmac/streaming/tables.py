@@ -11,7 +11,12 @@ folders are neither checked nor read.
 
 ``SnapshotTable`` holds results that are recomputed whole on each trigger
 (a top ten, the seven weekdays): each trigger writes ``batch_id=N`` and the
-current table is the highest committed batch.
+current table is the highest committed batch.  ``AppendTable`` keeps the rows
+of all batches.
+
+Batch ids start again at 0 when a job starts from an empty checkpoint, so each
+checkpoint writes a ``generation=G`` of its own below the table's folder.
+Readers see the newest generation that has a complete batch.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.sinks.storage import exists, list_names, remove_own
+from tarmac.sinks.storage import exists, list_names, read_marker, remove_own, write_marker
 from tarmac.sinks.text import report_lines
 
 
@@ -35,24 +40,62 @@ def _committed_ids(spark: SparkSession, folder: str, prefix: str, after: int = -
     return sorted(ids)
 
 
-class ChangeLogTable:
+def claim_generation(spark: SparkSession, checkpoint: str, roots: list[str]) -> int:
+    """The generation that the job with this checkpoint writes below ``roots``.
+
+    The checkpoint folder remembers it; an empty one gets the next free number.
+    """
+    marker = f"{checkpoint.rstrip('/')}/generation"
+    known = read_marker(spark, marker)
+    if known is None:
+        used = [int(name.split("=")[1]) for root in roots for name in list_names(spark, root)
+                if name.startswith("generation=")]
+        known = str(max(used, default=-1) + 1)
+        write_marker(spark, marker, known)
+    return int(known)
+
+
+class _Generations:
+    """Base of tables whose files lie in one folder per generation."""
+
+    def __init__(self, root: str, generation: int | None = None):
+        self.top = root.rstrip("/")
+        self.generation = generation
+
+    batches = ""  # folder of the batches below a generation
+
+    def folder(self, spark: SparkSession) -> str | None:
+        """The generation written to, or else the newest with a complete batch."""
+        if self.generation is not None:
+            return f"{self.top}/generation={self.generation}"
+        found = sorted((int(n.split("=")[1]) for n in list_names(spark, self.top)
+                        if n.startswith("generation=")), reverse=True)
+        for g in found:
+            if _committed_ids(spark, f"{self.top}/generation={g}{self.batches}", "batch_id="):
+                return f"{self.top}/generation={g}"
+        return None
+
+
+class ChangeLogTable(_Generations):
     """A keyed Parquet table kept current by per-batch upserts."""
 
-    def __init__(self, root: str, keys: list[str]):
-        self.root = root.rstrip("/")
+    batches = "/changes"
+
+    def __init__(self, root: str, keys: list[str], generation: int | None = None):
+        super().__init__(root, generation)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record ``rows`` (one per changed key) as the changes of ``batch_id``."""
         (rows.write.mode("overwrite")
-         .parquet(f"{self.root}/changes/batch_id={int(batch_id)}"))
+         .parquet(f"{self.folder(rows.sparkSession)}/changes/batch_id={int(batch_id)}"))
 
-    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        ids = _committed_ids(spark, f"{self.root}/base", "upto=")
+    def _base(self, spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+        ids = _committed_ids(spark, f"{root}/base", "upto=")
         if not ids:
             return None, -1
         upto = ids[-1]
-        base = spark.read.parquet(f"{self.root}/base/upto={upto}")
+        base = spark.read.parquet(f"{root}/base/upto={upto}")
         return base.withColumn("batch_id", F.lit(upto).cast("long")), upto
 
     def current(self, spark: SparkSession) -> DataFrame | None:
@@ -61,9 +104,12 @@ class ChangeLogTable:
         Only change folders with a success marker are read, so a batch
         still being written (or rewritten on replay) is never half-seen.
         """
-        base, upto = self._base(spark)
+        root = self.folder(spark)
+        if root is None:
+            return None
+        base, upto = self._base(spark, root)
         parts = [] if base is None else [base]
-        changes_dir = f"{self.root}/changes"
+        changes_dir = f"{root}/changes"
         ids = _committed_ids(spark, changes_dir, "batch_id=", after=upto)
         if ids:
             changes = (spark.read.option("basePath", changes_dir)
@@ -80,54 +126,71 @@ class ChangeLogTable:
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Fold every change up to ``upto`` into a new base."""
+        """Fold every change up to ``upto`` into a new base.
+
+        A base that is complete stays as it is: a batch replayed after a stop
+        would otherwise overwrite the files that it reads.
+        """
+        root = self.folder(spark)
         current = self.current(spark)
-        if current is None:
+        if current is None or int(upto) in _committed_ids(spark, f"{root}/base", "upto="):
             return
         (current.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-         .write.mode("overwrite").parquet(f"{self.root}/base/upto={int(upto)}"))
+         .write.mode("overwrite").parquet(f"{root}/base/upto={int(upto)}"))
 
 
-class SnapshotTable:
+class SnapshotTable(_Generations):
     """A table replaced whole on every trigger; readers see the last commit."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
+        rows.write.mode("overwrite").parquet(f"{self.folder(rows.sparkSession)}/batch_id={int(batch_id)}")
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        ids = _committed_ids(spark, self.root, "batch_id=")
-        if not ids:
-            return None
-        return spark.read.parquet(f"{self.root}/batch_id={ids[-1]}")
+        root = self.folder(spark)
+        ids = _committed_ids(spark, root, "batch_id=") if root else []
+        return spark.read.parquet(f"{root}/batch_id={ids[-1]}") if ids else None
+
+
+class AppendTable(_Generations):
+    """A table that each batch adds rows to; a replayed batch replaces its own."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder(rows.sparkSession)}/batch_id={int(batch_id)}")
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        root = self.folder(spark)
+        ids = _committed_ids(spark, root, "batch_id=") if root else []
+        return spark.read.parquet(*[f"{root}/batch_id={i}" for i in ids]) if ids else None
 
 
-class SnapshotReport:
+class SnapshotReport(_Generations):
     """A ``key<TAB>value`` text report rewritten on each trigger.
 
-    Each refresh is a new folder ``batch_id=N``; the previous folder written
-    by this same process is removed once the new one is complete, so a
-    reader always finds a whole report.
+    Each refresh is a new folder ``batch_id=N`` of part files in key order; the
+    previous folder written by this same process is removed once the new one is
+    complete, so a reader always finds a whole report.
     """
 
-    def __init__(self, root: str, keys: list[str], value: str, label: str | None = None):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, keys: list[str], value: str, label: str | None = None,
+                 generation: int | None = None):
+        super().__init__(root, generation)
         self.keys = keys
         self.value = value
         self.label = label
         self._written: list[str] = []
 
     def refresh(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/batch_id={int(batch_id)}"
+        path = f"{self.folder(spark)}/batch_id={int(batch_id)}"
         lines = report_lines(rows, self.keys, self.value, self.label)
-        lines.coalesce(1).write.mode("overwrite").text(path)
+        if self.label:  # reports with a label, such as seven weekdays, are short lists
+            lines = lines.coalesce(1)
+        lines.write.mode("overwrite").text(path)
         for old in self._written:
             if old != path:
                 remove_own(spark, old)
         self._written = [path]
 
     def current_path(self, spark: SparkSession) -> str | None:
-        ids = _committed_ids(spark, self.root, "batch_id=")
-        return f"{self.root}/batch_id={ids[-1]}" if ids else None
+        root = self.folder(spark)
+        ids = _committed_ids(spark, root, "batch_id=") if root else []
+        return f"{root}/batch_id={ids[-1]}" if ids else None

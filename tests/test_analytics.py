@@ -52,19 +52,6 @@ def test_approx_top_airports_within_error(spark, folder):
         assert counts[r.airport] >= 0.98 * tenth
 
 
-def test_heavy_hitter_bounds_with_small_summary(spark):
-    # Made-up stream of codes: one value holds a third of all rows.
-    values = ["HUB"] * 3000 + [f"X{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "item string").repartition(4)
-    out = sketches.heavy_hitters(df, capacity=50).collect()
-    bound = sum(r.max_error for r in out)
-    est = {r.item: r.est_count for r in out if r.item is not None}
-    true = Counter(values)
-    for item, e in est.items():
-        assert e <= true[item] <= e + bound
-    assert "HUB" in est and bound < 3000
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_approx_distinct_routes_within_two_percent(spark, folder):
     d = os.path.join(data_root(), folder)

@@ -35,7 +35,8 @@ def test_daily_commits_survive_a_crash(spark, odd, scratch, monkeypatch, which):
     flights, days = _few_days(spark, odd)
     root = os.path.join(scratch, which)
     make = incremental.best_leg_merge if which == "best_legs" else incremental.route_mean_merge
-    assert make(root).run(spark, flights, days_per_commit=1, max_commits=2) == 2
+    first_two = flights.where(incremental.batch_day().isin(sorted(days)[:2]))
+    assert make(root).run(spark, first_two, days_per_commit=1) == 2
 
     # Stop inside the third commit: after its rows were applied, before its marker.
     real_mark = StagedMerge._mark
