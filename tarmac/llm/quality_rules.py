@@ -105,10 +105,13 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
               for r in rules]
     base = ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
-    return (with_counts(docs, text, list(carry))
+    # The row number is never negative.  It keeps filters on the verdict above the
+    # counts; moved below, they would repeat the counts' expressions many times.
+    return (with_counts(docs, text, list(carry)).withColumn("_at", F.monotonically_increasing_id())
             .withColumn("failed_rules", F.array_compact(F.array(*failed, F.lit(None).cast("string"))))
             .withColumn("base_failed", base)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0) & (F.col("_at") >= 0))
+            .drop("_at"))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
