@@ -1,9 +1,9 @@
 """Keeping stored tables current by merging each day's newly loaded rows.
 
 Rows arrive in day batches: the calendar day (session time zone) of
-``ingested_at``.  Each run merges the batches not yet committed, oldest
-first, through ``tarmac.sinks.merge.StagedMerge``, so a stopped run resumes
-after its last committed batch and no batch is applied twice.  Both merges
+``ingested_at``.  Each run merges the rows not yet committed, oldest day
+first, through ``tarmac.sinks.merge.VersionedMerge``, so a stopped run resumes
+after its last committed batch and no row is applied twice.  Both merges
 are order-insensitive (a minimum, and sums with counts), so the stored table
 equals a single pass over all rows whatever the batch boundaries.
 
@@ -22,7 +22,7 @@ from tarmac.functions.columns import all_present, round2
 from tarmac.operators.legs import LEG_ORDER, leg_candidates, leg_order_key, pick_best
 from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY
 from tarmac.session import work_dir
-from tarmac.sinks.merge import StagedMerge
+from tarmac.sinks.merge import VersionedMerge
 from tarmac.sinks.storage import materialize
 from tarmac.sources.tables import flight_records
 
@@ -81,33 +81,43 @@ class DailyMerge:
     written, range-partitioned and sorted by day, to the shared checkpoint
     folder.  Each commit then reads only the slice of its days (file and
     row-group statistics on the day column skip the rest), so the raw table
-    is scanned once per run however many commits follow.  Day batches are
-    taken as complete: a scheduled run passes ``until`` (the first day not
-    yet closed) so a day still loading is left for a later run.
+    is scanned once per run however many commits follow.
+
+    Each commit records the latest ``ingested_at`` that it read of every day.
+    Rows loaded into a day after that are merged by the next run, so a day may
+    be merged while it is still loading.  This takes rows with the same
+    ``ingested_at`` to appear in the flight table together.
     """
 
-    def __init__(self, root: str, per_day, merge, partition_by: list[str] | None = None):
-        self.store = StagedMerge(root, partition_by)
+    def __init__(self, root: str, per_day, merge, partition_by: str | None = None):
+        self.store = VersionedMerge(root, partition_by)
         self.per_day = per_day
         self.merge = merge
 
-    def pending_days(self, spark: SparkSession, flights: DataFrame) -> list[str]:
+    def pending_rows(self, spark: SparkSession, flights: DataFrame) -> DataFrame:
+        """The rows not merged yet, with their day batch and load time in microseconds."""
+        loads = flights.withColumns({"_day": batch_day(), "_loaded": F.unix_micros("ingested_at")})
+        loads = loads.where(F.col("_day").isNotNull())
         done = self.store.committed_batches(spark)
-        return [d for d in load_days(flights) if d not in done]
+        if not done:
+            return loads
+        # One short row per day merged so far.
+        read = spark.createDataFrame(sorted(done.items()), "_day string, _read long")
+        return loads.join(read, "_day", "left").where("_read is null or _loaded > _read").drop("_read")
+
+    def pending_days(self, spark: SparkSession, flights: DataFrame) -> list[str]:
+        return load_days(self.pending_rows(spark, flights))
 
     def run(self, spark: SparkSession, flights: DataFrame, days_per_commit: int = 1,
             until: str | None = None) -> int:
         """Merge pending day batches; returns the number of commits made."""
-        self.store.recover(spark)
-        done = sorted(self.store.committed_batches(spark))
-        loads = flights.withColumn("_day", batch_day()).where(F.col("_day").isNotNull())
+        loads = self.pending_rows(spark, flights)
         if until:
             loads = loads.where(F.col("ingested_at") < F.to_timestamp(F.lit(until)))
-        if done:
-            loads = loads.where(~F.col("_day").isin(done))
         # Every day with rows is a batch, even when none of its rows is usable;
         # listing them reads only the ingested_at column.
-        pending = sorted(r._day for r in loads.select("_day").distinct().collect())
+        read = {r._day: r.upto for r in loads.groupBy("_day").agg(F.max("_loaded").alias("upto")).collect()}
+        pending = sorted(read)
         if not pending:
             return 0
         # The full rows are read only inside the pending days' time range: a
@@ -121,9 +131,8 @@ class DailyMerge:
         commits = 0
         for i in range(0, len(pending), days_per_commit):
             group = pending[i:i + days_per_commit]
-            slice_ = partials.where(F.col("_day").between(group[0], group[-1])
-                                    & F.col("_day").isin(group))
-            self.store.commit(spark, group, slice_, self.merge)
+            slice_ = partials.where(F.col("_day").between(group[0], group[-1]))
+            self.store.commit(spark, {day: read[day] for day in group}, slice_, self.merge)
             commits += 1
         return commits
 
@@ -134,7 +143,7 @@ class DailyMerge:
 def best_leg_merge(root: str) -> DailyMerge:
     """The best-leg table, partitioned by flight month so a batch rewrites
     only the months it touches (late rows touch old months)."""
-    return DailyMerge(root, _day_best_legs, _merge_best_legs, ["month"])
+    return DailyMerge(root, _day_best_legs, _merge_best_legs, "month")
 
 
 def route_mean_merge(root: str) -> DailyMerge:

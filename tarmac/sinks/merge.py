@@ -1,97 +1,86 @@
-"""Exactly-once merges of daily batches into a stored Parquet table.
+"""Exactly-once merges of batches into a stored, versioned Parquet table.
 
 Layout under ``root``:
 
-* ``table/``            the stored table (optionally partitioned);
-* ``_staging/<id>/``    the complete new content of every partition a commit
-                        touches, computed from the table before that commit;
-* ``_pending/<id>``     a marker naming the batches of a staged commit;
-* ``_commits/<id>``     a marker naming the batches the commit applied.
-
-A commit runs in four steps: (1) stage - write the merged rows of the
-touched partitions to ``_staging/<id>``; (2) write ``_pending/<id>``;
-(3) apply - replace exactly those partitions of ``table`` from the staging
-copy (dynamic partition overwrite; an unpartitioned table is replaced
-whole); (4) write ``_commits/<id>``.  Only step 4 makes a batch count as
-committed.
-
-Restarts: before new work, every pending commit without a commit marker is
-applied again from its staging copy (never recomputed, because the table
-may already hold it) and then marked.  A commit stopped before its pending
-marker was never applied and is simply computed again.  So a day batch is
-applied exactly once whatever the moment of the stop, and the batches of one
-commit become visible together.
+* ``data/commit=<id>/``  what one commit wrote: the whole new content of every
+                         partition that it touched, written once;
+* ``_commits/<number>``  one marker per commit.  It names the batches merged so
+                         far and the folder with each partition's current version.
+
+Only the marker makes a commit count, and it appears in one step.  A reader
+takes the newest marker and so sees the whole table as of one commit, also
+while the next one is being written.  A commit stopped before its marker leaves
+a folder that nothing refers to, and is simply computed again.
+
+Versions that are no longer current stay in place for readers that still use
+them; remove them by age, as the storage's retention allows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tarmac.sinks.storage import exists, list_names, read_marker, write_marker
+from tarmac.sinks.storage import list_names, read_marker, write_marker
 
 MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-class StagedMerge:
-    def __init__(self, root: str, partition_by: list[str] | None = None):
+class VersionedMerge:
+    """A stored table, whole or partitioned by one column, that batches are merged into."""
+
+    def __init__(self, root: str, partition_by: str | None = None):
         self.root = root.rstrip("/")
-        self.partition_by = list(partition_by or [])
+        self.partition_by = partition_by
 
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/table"
+    def _state(self, spark: SparkSession) -> dict:
+        names = [n for n in list_names(spark, f"{self.root}/_commits") if not n.startswith(".")]
+        if not names:
+            return {"commits": 0, "batches": {}, "versions": {}, "schema": None}
+        return json.loads(read_marker(spark, f"{self.root}/_commits/{names[-1]}"))
 
-    def _staging(self, commit_id: str) -> str:
-        return f"{self.root}/_staging/{commit_id}"
+    def _mark(self, spark: SparkSession, state: dict) -> None:
+        write_marker(spark, f"{self.root}/_commits/{state['commits']:08d}", json.dumps(state))
 
-    def _marker(self, commit_id: str) -> str:
-        return f"{self.root}/_commits/{commit_id}"
+    def committed_batches(self, spark: SparkSession) -> dict[str, int]:
+        """The batches merged so far, each with how far it was read."""
+        return self._state(spark)["batches"]
 
-    def committed_batches(self, spark: SparkSession) -> set[str]:
-        done: set[str] = set()
-        for name in list_names(spark, f"{self.root}/_commits"):
-            if name.startswith("."):
-                continue
-            text = read_marker(spark, self._marker(name)) or ""
-            done.update(b for b in text.split(",") if b)
-        return done
+    def versions(self, spark: SparkSession) -> dict[str, str]:
+        """The folder under ``data`` that holds each partition's current version."""
+        return self._state(spark)["versions"]
 
     def table(self, spark: SparkSession) -> DataFrame | None:
-        if not exists(spark, self.table_path):
-            return None
-        if not list_names(spark, self.table_path):
+        """The table as of the newest commit; None before anything was stored."""
+        return self._read(spark, self._state(spark))
+
+    def _read(self, spark: SparkSession, state: dict) -> DataFrame | None:
+        if not state["versions"]:
             return None
-        return spark.read.parquet(self.table_path)
+        schema = StructType.fromJson(state["schema"])
+        paths = [f"{self.root}/data/{folder}" for folder in state["versions"].values()]
+        stored = spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths)
+        return stored.select(*schema.names)
 
-    def _apply(self, spark: SparkSession, commit_id: str) -> None:
-        staged = spark.read.parquet(self._staging(commit_id))
-        writer = staged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.table_path)
-
-    def _mark(self, spark: SparkSession, commit_id: str, batches: list[str]) -> None:
-        write_marker(spark, self._marker(commit_id), ",".join(batches))
-
-    def recover(self, spark: SparkSession) -> None:
-        """Finish every staged commit that was pending but not marked."""
-        marked = set(list_names(spark, f"{self.root}/_commits"))
-        for commit_id in list_names(spark, f"{self.root}/_pending"):
-            if commit_id in marked or commit_id.startswith("."):
-                continue
-            batches = (read_marker(spark, f"{self.root}/_pending/{commit_id}") or "").split(",")
-            self._apply(spark, commit_id)
-            self._mark(spark, commit_id, [b for b in batches if b])
-
-    def commit(self, spark: SparkSession, batches: list[str], rows: DataFrame,
+    def commit(self, spark: SparkSession, batches: Mapping[str, int], rows: DataFrame,
                merge: MergeFn) -> None:
-        """Merge ``rows`` (the data of ``batches``) into the table, exactly once."""
-        seq = len([n for n in list_names(spark, f"{self.root}/_commits") if not n.startswith(".")])
-        commit_id = f"{seq:08d}_{batches[0]}_{batches[-1]}"
-        merged = merge(self.table(spark), rows)
-        merged.write.mode("overwrite").parquet(self._staging(commit_id))
-        write_marker(spark, f"{self.root}/_pending/{commit_id}", ",".join(batches))
-        self._apply(spark, commit_id)
-        self._mark(spark, commit_id, batches)
+        """Merge ``rows`` (the data of ``batches``) into the table, exactly once.
+
+        ``merge`` gets the table and the rows, and returns the whole new content
+        of every partition that the rows touch.
+        """
+        state = self._state(spark)
+        folder = f"commit={state['commits'] + 1:08d}-{uuid.uuid4().hex[:12]}"
+        merged = merge(self._read(spark, state), rows)
+        writer = merged.write.partitionBy(self.partition_by) if self.partition_by else merged.write
+        writer.parquet(f"{self.root}/data/{folder}")
+        written = {"": folder}
+        if self.partition_by:
+            written = {name: f"{folder}/{name}" for name in list_names(spark, f"{self.root}/data/{folder}")
+                       if name.startswith(f"{self.partition_by}=")}
+        self._mark(spark, {"commits": state["commits"] + 1, "batches": state["batches"] | dict(batches),
+                           "versions": state["versions"] | written, "schema": merged.schema.jsonValue()})
