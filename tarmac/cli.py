@@ -24,6 +24,7 @@ from tarmac.plans import archives as archive_plans
 from tarmac.plans import incremental, refresh
 from tarmac.schema import BEST_LEG_KEY, MEAN_DELAY_ANALYSES
 from tarmac.session import build_session
+from tarmac.sinks.storage import materialize
 from tarmac.sinks.tables import write_keyed_table
 from tarmac.sinks.text import delay_lines, publish_flights, write_flights, write_lines, write_report
 from tarmac.sources import archives, feed
@@ -156,10 +157,11 @@ def run_archive_to_itineraries(spark, a):
 
 def run_live_itinerary_lookup(spark, a):
     from tarmac.streaming.tables import ChangeLogTable
-    best = ChangeLogTable(a.input, BEST_LEG_KEY).current(spark)
+    requests = _read(spark, a.requests)
+    best = ChangeLogTable(a.input, BEST_LEG_KEY).current(spark, itin.needed_leg_keys(requests))
     if best is None:
         raise SystemExit(f"the best-leg stream has not written to {a.input} yet")
-    answers = itin.find_itineraries(best, _read(spark, a.requests))
+    answers = itin.find_itineraries(materialize(spark, best, "live-legs"), requests)
     answers.write.mode("overwrite").parquet(a.output)
 
 

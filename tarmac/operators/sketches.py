@@ -3,12 +3,13 @@
 * Heavy hitters (busiest airports): a frequent-items sketch (``approx_top_k``).
 * Distinct routes: HyperLogLog++ (``approx_count_distinct``).
 * Quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose rank
-  error is at most n / accuracy.
+  error is at most n / accuracy.  Quantiles over all itineraries are read from
+  the number of itineraries per total delay instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import code_present, number_present
@@ -48,16 +49,16 @@ def approx_carrier_delay_quantiles(flights: DataFrame,
     return agg.select("carrier", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_total_delay_quantiles(itineraries: DataFrame, hub_counts: DataFrame,
-                                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Exact itinerary count and approximate p50, p90, p99 of total delay.
+def total_delay_quantiles(counts: DataFrame) -> DataFrame:
+    """Itinerary count and p50, p90, p99 of total delay, from itineraries per total delay.
 
-    ``hub_counts`` holds the exact number of itineraries per stopover and day
-    (computed from per-side counts, without listing trips); the quantile
-    summary consumes the joined trips as they stream out of the join, within
-    the same task, so trips are never stored or shuffled.
+    Delays are whole minutes, so ``counts`` has few rows however many trips it
+    stands for, and one task can put them in order.
     """
-    n = hub_counts.agg(F.coalesce(F.sum("n_itineraries"), F.lit(0)).cast("long")).scalar()
-    q = itineraries.agg(F.percentile_approx("total_delay", [0.5, 0.9, 0.99], accuracy).alias("_q"))
-    return q.select(n.alias("n_itineraries"), F.col("_q")[0].alias("p50"),
-                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+    so_far = Window.orderBy("total_delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select("total_delay", F.sum("n_itineraries").over(so_far).alias("_upto"),
+                           F.sum("n_itineraries").over(Window.partitionBy()).alias("_n"))
+    return ranked.agg(
+        F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("n_itineraries"),
+        *[F.min(F.when(F.col("_upto") >= F.ceil(F.col("_n") * q), F.col("total_delay"))).alias(name)
+          for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])

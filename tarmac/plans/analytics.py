@@ -32,10 +32,9 @@ def approx_carrier_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_itinerary_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count and approximate quantiles of total delay over all itineraries."""
+    """Count and quantiles of total delay over all itineraries, without listing them."""
     best = materialize(spark, legs.best_legs(flight_records(spark, data_dir)), "best-legs")
-    return sketches.approx_total_delay_quantiles(
-        itineraries.all_itineraries(best), itineraries.hub_connection_summary(best))
+    return sketches.total_delay_quantiles(itineraries.total_delay_counts(best))
 
 
 def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,16 @@ LEG_YEAR = 2008
 def load_archive_files(spark: SparkSession, source: str, years: list[int] | None = None) -> DataFrame:
     """Archive files from a Parquet table of files or from a folder tree of zips."""
     if source.endswith(".parquet"):
-        return archives.in_years(spark.read.parquet(source), years)
+        return _spread(archives.in_years(spark.read.parquet(source), years))
     return archives.list_archive_files(spark, source, years)
 
 
 def _files(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
-    return archives.in_years(archive_files(spark, data_dir), years)
+    return _spread(archives.in_years(archive_files(spark, data_dir), years))
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    return archives.spread_files(files, files.sparkSession.sparkContext.defaultParallelism)
 
 
 def ingest(files: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def legs_publish(spark: SparkSession, data_dir: str, year: int = LEG_YEAR) -> Da
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored file: readability, entries, data rows and missing headers."""
-    return archives.archive_inventory(archive_files(spark, data_dir))
+    return archives.archive_inventory(_files(spark, data_dir))
 
 
 def airport_traffic_by_year(spark: SparkSession, data_dir: str,

@@ -16,6 +16,7 @@ from tarmac.operators import itineraries as itin
 from tarmac.plans.archives import legs_publish
 from tarmac.schema import BEST_LEG_KEY, FLIGHT_FIELDS
 from tarmac.session import work_dir
+from tarmac.sinks.storage import materialize
 from tarmac.sinks.text import write_lines
 from tarmac.sources.feed import read_feed_stream, read_text_stream
 from tarmac.sources.tables import table_path, trip_requests
@@ -98,10 +99,11 @@ def stream_route_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> Da
                         "stream-route-carrier", ["origin", "dest", "carrier"])
 
 
-def _stream_best_legs_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
+def _stream_best_legs_table(spark: SparkSession, data_dir: str,
+                            wanted: DataFrame | None = None) -> DataFrame | None:
     out = _outputs(spark, "stream-best-legs")
     _run(jobs.start_best_legs(spark, _messages(spark, data_dir), out, CATCH_UP))
-    return ChangeLogTable(out.table, BEST_LEG_KEY).current(spark)
+    return ChangeLogTable(out.table, BEST_LEG_KEY).current(spark, wanted)
 
 
 _LEG_SCHEMA = ("flight_date date, origin string, dest string, ampm string, crs_dep_time int, "
@@ -123,10 +125,11 @@ LIVE_COLUMNS = [
 
 def live_itinerary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip requests answered against the best-leg table the stream keeps."""
-    best = _stream_best_legs_table(spark, data_dir)
-    if best is None:
-        best = _empty(spark, _LEG_SCHEMA)
-    return itin.find_itineraries(best, trip_requests(spark, data_dir)).select(*LIVE_COLUMNS)
+    requests = trip_requests(spark, data_dir)
+    best = _stream_best_legs_table(spark, data_dir, itin.needed_leg_keys(requests))
+    # Both legs of a trip look their keys up, so the few legs needed are stored once.
+    best = _empty(spark, _LEG_SCHEMA) if best is None else materialize(spark, best, "live-legs")
+    return itin.find_itineraries(best, requests).select(*LIVE_COLUMNS)
 
 
 def stream_ingest_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ Reading rules:
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import zipfile
@@ -76,17 +77,9 @@ def in_years(files: DataFrame, years: list[int] | None) -> DataFrame:
     return files.where(archive_year("path").isin([int(y) for y in years]))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core some archives to unzip.
-
-    Files read from storage are already split across tasks; a table that
-    holds many archives in few row groups is redistributed by path first.
-    """
-    spark = files.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= target:
-        return files
-    return files.repartition(target, "path")
+def spread_files(files: DataFrame, tasks: int) -> DataFrame:
+    """Deal the archives out to ``tasks`` tasks, for tables with many of them in few row groups."""
+    return files.repartition(tasks, "path")
 
 
 # --- executor-side unzip ------------------------------------------------------
@@ -108,8 +101,30 @@ def open_archive(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
+class _Utf8(io.RawIOBase):
+    """A binary stream as valid UTF-8: no byte-order mark, and bad bytes replaced."""
+
+    def __init__(self, fh):
+        self._fh = fh
+        self._decoder = codecs.getincrementaldecoder("utf-8-sig")("replace")
+        self._left = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, out) -> int:
+        while not self._left:
+            block = self._fh.read(READ_BLOCK)
+            self._left = self._decoder.decode(block, final=not block).encode()
+            if not block:
+                break
+        n = min(len(out), len(self._left))
+        out[:n], self._left = self._left[:n], self._left[n:]
+        return n
+
+
 def _text(fh) -> io.TextIOWrapper:
-    return io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
+    return io.TextIOWrapper(fh, encoding="utf-8-sig", errors="replace", newline="")
 
 
 def csv_header(zf: zipfile.ZipFile, name: str) -> list[str]:
@@ -153,9 +168,9 @@ def csv_rows(zf: zipfile.ZipFile, name: str, headers: list[str], chunk_rows: int
     a few megabytes at a time), so memory does not grow with the entry.
     Rows whose field count differs from the header are read by position
     with the standard library.  Should pyarrow stop on the entry (for
-    instance on bytes that are not UTF-8), the standard library, which
-    decodes leniently, reads the rest of it, starting after the rows
-    already produced.
+    instance on a record longer than its block), the standard library reads
+    the rest of it, starting after the rows already produced.  Bytes that are
+    not UTF-8 are replaced.
     """
     import pyarrow as pa
     import pyarrow.csv as pacsv
@@ -175,7 +190,7 @@ def csv_rows(zf: zipfile.ZipFile, name: str, headers: list[str], chunk_rows: int
     try:
         with zf.open(name) as fh:
             reader = pacsv.open_csv(
-                fh, read_options=pacsv.ReadOptions(block_size=READ_BLOCK),
+                io.BufferedReader(_Utf8(fh), READ_BLOCK), read_options=pacsv.ReadOptions(block_size=READ_BLOCK),
                 parse_options=pacsv.ParseOptions(newlines_in_values=True,
                                                  invalid_row_handler=keep_invalid),
                 convert_options=pacsv.ConvertOptions(
@@ -219,8 +234,7 @@ def archive_rows(files: DataFrame, headers: list[str] | None = None) -> DataFram
     headers = list(headers or ALL_HEADERS)
     schema = T.StructType([T.StructField("path", T.StringType())]
                           + [T.StructField(h, T.StringType()) for h in headers])
-    files = spread_files(files.select("path", "content"))
-    return files.mapInPandas(_unzip_rows(headers), schema)
+    return files.select("path", "content").mapInPandas(_unzip_rows(headers), schema)
 
 
 def _inventory(headers: list[str]):
@@ -256,7 +270,7 @@ def archive_inventory(files: DataFrame, headers: list[str] | None = None) -> Dat
         T.StructField("csv_entries", T.IntegerType()), T.StructField("other_entries", T.IntegerType()),
         T.StructField("data_rows", T.LongType()),
         T.StructField("missing_columns", T.ArrayType(T.StringType()))])
-    stats = spread_files(files.select("path", "content")).mapInPandas(_inventory(headers), schema)
+    stats = files.select("path", "content").mapInPandas(_inventory(headers), schema)
     return stats.select("path", archive_year("path").alias("year"), "readable", "csv_entries",
                         "other_entries", "data_rows", "missing_columns")
 
@@ -296,5 +310,7 @@ def typed_legs(raw: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """Paths of the files skipped as unreadable."""
-    inv = archive_inventory(files)
-    return inv.where(~F.col("readable")).select("path")
+    def run(batches):
+        for pdf in batches:
+            yield pdf.loc[[open_archive(content) is None for content in pdf["content"]], ["path"]]
+    return files.select("path", "content").mapInPandas(run, "path string")

@@ -98,9 +98,10 @@ class ChangeLogTable(_Generations):
         base = spark.read.parquet(f"{root}/base/upto={upto}")
         return base.withColumn("batch_id", F.lit(upto).cast("long")), upto
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
+    def current(self, spark: SparkSession, wanted: DataFrame | None = None) -> DataFrame | None:
         """The current row of every key, or None before the first batch.
 
+        With ``wanted``, a table of keys, only their changes are compared.
         Only change folders with a success marker are read, so a batch
         still being written (or rewritten on replay) is never half-seen.
         """
@@ -120,6 +121,8 @@ class ChangeLogTable(_Generations):
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
+        if wanted is not None:
+            rows = rows.join(wanted, self.keys, "left_semi")
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))

@@ -219,6 +219,29 @@ def test_entry_with_bytes_that_are_not_utf8(spark):
     assert len(rows) == 4 and sorted(r.arr_delay for r in rows) == [1.0, 1.0, 1.0, 2.0]
 
 
+def _one_file(spark, body):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("m.csv", body)
+    return spark.createDataFrame([("/data/ontime/2008/m.zip", bytearray(buf.getvalue())),
+                                  ("/data/ontime/2008/n.zip", bytearray(b"no archive"))],
+                                 "path string, content binary")
+
+
+def test_byte_order_mark_does_not_hide_the_first_header(spark):
+    # Made-up archive as some spreadsheet programs write it.
+    files = _one_file(spark, "\ufeffOrigin,Dest\r\nAAA,BBB\r\n".encode())
+    assert [(r.Origin, r.Dest) for r in archives.archive_rows(files, ["Origin", "Dest"]).collect()] == [("AAA", "BBB")]
+    assert [r.path for r in archives.unreadable_files(files).collect()] == ["/data/ontime/2008/n.zip"]
+
+
+def test_short_row_and_bad_byte_in_one_entry(spark):
+    # Made-up archive with a row that ends early and a Latin-1 byte.
+    files = _one_file(spark, b"Origin,Dest,ArrDelay\nAAA,BBB\nZ\xfcR,BBB,2.00\nCCC,DDD,3.00\n")
+    rows = archives.archive_rows(files, ["Origin", "ArrDelay"]).collect()
+    assert {(r.Origin, r.ArrDelay) for r in rows} == {("AAA", None), ("Z\ufffdR", "2.00"), ("CCC", "3.00")}
+
+
 def test_inventory_lists_missing_headers_alphabetically(spark):
     # Made-up archive whose entry lacks most of the headers the jobs read.
     data = _zip([("m.csv", "Origin,FlightDate,Extra\r\nAAA,2008-01-01,x\r\n")])

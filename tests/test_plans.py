@@ -76,3 +76,25 @@ def test_request_lookups_narrow_flights_before_the_arg_min(spark, sf001):
     tree = plan_text(best).split("\n\n")[0]
     # The semi-join sits below the aggregate's shuffle: only matching flights move.
     assert tree.index("LeftSemi") > tree.index("Exchange")
+
+
+def test_itinerary_quantiles_join_counts_not_legs(spark, sf001):
+    plan = plan_text(itineraries.itin.total_delay_counts(itineraries.best_legs(spark, sf001)))
+    join = plan.index("Join")
+    assert "leg1_carrier" not in plan and "leg2_carrier" not in plan
+    assert plan[join:].count("count(1)") >= 2  # both sides are counted below the join
+
+
+def test_live_lookup_narrows_the_log_before_comparing_changes(spark, sf001, scratch):
+    from tarmac.operators import itineraries as itin
+    from tarmac.schema import BEST_LEG_KEY
+    from tarmac.sources.tables import trip_requests
+    from tarmac.streaming.tables import ChangeLogTable
+    table = ChangeLogTable(scratch, BEST_LEG_KEY, generation=0)
+    legs = itineraries.best_legs(spark, sf001)
+    table.upsert(legs, 0)
+    wanted = itin.needed_leg_keys(trip_requests(spark, sf001))
+    few = table.current(spark, wanted)
+    plan = plan_text(few)
+    assert plan.index("Aggregate") < plan.index("LeftSemi")  # the plan lists later steps first
+    assert few.count() == legs.join(wanted, BEST_LEG_KEY, "left_semi").count()
