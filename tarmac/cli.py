@@ -196,10 +196,11 @@ def plan_jobs() -> dict:
     """Every job function ``(spark, data_dir) -> DataFrame`` in ``tarmac.plans``."""
     import inspect
 
-    from tarmac.plans import analytics, feed as feed_plans, incremental as inc, itineraries
+    from tarmac.plans import analytics, comparison, feed as feed_plans, incremental as inc, itineraries
     from tarmac.plans import refresh as ref, reports, streams
     found = {}
-    for module in (reports, itineraries, feed_plans, archive_plans, streams, analytics, inc, ref):
+    for module in (reports, itineraries, feed_plans, archive_plans, streams, analytics, inc, ref,
+                   comparison):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

@@ -175,3 +175,16 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
         "origin", "dest", "month", "n_flights", "avg_delay",
         prev_month.alias("prev_month"), prev_delay.alias("prev_avg_delay"),
         round2(F.col("avg_delay") - prev_delay).alias("change"))
+
+
+def carrier_delay_on_same_routes(flights: DataFrame) -> DataFrame:
+    """Per carrier: mean arrival delay, and the mean of what is usual on the routes of its flights."""
+    used = flights.where(all_present(["origin", "dest", "carrier", "arr_delay"]))
+    flown = used.groupBy("origin", "dest", "carrier").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("arr_delay").alias("_sum"))
+    route = Window.partitionBy("origin", "dest")  # one row per carrier
+    usual = F.sum("_sum").over(route) / F.sum("_n").over(route)
+    n = F.sum("_n")
+    return flown.withColumn("_usual", usual).groupBy("carrier").agg(
+        n.alias("n_flights"), (F.sum("_sum") / n).alias("avg_delay"),
+        (F.sum(F.col("_usual") * F.col("_n")) / n).alias("expected_delay"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import all_present
+from tarmac.functions.columns import all_present, iso_weekday
 from tarmac.schema import MEAN_DELAY_ANALYSES
 
 
@@ -35,3 +35,22 @@ def rejected_counts(flights: DataFrame) -> DataFrame:
         f"'{name}', `{name}__rejected`, `{name}__used`" for name, _, _ in MEAN_DELAY_ANALYSES)
     return wide.selectExpr(
         f"stack({len(MEAN_DELAY_ANALYSES)}, {pairs}) AS (analysis, n_rejected, n_used)")
+
+
+def clean_flights(flights: DataFrame) -> DataFrame:
+    """Each record once, with codes in one spelling, unusable values null, and how often it came."""
+    def filled(text):
+        return F.when(text != "", text)
+
+    def number(name):
+        return F.when(~F.isnan(name), F.col(name))
+
+    weekday = F.coalesce(iso_weekday(F.col("flight_date")).cast("int"),
+                         F.when(F.col("day_of_week").between(1, 7), F.col("day_of_week")))
+    cleaned = flights.select(
+        "flight_date", weekday.alias("day_of_week"), "crs_dep_time",
+        filled(F.upper(F.trim("carrier"))).alias("carrier"),
+        filled(F.regexp_replace(F.trim("flight_num"), "^0+(?=.)", "")).alias("flight_num"),
+        *[filled(F.upper(F.trim(c))).alias(c) for c in ("origin", "dest")],
+        *[number(c).alias(c) for c in ("dep_delay", "arr_delay")])
+    return cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("n_records"))

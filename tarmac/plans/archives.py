@@ -7,9 +7,11 @@ source (such a table or a folder tree on storage) and write their outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import round2
+from tarmac.functions.parsing import empty_to_null, parse_date, parse_int, parse_number
 from tarmac.operators import itineraries as itin
 from tarmac.operators import legs as leg_ops
 from tarmac.schema import LEG_HEADERS
@@ -104,3 +106,64 @@ def archive_to_itineraries(spark: SparkSession, data_dir: str, year: int = LEG_Y
     best = materialize(spark, archive_best_legs(_files(spark, data_dir, [year])), "archive-legs")
     answers = itin.find_itineraries(best, trip_requests(spark, data_dir))
     return answers.select(*ARCHIVE_ITINERARY_COLUMNS)
+
+
+def cancellations(files: DataFrame) -> DataFrame:
+    """Per carrier and month: scheduled, cancelled and diverted flights, and other missing delays."""
+    raw = archives.archive_rows(files, ["FlightDate", "UniqueCarrier", "Cancelled", "Diverted", "ArrDelay"])
+
+    def flag(name):
+        return F.coalesce(parse_number(name) == 1, F.lit(False))
+
+    rows = raw.select(
+        F.col("UniqueCarrier").alias("carrier"), F.trunc(parse_date("FlightDate"), "month").alias("month"),
+        flag("Cancelled").alias("cancelled"), flag("Diverted").alias("diverted"),
+        parse_number("ArrDelay").isNull().alias("missing")).where("carrier <> '' and month is not null")
+    return rows.groupBy("carrier", "month").agg(
+        F.count(F.lit(1)).alias("n_scheduled"), F.count_if("cancelled").alias("n_cancelled"),
+        F.count_if("diverted").alias("n_diverted"),
+        F.count_if(F.col("missing") & ~F.col("cancelled") & ~F.col("diverted")).alias("n_missing_delay"),
+        (F.count_if("cancelled") / F.count(F.lit(1))).alias("cancelled_share"))
+
+
+def carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled and diverted flights per carrier and month, apart from missing delays."""
+    return cancellations(_files(spark, data_dir))
+
+
+def knock_on(files: DataFrame) -> DataFrame:
+    """Per airport: departure delays of aircraft that had arrived late, and of the others.
+
+    An aircraft's flights of a day are numbered by scheduled time; a turnaround
+    joins a flight to one with the next number from the airport it went to.
+    Flights with the same number are summed up first, so repeats never pair up.
+    """
+    raw = archives.archive_rows(
+        files, ["FlightDate", "TailNum", "CRSDepTime", "Origin", "Dest", "DepDelay", "ArrDelay"])
+    flights = raw.select(
+        parse_date("FlightDate").alias("day"), empty_to_null("TailNum").alias("tail"),
+        parse_int("CRSDepTime").alias("time"), empty_to_null("Origin").alias("origin"),
+        empty_to_null("Dest").alias("dest"), parse_number("DepDelay").alias("dep_delay"),
+        parse_number("ArrDelay").alias("arr_delay")).dropna().distinct()
+    number = F.dense_rank().over(Window.partitionBy("tail", "day").orderBy("time"))
+    flights = materialize(files.sparkSession, flights.withColumn("number", number), "aircraft-days")
+    arrived = flights.groupBy("tail", "day", F.col("number") + 1, F.col("dest").alias("airport")).agg(
+        F.count(F.lit(1)).alias("n_in"), F.count_if(F.col("arr_delay") > 0).alias("n_late"))
+    arrived = arrived.toDF("tail", "day", "number", "airport", "n_in", "n_late")
+    left = flights.groupBy("tail", "day", "number", F.col("origin").alias("airport")).agg(
+        F.count(F.lit(1)).alias("n_out"), F.sum("dep_delay").alias("delay"))
+    late, on_time = F.col("n_late"), F.col("n_in") - F.col("n_late")
+
+    def mean_after(n):
+        pairs = F.sum(n * F.col("n_out"))
+        return round2(F.when(pairs > 0, F.sum(n * F.col("delay")) / F.greatest(pairs, F.lit(1))))
+
+    return arrived.join(left, ["tail", "day", "number", "airport"]).groupBy("airport").agg(
+        F.sum(F.col("n_in") * F.col("n_out")).alias("n_turnarounds"),
+        F.sum(late * F.col("n_out")).alias("n_late_in"),
+        mean_after(late).alias("avg_after_late"), mean_after(on_time).alias("avg_after_on_time"))
+
+
+def late_aircraft_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late aircraft leave each airport again after late and after punctual arrivals."""
+    return knock_on(_files(spark, data_dir))

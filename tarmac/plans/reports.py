@@ -388,3 +388,36 @@ SELECT origin, dest, month, n_flights, avg_delay,
 FROM ({ROUTE_DELAY_BY_MONTH_SQL}) m
 WINDOW w AS (PARTITION BY origin, dest ORDER BY month)
 """
+
+
+def carrier_delay_on_same_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per carrier beside what is usual on the routes it flies."""
+    return delays.carrier_delay_on_same_routes(_flights(spark, data_dir))
+
+
+CARRIER_DELAY_ON_SAME_ROUTES_SQL = f"""
+SELECT carrier, count(*) AS n_flights, avg(arr_delay) AS avg_delay, avg(usual) AS expected_delay
+FROM (SELECT carrier, arr_delay, avg(arr_delay) OVER (PARTITION BY origin, dest) AS usual
+      FROM flight_records
+      WHERE {_code('origin')} AND {_code('dest')} AND {_code('carrier')} AND {_num('arr_delay')}) t
+GROUP BY carrier
+"""
+
+
+def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight record once, with codes in one spelling and unusable values null."""
+    return quality.clean_flights(_flights(spark, data_dir))
+
+
+CLEAN_FLIGHT_TABLE_SQL = """
+SELECT flight_date,
+       CASE WHEN flight_date IS NOT NULL THEN isodow(flight_date)
+            WHEN day_of_week BETWEEN 1 AND 7 THEN day_of_week END AS day_of_week,
+       crs_dep_time, nullif(upper(trim(carrier)), '') AS carrier,
+       CASE WHEN trim(flight_num) = '' THEN NULL WHEN ltrim(trim(flight_num), '0') = '' THEN '0'
+            ELSE ltrim(trim(flight_num), '0') END AS flight_num,
+       nullif(upper(trim(origin)), '') AS origin, nullif(upper(trim(dest)), '') AS dest,
+       CASE WHEN NOT isnan(dep_delay) THEN dep_delay END AS dep_delay,
+       CASE WHEN NOT isnan(arr_delay) THEN arr_delay END AS arr_delay, count(*) AS n_records
+FROM flight_records GROUP BY ALL
+"""

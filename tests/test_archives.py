@@ -242,6 +242,22 @@ def test_short_row_and_bad_byte_in_one_entry(spark):
     assert {(r.Origin, r.ArrDelay) for r in rows} == {("AAA", None), ("Z\ufffdR", "2.00"), ("CCC", "3.00")}
 
 
+def test_cancelled_flights_are_not_missing_delays(spark):
+    # Made-up archive: a cancelled, a diverted, a delayed flight and one without a delay.
+    files = _one_file(spark, b"Cancelled,FlightDate,UniqueCarrier,ArrDelay,Diverted\n1.00,2008-01-05,XX,,0.00\n"
+                             b"0.00,2008-01-06,XX,,1.00\n0.00,2008-01-07,XX,5.00,\n,2008-01-31,XX,,\n1,bad,XX,,\n")
+    rows = plans.cancellations(files).collect()
+    assert [tuple(r)[2:] for r in rows] == [(4, 1, 1, 1, 0.25)]
+
+
+def test_knock_on_pairs_each_aircrafts_next_flight(spark):
+    # Made-up day of one aircraft: A-B late, B-C, C-B on time, B-A; the last row is a repeat.
+    files = _one_file(spark, b"FlightDate,TailNum,CRSDepTime,Origin,Dest,DepDelay,ArrDelay\n"
+                             b"2008-01-05,N1,0600,A,B,0,30\n2008-01-05,N1,0800,B,C,20,0\n"
+                             b"2008-01-05,N1,1000,C,B,4,0\n2008-01-05,N1,1200,B,A,1,9\n2008-01-05,N1,1200,B,A,1,9\n")
+    assert {tuple(r) for r in plans.knock_on(files).collect()} == {("B", 2, 1, 20.0, 1.0), ("C", 1, 0, None, 4.0)}
+
+
 def test_inventory_lists_missing_headers_alphabetically(spark):
     # Made-up archive whose entry lacks most of the headers the jobs read.
     data = _zip([("m.csv", "Origin,FlightDate,Extra\r\nAAA,2008-01-01,x\r\n")])
