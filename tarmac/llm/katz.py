@@ -8,56 +8,101 @@ probabilities after every context sum to exactly one.
 
 A model is a table of n-grams under 64-bit keys.  Unrolling the recursion turns
 the log probability of a text into a sum with one ``gain`` per n-gram in it, so
-that texts of any number are scored by one join and one aggregate.
+that texts of any number are scored by joins and aggregates.
+
+Nearly every token starts an n-gram of its own, so n-grams take more room than the
+texts.  Training and scoring therefore go through the n-grams in slices: they
+read the texts once per slice, and only one slice is shuffled at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tarmac.sinks.storage import materialize
+from tarmac.session import work_dir
+from tarmac.sinks.storage import materialize, remove_own
 
 TRUSTED = 5   # counts above this are not discounted
 END = b"\n"   # no word contains white space
+SLICES = 4
 BATCH_CHARS = 16_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files when their query ends instead of at some later garbage collection."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
-def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed tokens of all texts in a row, and where each text's tokens end."""
-    found = [[*(t or "").encode().lower().split(), END] for t in texts]
-    coded = pa.array([w for words in found for w in words], pa.binary()).dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], dtype=np.uint64)
-    return hashes[coded.indices.to_numpy()], np.cumsum([len(words) for words in found])
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = split.flatten().dictionary_encode()
+    types = coded.dictionary.to_numpy(zero_copy_only=False)
+    places = coded.indices.to_numpy()
+    # White space at either end of a text leaves an empty string there.
+    full = (types != "").astype(bool)[places]
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[full]
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in types], dtype=np.uint64)[places][full]
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+    return np.insert(hashes, ends, np.uint64(xxhash.xxh64_intdigest(END))), ends + np.arange(1, len(texts) + 1)
 
 
 def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Keys of n-grams from the keys of their contexts and their last tokens."""
+    """Keys of n-grams from the keys of their contexts and their last tokens.
+
+    Equals Spark's ``xxhash64(context, token)``, so that tables need not store keys.
+    """
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
     with np.errstate(over="ignore"):
-        mixed = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + token
-        return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        key = np.full_like(context, 42)
+        for part in (context, token):
+            key = (key + p5 + np.uint64(8)) ^ (turned(part * p2, 31) * p1)
+            key = turned(key, 27) * p1 + p4
+            key = (key ^ (key >> np.uint64(33))) * p2
+            key = (key ^ (key >> np.uint64(29))) * p3
+            key ^= key >> np.uint64(32)
+    return key
 
 
-def _grams(texts: list[str | None], order: int) -> list[tuple[np.ndarray, ...]]:
-    """Per length, aligned to the n-grams' last tokens: text number, key, context, suffix."""
+def _grams(texts: pa.Array, order: int, part: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per length, the n-grams of one slice: text number, key, context, last token, suffix.
+
+    The n-grams of a slice are those whose context, or word if they have none, falls in it.
+    """
     tokens, ends = _tokens(texts)
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    grams = [(text, tokens, np.zeros_like(tokens), np.zeros_like(tokens))]
-    for _ in range(1, order):
-        in_text, keys, _, _ = grams[-1]
-        same = in_text[1:] == in_text[:-1]
-        last = tokens[len(tokens) - len(keys) + 1:]
-        grams.append((in_text[1:], _longer(keys[:-1], last), keys[:-1], keys[1:], same))
-        grams[-1] = tuple(a[same] for a in grams[-1][:4])
-        tokens = last[same]
-    return grams
+    none = np.zeros_like(tokens)
+    grams = text, tokens, none, tokens, none
+    for n in range(1, order + 1):
+        if n > 1:
+            text, keys, _, last, _ = grams
+            at = np.flatnonzero(text[1:] == text[:-1])
+            grams = text[at], _longer(keys[at], last[at + 1]), keys[at], last[at + 1], keys[at + 1]
+        mine = grams[1 if n == 1 else 2].view(np.int64) % SLICES == part
+        yield tuple(a[mine] for a in grams)
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -72,23 +117,27 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(low)
 
 
-def ngram_counts(docs: DataFrame, order: int, text: str = "text") -> DataFrame:
-    """``n, key, context, suffix, count`` of every n-gram up to ``order`` in ``docs``."""
-    schema = "n int, key long, context long, suffix long, count long"
+def ngram_counts(docs: DataFrame, order: int, part: int, text: str = "text") -> DataFrame:
+    """``n, context, token, suffix, count`` of the n-grams up to ``order`` in one slice of ``docs``.
+
+    ``suffix`` is the key of the n-gram without its first word; for pairs, whose
+    suffix is ``token``, it is null.
+    """
+    schema = "n int, context long, token long, suffix long, count long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch):
-                for n, (_, keys, contexts, suffixes) in enumerate(
-                        _grams(piece.column("text").to_pylist(), order), 1):
-                    key, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                for n, (_, keys, *columns) in enumerate(_grams(piece.column("text"), order, part), 1):
+                    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                    context, token, suffix = (pa.array(c[first].view(np.int64)) for c in columns)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), n, dtype=np.int32)), pa.array(key.view(np.int64)),
-                         pa.array(contexts[first].view(np.int64)), pa.array(suffixes[first].view(np.int64)),
-                         pa.array(counts)], ["n", "key", "context", "suffix", "count"])
+                        [pa.array(np.full(len(first), n, dtype=np.int32)), context, token,
+                         suffix if n > 2 else pa.nulls(len(first), pa.int64()), pa.array(counts)],
+                        ["n", "context", "token", "suffix", "count"])
 
-    return (docs.select(F.col(text).alias("text")).mapInArrow(count, schema).groupBy("n", "key").agg(
-        F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("count").alias("count")))
+    return (docs.select(F.col(text).alias("text")).mapInArrow(count, schema)
+            .groupBy("n", "context", "token", "suffix").agg(F.sum("count").alias("count")))
 
 
 def discounts(of_counts: dict[int, int]) -> list[float]:
@@ -110,51 +159,77 @@ def discounts(of_counts: dict[int, int]) -> list[float]:
 def train(spark: SparkSession, docs: DataFrame, order: int = 2) -> tuple[DataFrame, dict]:
     """A model of ``docs`` (column ``text``) as a table and its totals.
 
-    The table has ``key, n, count, log_p, log_backoff, gain``.  The totals are
-    ``tokens``, ``types`` and ``log_unseen``, the log10 probability of a token
-    that was never seen.  An empty table gives a model in which every token is
-    unseen.
+    The table has ``key, n, count, log_p, log_backoff, gain`` and is partitioned by
+    ``slice``.  The totals are ``tokens``, ``types`` and ``log_unseen``, the log10
+    probability of a token that was never seen.  An empty table gives a model in
+    which every token is unseen.
     """
-    counts = materialize(spark, ngram_counts(docs, order), "ngrams")
-    small = counts.where(F.col("count") <= TRUSTED + 1).groupBy("n", "count").agg(F.count("*").alias("of")).collect()
-    factors = {n: discounts({r["count"]: r["of"] for r in small if r["n"] == n}) for n in range(1, order + 1)}
-
-    def discounted(n: int) -> Column:
-        exact = F.element_at(F.array(*map(F.lit, factors[n])), F.least("count", F.lit(TRUSTED)).cast("int"))
-        return F.col("count") * F.when(F.col("count") > TRUSTED, 1.0).otherwise(exact)
-
-    words = counts.where("n = 1").withColumn("kept", discounted(1))
-    tokens, types, kept = words.agg(F.sum("count"), F.count("*"), F.sum("kept")).first()
-    tokens, kept = tokens or 0, kept or 0.0
-    # Without any discount one more token than was seen leaves room for the unseen.
-    total = tokens if kept < tokens else tokens + 1
-    unseen = 1 - kept / total
-    grams = words.select("key", "n", "count", (F.col("kept") / total).alias("p"), F.lit(0.0).alias("over"))
-    model = None
-    for n in range(2, order + 2):
-        if n <= order:
-            shorter = grams.select(F.col("key").alias("suffix"), F.col("p").alias("shorter_p"))
-            found = counts.where(F.col("n") == n).withColumn("kept", discounted(n)).join(shorter, "suffix")
-            contexts = found.groupBy("context").agg(
-                F.sum("count").alias("all"), F.sum("kept").alias("all_kept"), F.sum("shorter_p").alias("covered"))
-            full = F.when(F.col("all_kept") < F.col("all"), F.col("all")).otherwise(F.col("all") + 1)
-            contexts = contexts.select("context", full.alias("total"), F.log10(
-                (1 - F.col("all_kept") / full) / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("log_backoff"))
-            grams = grams.join(contexts, grams["key"] == contexts["context"], "left").drop("context", "total")
-        else:
-            grams = grams.withColumn("log_backoff", F.lit(None).cast("double"))
+    path, scratch = work_dir(spark, "language-model"), work_dir(spark, "ngrams")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+
+    def add(grams: DataFrame) -> None:
+        """Put finished n-grams into the model."""
         # A seen n-gram replaces the backoff from its context and the shorter n-gram.
-        done = grams.select("key", "n", "count", F.log10("p").alias("log_p"),
-                            F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff"),
-                            (F.log10("p") - F.col("over")).alias("own"))
-        model = done if model is None else model.unionByName(done)
-        if n <= order:
-            grams = materialize(spark, found.join(contexts, "context").select(
-                "key", "n", "count", (F.col("kept") / F.col("total")).alias("p"),
-                (F.log10("shorter_p") + F.col("log_backoff")).alias("over")), "ngram-model")
-    model = model.withColumn("gain", F.col("own") + F.col("log_backoff")).drop("own")
-    return (materialize(spark, model, "model"),
-            {"tokens": tokens, "types": types, "log_unseen": math.log10(unseen)})
+        gain = F.col("log_p") - F.col("over") + F.col("log_backoff")
+        (grams.select("key", "n", "count", "log_p", "log_backoff", gain.cast("float").alias("gain"), "slice")
+         .write.partitionBy("slice").mode("append").parquet(path))
+
+    with _shuffles_freed(spark):
+        parts = [stored(ngram_counts(docs, order, part).sortWithinPartitions("n", "context"), f"counts-{part}")
+                 for part in range(SLICES)]
+        counts = reduce(DataFrame.unionAll, parts)
+        small = counts.where(F.col("count") <= TRUSTED + 1).groupBy("n", "count").agg(F.count("*").alias("of")).collect()
+        factors = {n: discounts({r["count"]: r["of"] for r in small if r["n"] == n}) for n in range(1, order + 1)}
+
+        def discounted(n: int) -> Column:
+            exact = F.element_at(F.array(*map(F.lit, factors[n])), F.least("count", F.lit(TRUSTED)).cast("int"))
+            return F.col("count") * F.when(F.col("count") > TRUSTED, 1.0).otherwise(exact)
+
+        words = counts.where("n = 1").withColumn("kept", discounted(1))
+        tokens, types, kept = words.agg(F.sum("count"), F.count("*"), F.sum("kept")).first()
+        tokens, kept = tokens or 0, kept or 0.0
+        # Without any discount one more token than was seen leaves room for the unseen.
+        total = tokens if kept < tokens else tokens + 1
+        unseen = 1 - kept / total
+        grams = words.select(F.col("token").alias("key"), "n", "count", F.log10(F.col("kept") / total).alias("log_p"),
+                             F.lit(0.0).alias("over"), F.pmod("token", F.lit(SLICES)).cast("int").alias("slice"))
+        grams = stored(grams, "grams-1")
+        for n in range(2, order + 1):
+            shorter = grams.select(F.col("key").alias("suffix"), F.col("log_p").alias("shorter"))
+            longer, backoffs = [], []
+            for part in range(SLICES):
+                found = stored(
+                    parts[part].where(F.col("n") == n).withColumn("suffix", F.coalesce("suffix", "token"))
+                    .join(shorter, "suffix").select("context", "token", "count", "shorter"), f"found-{n}-{part}")
+                found = found.withColumn("kept", discounted(n))
+                contexts = found.groupBy("context").agg(
+                    F.sum("count").alias("all"), F.sum("kept").alias("all_kept"),
+                    F.sum(F.pow(F.lit(10.0), "shorter")).alias("covered"))
+                full = F.when(F.col("all_kept") < F.col("all"), F.col("all")).otherwise(F.col("all") + 1)
+                backoffs.append(stored(contexts.select("context", full.alias("total"), F.log10(
+                    (1 - F.col("all_kept") / full) / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("log_backoff")),
+                    f"backoffs-{n}-{part}"))
+                done = found.join(backoffs[-1], "context").select(
+                    F.xxhash64("context", "token").alias("key"), F.lit(n).alias("n"), "count",
+                    F.log10(F.col("kept") / F.col("total")).alias("log_p"),
+                    (F.col("shorter") + F.col("log_backoff")).alias("over"), F.lit(part).alias("slice"))
+                if n == order:
+                    add(done.withColumn("log_backoff", F.lit(0.0)))
+                    remove_own(spark, f"{scratch}/counts-{part}")
+                else:
+                    longer.append(stored(done, f"grams-{n}-{part}"))
+                remove_own(spark, f"{scratch}/found-{n}-{part}")
+            after = reduce(DataFrame.unionAll, backoffs).select(F.col("context").alias("key"), "log_backoff")
+            add(grams.join(after, "key", "left").fillna(0.0, ["log_backoff"]))
+            grams = reduce(DataFrame.unionAll, longer) if longer else None
+        if order == 1:
+            add(grams.withColumn("log_backoff", F.lit(0.0)))
+        remove_own(spark, scratch)
+    model = spark.read.schema("key long, n int, count long, log_p double, log_backoff double, gain float, slice int")
+    return model.parquet(path), {"tokens": tokens, "types": types, "log_unseen": math.log10(unseen)}
 
 
 def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> DataFrame:
@@ -165,33 +240,44 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
     and empty texts consist of their end alone.  Rows with equal ids count as one
     document made of several texts.
     """
+    spark = docs.sparkSession
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType),
-                         *StructType.fromDDL("key long, times long, tokens long").fields])
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _pieces(batch):
-                ids = piece.column("doc_id")
-                for n, (text, keys, _, _) in enumerate(_grams(piece.column("text").to_pylist(), order), 1):
-                    if not len(keys):
-                        continue
-                    by_text = np.lexsort((keys, text))
-                    text, keys = text[by_text], keys[by_text]
-                    first = np.flatnonzero(np.concatenate(
-                        [[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
-                    times = np.diff(first, append=len(keys))
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(text[first])), pa.array(keys[first].view(np.int64)), pa.array(times),
-                         pa.array(times if n == 1 else np.zeros_like(times))], [f.name for f in schema])
+                         *StructType.fromDDL("key long, times int, tokens int").fields])
+
+    def occurrences(part: int):
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for piece in _pieces(batch):
+                    ids = piece.column("doc_id")
+                    for n, (text, keys, *_) in enumerate(_grams(piece.column("text"), order, part), 1):
+                        if not len(keys):
+                            continue
+                        by_text = np.lexsort((keys, text))
+                        text, keys = text[by_text], keys[by_text]
+                        first = np.flatnonzero(np.concatenate(
+                            [[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
+                        times = np.diff(first, append=len(keys)).astype(np.int32)
+                        yield pa.RecordBatch.from_arrays(
+                            [ids.take(pa.array(text[first])), pa.array(keys[first].view(np.int64)), pa.array(times),
+                             pa.array(times if n == 1 else np.zeros_like(times))], [f.name for f in schema])
+        return found
 
     base = math.log10(totals["tokens"] + totals["types"] + 1)
-    values = model.select("key", "gain", F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
+    values = model.select("key", "gain", "slice", F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
     known = F.when(F.col("base").isNotNull(), F.col("tokens")).otherwise(0)
-    summed = (docs.select("doc_id", "text").mapInArrow(occurrences, schema).join(values, "key", "left")
-              .groupBy("doc_id").agg(
-                  F.sum("tokens").alias("n_tokens"), F.sum(known).alias("n_known"),
-                  F.sum(F.coalesce(F.col("times") * F.col("base"), F.lit(0.0))).alias("base"),
-                  F.sum(F.coalesce(F.col("times") * F.col("gain"), F.lit(0.0))).alias("gains")))
+    sums = []
+    with _shuffles_freed(spark):
+        for part in range(SLICES):
+            of_slice = values.where(F.col("slice") == part).drop("slice")
+            sums.append(materialize(
+                spark, docs.select("doc_id", "text").mapInArrow(occurrences(part), schema).join(of_slice, "key", "left")
+                .groupBy("doc_id").agg(
+                    F.sum("tokens").alias("n_tokens"), F.sum(known).alias("n_known"),
+                    F.sum(F.coalesce(F.col("times") * F.col("base"), F.lit(0.0))).alias("base"),
+                    F.sum(F.coalesce(F.col("times") * F.col("gain").cast("double"), F.lit(0.0))).alias("gains")),
+                "scores"))
+    summed = reduce(DataFrame.unionAll, sums).groupBy("doc_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "gains")])
     return summed.select(
         "doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * base).alias("base_score"),
         (F.col("gains") + (F.col("n_tokens") - F.col("n_known")) * totals["log_unseen"]).alias("score"))

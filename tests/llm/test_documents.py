@@ -238,6 +238,13 @@ def test_likelihood_sums_to_one_and_beats_base(spark, any_docs):
         assert scored[r.doc_id].score == pytest.approx(sum(log_p(said[max(0, i - 2):i], w) for i, w in enumerate(said)))
 
 
+def test_ngram_keys_equal_sparks_hash(spark):
+    pairs = [(0, 0), (1, -1), (-(2 ** 63), 2 ** 63 - 1), (123456789, -987654321)]
+    made = katz._longer(*(np.array(side, dtype=np.int64).view(np.uint64) for side in zip(*pairs))).view(np.int64)
+    rows = spark.createDataFrame(pairs, "a long, b long").select("a", "b", F.xxhash64("a", "b").alias("key")).collect()
+    assert {(r.a, r.b): r.key for r in rows} == dict(zip(pairs, made.tolist()))
+
+
 def test_unseen_words_and_empty_training(spark, docs):
     model, totals = katz.train(spark, docs.limit(0), 2)
     scored = by_id(katz.score(docs.select("doc_id", "text"), model, totals))
