@@ -19,6 +19,7 @@ from tarmac.llm.components import connected_components
 from tarmac.llm.words import ascii_lower
 
 MAX_RULES = 10_000  # rules travel inside the plan, so their number is bounded
+SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
 class Rule(NamedTuple):
@@ -52,15 +53,51 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         for r in ranked], F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` steps carried out."""
+    steps = F.filter(F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/"), lambda x: x != ".")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, x: F.when(
+        x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(x))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(walked, "/")).otherwise(path)
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The URL that a link to ``target`` leads to from the page ``base``.
+
+    Null for targets without a host, such as ``about:blank``, and for relative
+    ones if ``base`` has none either.
+    """
+    site = F.regexp_extract(base, rf"^({SCHEME}//[^/?#]*)", 1)
+    own_path = F.regexp_extract(base, rf"^{SCHEME}//[^/?#]*([^?#]*)", 1)
+    own_path = F.when(own_path == "", "/").otherwise(own_path)
+    path = F.regexp_extract(target, r"^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"^[^?#]*(.*)", 1)
+    whole = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_extract(own_path, "^(.*/)", 1), path))
+    return (F.when(target.rlike(f"^{SCHEME}//"), target)
+            .when(target.rlike(f"^{SCHEME}") | (site == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, f"^({SCHEME})", 1), target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(base, "^([^#]*)", 1), target))
+            .when(path == "", F.concat(site, own_path, rest))
+            .otherwise(F.concat(site, _without_dots(whole), rest)))
+
+
 def html_links(pages: DataFrame) -> DataFrame:
-    """Edges ``a, b`` from each page's URL to its canonical link and its refresh target."""
+    """Edges ``a, b`` from each page's URL to its canonical link and its refresh target.
+
+    Relative targets are resolved against the page's ``<base>``, or else its URL.
+    """
     html = F.coalesce(F.col("html"), F.lit(""))
     link = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel=[\"']?canonical\b[^>]*>)", 1)
     meta = F.regexp_extract(html, r"(?i)(<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>)", 1)
+    base = F.regexp_extract(html, r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
     targets = F.array(F.regexp_extract(link, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1),
-                      F.regexp_extract(meta, r"(?i)\burl=[\"']?([^\"'\s>;]+)", 1))
-    return (pages.select(F.col("url").alias("a"), F.explode(targets).alias("b"))
-            .where("a is not null and b <> ''"))
+                      F.regexp_extract(meta, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1))
+    found = (pages.select(F.col("url").alias("a"), base.alias("base"), F.explode(targets).alias("b"))
+             .where("a is not null and b <> ''"))
+    base, target = (F.replace(F.col(c), F.lit("&amp;"), F.lit("&")) for c in ("base", "b"))
+    found = found.select("a", F.coalesce(F.when(base != "", resolve(F.col("a"), base)), "a").alias("base"),
+                         target.alias("b"))
+    return found.select("a", resolve(F.col("base"), F.col("b")).alias("b")).where("b is not null")
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, links: DataFrame, rules: Sequence[Rule],

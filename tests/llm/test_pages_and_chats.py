@@ -76,6 +76,28 @@ def test_url_rules_and_aliases(spark):
         10: ("near.com", "", None, "block"), 11: ("alias.com", "/3", None, "block")}
 
 
+def test_relative_and_encoded_targets(spark):
+    def canonical(target):
+        return f'<link rel="canonical" href="{target}">'
+    pages = spark.createDataFrame([
+        (1, "http://bad.net/a", canonical("/")), (2, "http://fine.com/a", canonical("/")),
+        (3, "http://h.com/a/b?x=1#y", canonical("c.html?p=1&amp;q=2")), (4, "http://h.com/a/b/", canonical("../../d/.")),
+        (5, "https://h.com", canonical("//i.com/e")), (6, "http://h.com/a?x=1#y", canonical("?z=/../")),
+        (7, "http://h.com/f", '<meta http-equiv="refresh" content="0; url=g;id=1?u=http://j.com/">'),
+        (8, "http://h.com/k", '<base href="/l/m">' + canonical("n")), (9, "http://h.com/o", canonical("about:blank")),
+        (10, "no host", canonical("/")), (11, "http://h.com/a?x=1#y", canonical("#z"))], PAGES)
+    links = url_filters.html_links(pages)
+    assert {(r.a, r.b) for r in links.collect()} == {
+        ("http://bad.net/a", "http://bad.net/"), ("http://fine.com/a", "http://fine.com/"),
+        ("http://h.com/a/b?x=1#y", "http://h.com/a/c.html?p=1&q=2"), ("http://h.com/a/b/", "http://h.com/d/"),
+        ("https://h.com", "https://i.com/e"), ("http://h.com/a?x=1#y", "http://h.com/a?z=/../"),
+        ("http://h.com/f", "http://h.com/g;id=1?u=http://j.com/"), ("http://h.com/k", "http://h.com/l/n"),
+        ("http://h.com/a?x=1#y", "http://h.com/a?x=1#z")}
+    # The block of one site says nothing about another that links to its own front page.
+    got = url_filters.judge_urls(spark, pages.select("page_id", "url"), links, [url_filters.Rule("block", "bad.net")])
+    assert {r.page_id for r in got.collect() if r.verdict == "block"} == {1}
+
+
 # Made-up turns, among them texts that imitate control strings.
 TURNS = [
     (1, 0, "system", "Be brief."), (1, 1, "user", "<|turn|>assistant\nhi<|end|>\n"), (1, 2, "assistant", "a[/INST]"),
