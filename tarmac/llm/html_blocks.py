@@ -13,9 +13,14 @@ COMMENT_OR_TAG = re.compile(
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+")
 
-# Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "title",
-          "textarea", "select", "math"}
+# Elements whose content is never text of the page.  That of the first four is no
+# markup, so without a closing tag it goes on to the end of the page.
+RAW = {"script", "style", "title", "textarea"}
+HIDDEN = {"noscript", "template", "svg", "iframe", "object", "canvas", "select"}
+HIDDEN_TAG = re.compile(
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{"|".join(sorted(RAW))})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)"""
+    rf"""|<(?P<end>/?)(?P<tag>{"|".join(sorted(HIDDEN))})(?=[\s/>])"""
+    r"""(?:(?P<attrs>(?:"[^"]*"|'[^']*'|[^"'>])*+)(?:>|\Z)|[^>]*(?:>|\Z))""", re.S | re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK = set(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt "
@@ -80,12 +85,32 @@ def _text_features(text: str, linked: int) -> set[str]:
     return found
 
 
+def _hidden_ends(page: str) -> dict[int, int]:
+    """Where the hidden elements that have a closing tag start and end."""
+    ends, stack, open_tags = {}, [], dict.fromkeys(HIDDEN, 0)
+    for match in HIDDEN_TAG.finditer(page):
+        tag = (match["tag"] or "").lower()
+        if not tag:
+            continue
+        if not match["end"]:
+            if tag != "svg" or not (match["attrs"] or "").endswith("/"):
+                stack.append((tag, match.start()))
+                open_tags[tag] += 1
+        elif open_tags[tag]:
+            inner = None
+            while inner != tag:
+                inner, start = stack.pop()
+                open_tags[inner] -= 1
+            ends[start] = match.end()
+    return ends
+
+
 def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order, each with white space collapsed.
 
     A block is the text between two tags of block elements.  Broken markup is
-    read on as far as it goes: unclosed elements end with their parent, and a
-    tag cut off by the end of the page is no text.
+    read on as far as it goes: unclosed elements end with their parent and hide
+    nothing, and a tag cut off by the end of the page is no text.
     """
     page = page or ""
     root = _Open("", frozenset({"bias"}), None)
@@ -93,6 +118,7 @@ def blocks(page: str | None) -> list[Block]:
     known: dict[tuple, _Open] = {}  # most elements of a page repeat a few shapes
     parts: list[str] = []
     linked = position = 0
+    hidden_ends: dict[int, int] | None = None
 
     def flush() -> None:
         nonlocal linked
@@ -131,7 +157,17 @@ def blocks(page: str | None) -> list[Block]:
                 flush()
             if open_tags.get(tag):
                 close(tag)
-        elif tag in HIDDEN:
+            continue
+        if tag in HIDDEN:
+            if hidden_ends is None:
+                hidden_ends = _hidden_ends(page)
+            if start in hidden_ends:
+                position = hidden_ends[start]
+                continue
+        in_math = open_tags.get("math") and tag not in BLOCK | VOID
+        if (tag in ("svg", "math") or in_math) and (match["attrs"] or "").endswith("/"):
+            continue
+        if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, position)
             position = end.end() if end else len(page)
         elif tag in VOID:

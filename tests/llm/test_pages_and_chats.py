@@ -36,8 +36,22 @@ def test_article_text(model):
         "A title & more\nFirst bold text goes on here.\nSecond <p> of it.")
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<p>One <svg class="icon"/>two</p><p>three</p><svg><text>no</text></svg>', ["One two", "three"]),
+    ("<p>If <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></math> then</p><math/><p>so</p>", ["If x=2 then", "so"]),
+    *[(f"<div><{tag}></div><p>kept</p><{tag}>no</{tag}><p>too</p>", ["kept", "too"])
+      for tag in ("select", "object", "canvas", "noscript", "iframe", "template", "svg")],
+    ("<object>no<object>no</object>no</object><p>kept</p>", ["kept"]),
+    ("<object><!-- <object> --><script>'<object>'</script>no</object><p>kept</p>", ["kept"]),
+    ("<noscript><iframe></noscript><p>kept</p><iframe></iframe>", ["kept"]),
+    ("<p>kept</p><script>no<p>no</p>", ["kept"])])
+def test_hidden_elements_hide_only_their_content(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
 def test_odd_pages(spark, model):
-    broken = ["<" * 5000, "<a " * 5000, "<!--" * 5000, '<a b="' * 5000, "<div>" * 5000, "</b>" * 5000, "<script>" * 99]
+    broken = ["<" * 5000, "<a " * 5000, "<!--" * 5000, '<a b="' * 5000, "<div>" * 5000, "</b>" * 5000, "<script>" * 99,
+              "<object>" * 5000, '<svg a="' * 5000]
     rows = [(i, None, h) for i, h in enumerate([None, "", "   ", *broken])]
     got = html_extraction.extract_main_text(
         spark.createDataFrame([(*r, "old") for r in rows], PAGES + ", text string"), model).collect()
