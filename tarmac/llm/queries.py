@@ -15,6 +15,7 @@ from tarmac.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+NGRAM_WORDS = 3
 URL_RULES = (
     url_filters.Rule("block", "net"), url_filters.Rule("allow", "example.net", "/en/"),
     url_filters.Rule("block", "example.com", "/de/"), url_filters.Rule("allow", "org", "/fr/"),
@@ -62,8 +63,8 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a language model of six sevenths of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model, totals = katz.train(spark, documents.where(~held_out))
-    return katz.score(documents, model, totals).select(
+    model, totals = katz.train(spark, documents.where(~held_out), NGRAM_WORDS)
+    return katz.score(documents, model, totals, NGRAM_WORDS).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
 
