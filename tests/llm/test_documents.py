@@ -69,6 +69,21 @@ def test_quality_keeps_columns(spark, docs):
     assert quality_rules.keep_good(extra).collect() == [(1, clean, clean, 3)]
 
 
+def test_quality_rules_fit_the_language(spark):
+    # Made-up texts of distinct words without any listed stop word.
+    russian = " ".join(f"слово{i}" for i in range(30))
+    chinese = "，\n".join(f"{i}这是一个没有空格的很长的中文句子" for i in range(30))
+    english = " ".join(f"word{i}" for i in range(30))
+    refrain = "\n".join(["Oh yes", " ".join(f"the line {i}" for i in range(20)), "Oh yes"])
+    echo = "\n".join(f"the {i % 9} {'long' * 2} tale" if i % 2 else f"of {i}" for i in range(60))
+    rows = spark.createDataFrame([
+        (1, russian, "ru"), (2, chinese, "zh-Hans"), (3, english, "en"), (4, english, "EN-gb"), (5, english, None),
+        (6, refrain, "en"), (7, echo, "en")], "doc_id long, text string, lang string")
+    failed = {i: r.failed_rules for i, r in by_id(quality_rules.judge_quality(rows)).items()}
+    assert failed == {1: [], 2: [], 3: ["stop_words"], 4: ["stop_words"], 5: [], 6: [], 7: ["repeated_lines"]}
+    assert {r.doc_id for r in quality_rules.keep_good(rows).collect()} >= {1, 2, 5, 6}
+
+
 def test_shared_lines_stay_in_first_document(spark, any_docs):
     holders = collections.defaultdict(set)
 
