@@ -37,10 +37,19 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the number of ``copies`` that it holds of each."""
-    mixed = mixing.mix_sources(spark, docs, F.array("source"), word_count(F.col("text")))
-    copies = mixed.where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
+    """The documents of the mix, with the number of ``copies`` that it holds of each.
+
+    Rows without a ``doc_id`` take part like any others.
+    """
+    size = word_count(F.col("text"))
+    mixed = mixing.mix_sources(spark, docs, F.array("source"), size)
+    # Rows that agree in id, source and size have equal copies; an id alone may stand in several sources.
+    copies = mixed.where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("sources")[0].alias("_source"), F.col("size").alias("_size"),
+        "copies").distinct()
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (size == F.col("_size")))
+    return docs.join(copies, same).select(*[docs[c] for c in docs.columns], copies["copies"])
 
 
 STAGES = [
