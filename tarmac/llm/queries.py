@@ -8,14 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (decontamination, html_extraction, katz, licenses, line_dedup, mixing, page_layouts,
-                        quality_rules, simhash, url_filters)
-from tarmac.llm.words import word_count
+from tarmac.llm import (decontamination, fill_in_middle, html_extraction, katz, licenses, line_dedup, merkle, mixing,
+                        page_layouts, quality_rules, simhash, substring_dedup, url_filters)
+from tarmac.llm.words import ascii_lower, word_count
 from tarmac.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 NGRAM_WORDS = 3
+REPEATED_WORDS = 13
 URL_RULES = (
     url_filters.Rule("block", "net"), url_filters.Rule("allow", "example.net", "/en/"),
     url_filters.Rule("block", "example.com", "/de/"), url_filters.Rule("allow", "org", "/fr/"),
@@ -89,3 +90,41 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = line_dedup.drop_lines(documents, line_dedup.repeated_lines(spark, documents))
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def row_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that every document belongs to the corpus, and find those that were changed.
+
+    Every fifth document, by its id's checksum, is checked in a changed form: its
+    text in lower case.
+    """
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.row_digest(*columns, F.col("text"))
+    lowered = ascii_lower(F.col("text"))
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0) & (F.col("text") != lowered)
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", leaf.alias("leaf"),
+        F.when(changed, merkle.row_digest(*columns, lowered)).alias("changed_leaf"))
+    proved = merkle.manifest(spark, documents, "source", "doc_id").withColumn(
+        "folded_root", merkle.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root",
+                         F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and a digest of it without passages of earlier ones."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = substring_dedup.drop_repeated(spark, documents, REPEATED_WORDS)
+    return kept.select("doc_id", "unique.n_words", "unique.n_removed",
+                       F.sha2("unique.kept", 256).alias("kept_sha256"))
+
+
+def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, and a digest of it put back together."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    middle = F.col("middle")
+    return fill_in_middle.fill_in_middle(documents).select(
+        "doc_id", "middle.n", "middle.form", "middle.prefix_chars", "middle.middle_chars",
+        F.sha2(middle["output"], 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(middle["output"], middle["form"]), 256).alias("restored_sha256"))
