@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -30,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tarmac.llm.scratch import shuffles_freed
 from tarmac.session import work_dir
 from tarmac.sinks.storage import materialize, remove_own
 
@@ -37,18 +37,6 @@ TRUSTED = 5   # counts above this are not discounted
 END = b"\n"   # no word contains white space
 SLICES = 4
 BATCH_CHARS = 16_000_000
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files when their query ends instead of at some later garbage collection."""
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +165,7 @@ def train(spark: SparkSession, docs: DataFrame, order: int = 2) -> tuple[DataFra
         (grams.select("key", "n", "count", "log_p", "log_backoff", gain.cast("float").alias("gain"), "slice")
          .write.partitionBy("slice").mode("append").parquet(path))
 
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         parts = [stored(ngram_counts(docs, order, part).sortWithinPartitions("n", "context"), f"counts-{part}")
                  for part in range(SLICES)]
         counts = reduce(DataFrame.unionAll, parts)
@@ -266,7 +254,7 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
     values = model.select("key", "gain", "slice", F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
     known = F.when(F.col("base").isNotNull(), F.col("tokens")).otherwise(0)
     sums = []
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         for part in range(SLICES):
             of_slice = values.where(F.col("slice") == part).drop("slice")
             sums.append(materialize(

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.llm.fm_index import FMIndex
-from tarmac.sinks.storage import materialize
+from tarmac.llm.scratch import shuffles_freed
+from tarmac.session import work_dir
+from tarmac.sinks.storage import materialize, remove_own
 
 GRAM = 5
 BUCKETS = 1 << 16
@@ -159,9 +161,10 @@ def _all_passages(docs: DataFrame, frequent: np.ndarray, window: int) -> DataFra
 
 
 def _with_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The passages ``wanted`` (``doc, copy, start, size, anchor, print``) with their words' hashes."""
-    lists = wanted.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "size", "anchor", "print")).alias("cuts"))
-    schema = StructType([docs.schema["doc"], *StructType.fromDDL("anchor long, print long, words binary").fields])
+    """The passages ``wanted`` (``doc, copy, start, size, anchor, print, holder``) with their words' hashes."""
+    lists = wanted.groupBy("doc", "copy").agg(
+        F.collect_list(F.struct("start", "size", "anchor", "print", "holder")).alias("cuts"))
+    schema = StructType([wanted.schema["holder"], *StructType.fromDDL("anchor long, print long, words binary").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,13 +172,12 @@ def _with_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 words, ends = word_hashes(part.column("text").to_pylist())
                 cuts = part.column("cuts")
                 text = pc.list_parent_indices(cuts).to_numpy()
-                start, size, anchor, prints = cuts.flatten().flatten()
+                start, size, anchor, prints, holder = cuts.flatten().flatten()
                 first = (ends - np.diff(ends, prepend=0))[text] + start.to_numpy()
                 pieces = [words[a:a + n].tobytes() for a, n in zip(first.tolist(), size.to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(text)), anchor, prints,
-                                                  pa.array(pieces, pa.binary())], schema.names)
+                yield pa.RecordBatch.from_arrays([holder, anchor, prints, pa.array(pieces, pa.binary())], schema.names)
 
-    return docs.join(lists, ["doc", "copy"]).select("doc", "text", "cuts").mapInArrow(cut, schema)
+    return docs.join(lists, ["doc", "copy"]).select("text", "cuts").mapInArrow(cut, schema)
 
 
 def search_shard(passages: pa.Table, window: int) -> pa.Table:
@@ -189,7 +191,7 @@ def search_shard(passages: pa.Table, window: int) -> pa.Table:
     # Passages are numbered words with a 0 before each, which no pattern contains.
     symbols = np.insert(np.unique(words, return_inverse=True)[1] + 1, np.cumsum(lengths) - lengths, 0)
     begin = np.cumsum(lengths + 1) - lengths
-    docs = passages.column("doc").combine_chunks()
+    docs = passages.column("holder").combine_chunks()
     by_age = pc.array_sort_indices(docs).to_numpy()
     age = np.empty(len(docs), dtype=np.int64)  # equal documents may differ in age, as only their order counts
     age[by_age] = np.arange(len(docs))
@@ -230,14 +232,23 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int, key: st
         raise ValueError(f"window must be {GRAM} words or more")
     docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
-    passages = materialize(spark, _all_passages(docs, frequent_buckets(docs), window), "passages")
-    shared = materialize(spark, passages.groupBy("anchor").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor"), "anchors")
-    passages = materialize(spark, passages.join(shared, "anchor", "left_semi"), "shared-passages")
+    with shuffles_freed(spark):
+        path = work_dir(spark, "passages")
+        _all_passages(docs, frequent_buckets(docs), window).write.parquet(path)
+        passages = spark.read.parquet(path)
+        shared = materialize(spark, passages.groupBy("anchor").agg(
+            F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor"), "anchors")
+        shared = materialize(spark, passages.join(shared, "anchor", "left_semi"), "shared-passages")
+        remove_own(spark, path)  # most passages are unique
+        return _find_first(spark, docs, shared, window)
+
+
+def _find_first(spark: SparkSession, docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """The ranges of ``passages`` that an earlier document has, per document."""
+    # Any document with a passage can tell its words; the first one counts as its holder.
     distinct = materialize(spark, passages.groupBy("anchor", "print").agg(
-        F.min(F.struct("doc", "copy", "start", "size")).alias("one")).select("anchor", "print", "one.*"), "passages")
+        F.min("doc").alias("holder"), *[F.first(c).alias(c) for c in ("doc", "copy", "start", "size")]), "passages")
     shards = (distinct.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS + 1
-
     doc = docs.schema["doc"].dataType.simpleString()
     found = (_with_words(docs, distinct).dropDuplicates(["anchor", "print"])
              .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
@@ -247,9 +258,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int, key: st
     runs = F.filter(F.arrays_zip("starts", "stops", "firsts"), lambda r: r["firsts"] < F.col("doc"))
     spans = F.transform(runs, lambda r: F.struct((F.col("start") + r["starts"]).alias("start"),
                                                  (F.col("start") + r["stops"]).alias("stop")))
-    return (passages.join(found, ["anchor", "print"]).select("doc", "copy", spans.alias("spans"))
-            .where(F.size("spans") > 0)
-            .groupBy("doc", "copy").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")))
+    spans = (passages.join(found, ["anchor", "print"]).select("doc", "copy", spans.alias("spans"))
+             .where(F.size("spans") > 0)
+             .groupBy("doc", "copy").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")))
+    return materialize(spark, spans, "spans")
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
