@@ -162,7 +162,8 @@ def train(spark: SparkSession, docs: DataFrame, order: int = 2) -> tuple[DataFra
         """Put finished n-grams into the model."""
         # A seen n-gram replaces the backoff from its context and the shorter n-gram.
         gain = F.col("log_p") - F.col("over") + F.col("log_backoff")
-        (grams.select("key", "n", "count", "log_p", "log_backoff", gain.cast("float").alias("gain"), "slice")
+        (grams.select("key", "n", "count", *[F.col(c).cast("float").alias(c) for c in ("log_p", "log_backoff")],
+                      gain.cast("float").alias("gain"), "slice")
          .write.partitionBy("slice").mode("append").parquet(path))
 
     with shuffles_freed(spark):
@@ -216,7 +217,7 @@ def train(spark: SparkSession, docs: DataFrame, order: int = 2) -> tuple[DataFra
         if order == 1:
             add(grams.withColumn("log_backoff", F.lit(0.0)))
         remove_own(spark, scratch)
-    model = spark.read.schema("key long, n int, count long, log_p double, log_backoff double, gain float, slice int")
+    model = spark.read.schema("key long, n int, count long, log_p float, log_backoff float, gain float, slice int")
     return model.parquet(path), {"tokens": tokens, "types": types, "log_unseen": math.log10(unseen)}
 
 

@@ -15,7 +15,7 @@ from tarmac.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-NGRAM_WORDS = 3
+NGRAM_WORDS = 2
 REPEATED_WORDS = 13
 URL_RULES = (
     url_filters.Rule("block", "net"), url_filters.Rule("allow", "example.net", "/en/"),

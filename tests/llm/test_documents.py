@@ -267,15 +267,13 @@ def test_unseen_words_and_empty_training(spark, docs):
     assert scored[3].n_known == 0 and scored[3].n_tokens == 2 and scored[3].score <= 0
 
 
-def test_likelihood_looks_two_words_back(spark, scratch):
-    held_out = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
-    rows = [(i, ("x b c", "y b d")[n % 2]) for n, i in enumerate(sorted(set(range(200)) - set(held_out))[:160])]
-    usual, odd = held_out[:2]
-    spark.createDataFrame([*rows, (usual, "x b c"), (odd, "y b c")], "doc_id long, text string").write.parquet(
-        f"{scratch}/documents.parquet")
-    scores = by_id(queries.document_likelihood(spark, scratch))
+def test_likelihood_looks_two_words_back(spark):
+    rows = [(i, ("x b c", "y b d")[i % 2]) for i in range(160)]
+    docs = spark.createDataFrame([(1, "x b c"), (2, "y b c")], "doc_id long, text string")
+    model, totals = katz.train(spark, spark.createDataFrame(rows, docs.schema), 3)
+    scores = by_id(katz.score(docs, model, totals, 3))
     # Both texts consist of equally frequent words and pairs; only one ends as such texts do.
-    assert scores[usual].score > scores[odd].score + 0.5
+    assert scores[1].score > scores[2].score + 0.5
 
 
 def test_mix_meets_targets(spark, any_docs):
