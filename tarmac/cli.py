@@ -28,7 +28,7 @@ from tarmac.sinks.storage import materialize
 from tarmac.sinks.tables import write_keyed_table
 from tarmac.sinks.text import delay_lines, publish_flights, write_flights, write_lines, write_report
 from tarmac.sources import archives, feed
-from tarmac.streaming import jobs
+from tarmac.streaming import jobs, watches
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -197,10 +197,10 @@ def plan_jobs() -> dict:
     import inspect
 
     from tarmac.plans import analytics, comparison, feed as feed_plans, incremental as inc, itineraries
-    from tarmac.plans import refresh as ref, reports, streams
+    from tarmac.plans import refresh as ref, reports, streams, timetable
     found = {}
     for module in (reports, itineraries, feed_plans, archive_plans, streams, analytics, inc, ref,
-                   comparison):
+                   comparison, timetable):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
@@ -229,6 +229,10 @@ STREAM_JOBS = {
     "stream-ingest": jobs.start_ingest,
     "stream-line-rejects": jobs.start_line_rejects,
     "stream-best-leg-changes": jobs.start_best_leg_changes,
+    "stream-hourly-traffic": watches.start_hourly_traffic,
+    "stream-silent-routes": watches.start_silent_routes,
+    "stream-feed-bursts": watches.start_feed_bursts,
+    "stream-matched-messages": watches.start_matched_messages,
 }
 
 
@@ -240,7 +244,8 @@ def _stream(start):
         else:
             messages = feed.read_feed_stream(spark, a.input)
         out = jobs.StreamOutput(table=a.output, checkpoint=a.checkpoint, report=a.report,
-                                extra={"quarantine": a.quarantine or a.output.rstrip("/") + "_quarantine"})
+                                extra={"quarantine": a.quarantine or a.output.rstrip("/") + "_quarantine",
+                                       **{name: f"{a.output.rstrip('/')}_{name}" for name in ("late", "open", "watched")}})
         trigger = {"availableNow": True} if a.once else None
         query = start(spark, messages, out, trigger=trigger)
         query.awaitTermination()

@@ -1,30 +1 @@
 """Column expressions: rounding, presence tests, half-days and strict parsing."""
-
-from tarmac.functions.columns import (
-    all_present,
-    code_present,
-    day_name,
-    fixed2,
-    half_day,
-    hhmm,
-    iso_weekday,
-    number_present,
-    present,
-    round2,
-    weekday_valid,
-)
-from tarmac.functions.parsing import (
-    field_bad,
-    parse_date,
-    parse_field,
-    parse_int,
-    parse_number,
-    split_fields,
-)
-
-__all__ = [
-    "all_present", "code_present", "day_name", "fixed2", "half_day", "hhmm",
-    "iso_weekday", "number_present", "present", "round2", "weekday_valid",
-    "field_bad", "parse_date", "parse_field", "parse_int", "parse_number",
-    "split_fields",
-]

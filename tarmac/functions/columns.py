@@ -84,6 +84,12 @@ def iso_weekday(date: str | Column) -> Column:
     return F.weekday(col(date)) + 1
 
 
+def minute_of(date: str | Column, clock: str | Column) -> Column:
+    """Minutes from 1970-01-01 00:00 to a date and a time written hhmm."""
+    clock = col(clock)
+    return (F.unix_date(col(date)) * 1440 + F.floor(clock / 100) * 60 + clock % 100).cast("long")
+
+
 def fixed2(x: str | Column) -> Column:
     """A double printed with exactly two decimals; null or NaN give null."""
     x = col(x)

@@ -50,6 +50,12 @@ def parse_number(s: str | Column) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
+def parse_clock(s: str | Column) -> Column:
+    """A time of day written hhmm, 0000 to 2359, as an integer."""
+    t = parse_int(s)
+    return F.when(t.between(0, 2359) & (t % 100 < 60), t)
+
+
 def parse_field(name: str, s: str | Column) -> Column:
     """Typed value of flight field ``name`` from its text; bad text gives null."""
     dtype = FLIGHT_TYPES[name].simpleString()

@@ -38,6 +38,11 @@ def _spread(files: DataFrame) -> DataFrame:
     return archives.spread_files(files, files.sparkSession.sparkContext.defaultParallelism)
 
 
+def archive_table(spark: SparkSession, data_dir: str, headers: list[str]) -> DataFrame:
+    """The named fields of every archive flight as text, unzipped once and stored for the job."""
+    return materialize(spark, archives.archive_rows(_files(spark, data_dir), headers), "archive-text")
+
+
 def ingest(files: DataFrame) -> DataFrame:
     """One typed flight row per archive data row, with its year and source."""
     return archives.typed_flights(archives.archive_rows(files))

@@ -10,17 +10,19 @@ the default 10-second refresh.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import itineraries as itin
 from tarmac.plans.archives import legs_publish
-from tarmac.schema import BEST_LEG_KEY, FLIGHT_FIELDS
+from tarmac.schema import BEST_LEG_KEY, FEED_SCHEMA, FLIGHT_FIELDS
 from tarmac.session import work_dir
 from tarmac.sinks.storage import materialize
 from tarmac.sinks.text import write_lines
 from tarmac.sources.feed import read_feed_stream, read_text_stream
 from tarmac.sources.tables import table_path, trip_requests
-from tarmac.streaming import jobs
+from tarmac.streaming import jobs, watches
 from tarmac.streaming.tables import AppendTable, ChangeLogTable, SnapshotTable
 
 CATCH_UP = {"availableNow": True}
@@ -43,7 +45,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
+def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
@@ -174,6 +176,55 @@ def published_best_legs(spark: SparkSession, data_dir: str, year: int = 2008) ->
     return cur if cur is not None else _empty(spark, _LEG_SCHEMA)
 
 
+def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per airport and hour from the legs topic, with those reported too late."""
+    out = _outputs(spark, "stream-hourly", late="late", open="open")
+    _run(watches.start_hourly_traffic(spark, _messages(spark, data_dir), out, CATCH_UP))
+    found = watches.hourly_traffic(spark, out)
+    return found if found is not None else _empty(
+        spark, "airport string, flight_date date, hour int, n_departures long, n_late long")
+
+
+def stream_silent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for every 30 days without a message on a route that used to have some."""
+    out = _outputs(spark, "stream-silent", watched="watched")
+    _run(watches.start_silent_routes(spark, _messages(spark, data_dir), out, CATCH_UP))
+    alerts = AppendTable(out.table).current(spark)
+    return alerts if alerts is not None else _empty(
+        spark, "origin string, dest string, last_seen timestamp, alert_at timestamp")
+
+
+def feed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's messages in bursts without a pause of more than 15 minutes."""
+    out = _outputs(spark, "feed-bursts")
+    _run(watches.start_feed_bursts(spark, _messages(spark, data_dir), out, CATCH_UP))
+    bursts = SnapshotTable(out.table).current(spark)
+    return bursts if bursts is not None else _empty(
+        spark, "topic string, burst_start timestamp, burst_end timestamp, n_messages long")
+
+
+def stream_matched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs and delays messages about the same flight in one row, and those without a partner.
+
+    The last messages still wait for a partner when the table ends.  A closing
+    message on each topic, far in the future, tells the job that none will come.
+    """
+    out = _outputs(spark, "stream-matched", closing="closing")
+    closing = _empty(spark, FEED_SCHEMA)
+    closing.write.parquet(out.extra["closing"])
+
+    def run() -> None:
+        messages = _messages(spark, data_dir).unionByName(read_feed_stream(spark, out.extra["closing"]))
+        _run(watches.start_matched_messages(spark, messages, out, CATCH_UP))
+
+    run()
+    end = datetime.datetime(9000, 1, 1)
+    spark.createDataFrame([(-1, "legs", end, ""), (-2, "delays", end, "")], FEED_SCHEMA).write.mode(
+        "append").parquet(out.extra["closing"])
+    run()
+    return AppendTable(out.table).current(spark)
+
+
 # --- the same final tables in SQL over the stored messages --------------------------
 
 def _stream_sql():
@@ -198,6 +249,8 @@ SELECT flight_date, origin, dest, ampm, crs_dep_time, carrier, flight_num, arr_d
           AND {code.format(c='carrier')} AND {code.format(c='flight_num')}
           AND {code.format(c='origin')} AND {code.format(c='dest')} AND {num.format(c='arr_delay')}) c) r
 WHERE rn = 1"""
+    matched_keys = " AND ".join(f"l.{k} = d.{k}" for k in watches.MATCH_KEYS)
+    either = ", ".join(f"coalesce(l.{k}, d.{k}) AS {k}" for k in watches.MATCH_KEYS)
     days = "['MONDAY','TUESDAY','WEDNESDAY','THURSDAY','FRIDAY','SATURDAY','SUNDAY']"
     return {
         "stream_airport_traffic": AIRPORT_TRAFFIC_FROM_ROUTES_SQL,
@@ -235,12 +288,46 @@ LEFT JOIN best a ON a.ampm = 'A' AND a.origin = r.stopover AND a.dest = r.dest A
 SELECT msg_id, topic, ts, flight_date, day_of_week, crs_dep_time, carrier_alt, carrier, flight_num,
        origin, dest, dep_delay, arr_delay
 FROM ({DECODED_MESSAGES_SQL}) d WHERE NOT bad""",
+        "stream_matched_messages": f"""
+WITH rows AS (SELECT m.*, t.ts FROM ({DECODED_MESSAGES_SQL}) m
+              JOIN (SELECT DISTINCT msg_id, ts FROM feed_lines) t ON t.msg_id = m.msg_id)
+SELECT l.msg_id AS leg_msg_id, d.msg_id AS delay_msg_id, {either}, l.flight_num,
+       l.arr_delay AS leg_arr_delay, d.dep_delay, d.arr_delay
+FROM (SELECT * FROM rows WHERE topic = 'legs') l FULL JOIN (SELECT * FROM rows WHERE topic = 'delays') d
+  ON {matched_keys} AND abs(epoch_us(l.ts) - epoch_us(d.ts)) <= 7 * 86400000000""",
         "stream_line_rejects": f"""
 SELECT topic, count(*) AS n_messages, count(*) FILTER (WHERE bad) AS n_bad
 FROM ({DECODED_MESSAGES_SQL}) d GROUP BY topic""",
     }
 
 
+_LEGS_ONCE = """
+SELECT DISTINCT msg_id, ts, string_split(line, ',') AS f FROM feed_lines WHERE topic = 'legs'"""
+STREAM_HOURLY_TRAFFIC_SQL = f"""
+SELECT airport, flight_date, CAST(clock // 100 AS INTEGER) AS hour,
+       count(*) FILTER (WHERE NOT late) AS n_departures, count(*) FILTER (WHERE late) AS n_late
+FROM (SELECT *, epoch_us(ts) > epoch_us(flight_date + to_minutes(clock // 100 * 60 + clock % 100)) + 14 * 86400000000 AS late
+      FROM (SELECT ts, f[5] AS airport, CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) AS flight_date,
+                   TRY_CAST(f[2] AS INTEGER) AS clock
+            FROM ({_LEGS_ONCE}) WHERE regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              AND regexp_full_match(f[2], '[+-]?[0-9]+')) t
+      WHERE airport <> '' AND flight_date IS NOT NULL AND clock BETWEEN 0 AND 2359 AND clock % 100 < 60) d
+GROUP BY ALL"""
+STREAM_SILENT_ROUTES_SQL = """
+SELECT origin, dest, last_seen, last_seen + INTERVAL 720 HOUR AS alert_at
+FROM (SELECT string_split(line, ',')[1] AS origin, string_split(line, ',')[2] AS dest, ts AS last_seen,
+             lead(ts) OVER (PARTITION BY string_split(line, ',')[1], string_split(line, ',')[2] ORDER BY ts) AS next,
+             (SELECT max(ts) FROM feed_lines WHERE topic = 'routes') AS clock
+      FROM (SELECT DISTINCT ts, line FROM feed_lines WHERE topic = 'routes')) t
+WHERE origin <> '' AND dest <> '' AND coalesce(next, clock) > last_seen + INTERVAL 720 HOUR"""
+FEED_BURSTS_SQL = """
+SELECT topic, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS n_messages
+FROM (SELECT *, sum(CASE WHEN ts <= before + INTERVAL 15 MINUTE THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY topic ORDER BY ts, msg_id) AS burst
+      FROM (SELECT *, lag(ts) OVER (PARTITION BY topic ORDER BY ts, msg_id) AS before
+            FROM (SELECT DISTINCT msg_id, topic, ts FROM feed_lines)) a) b
+GROUP BY topic, burst"""
+
 STREAM_SQL = _stream_sql()
 STREAM_AIRPORT_TRAFFIC_SQL = STREAM_SQL["stream_airport_traffic"]
 STREAM_TOP_AIRPORTS_SQL = STREAM_SQL["stream_top_airports"]
@@ -252,3 +339,4 @@ STREAM_BEST_LEGS_SQL = STREAM_SQL["stream_best_legs"]
 LIVE_ITINERARY_LOOKUP_SQL = STREAM_SQL["live_itinerary_lookup"]
 STREAM_INGEST_FLIGHT_LINES_SQL = STREAM_SQL["stream_ingest_flight_lines"]
 STREAM_LINE_REJECTS_SQL = STREAM_SQL["stream_line_rejects"]
+STREAM_MATCHED_MESSAGES_SQL = STREAM_SQL["stream_matched_messages"]

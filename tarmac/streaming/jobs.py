@@ -63,18 +63,21 @@ def _present(messages: DataFrame, *names: str) -> list[str]:
     return [n for n in names if n in messages.columns]
 
 
-def topic_rows(messages: DataFrame, topic: str) -> DataFrame:
+def topic_rows(messages: DataFrame, topic: str, copies: list[str] | None = None) -> DataFrame:
     """Decoded flight fields of the distinct messages of one topic.
 
     Decoding runs before de-duplication (copies decode identically), so the
     shuffle and the de-duplication state see typed fields, not raw lines.
+    ``copies`` names columns that tell copies apart from other messages.
     """
     m = messages.where(F.col("topic") == topic)
-    return unique_messages(feed.decode_messages(m, keep=_present(m, "msg_id", "ts", "topic")))
+    rows = feed.decode_messages(m, keep=_present(m, "msg_id", "ts", "topic"))
+    return rows.dropDuplicates(copies) if copies else unique_messages(rows)
 
 
-def _start(spark: SparkSession, result: DataFrame, mode: str, handler, checkpoint: str,
-           trigger: dict | None, name: str | None) -> StreamingQuery:
+def run_job(spark: SparkSession, result: DataFrame, mode: str, handler, checkpoint: str,
+            trigger: dict | None, name: str | None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handler(batch, batch_id)``."""
     use_rocksdb_state(spark)
     writer = (result.writeStream.outputMode(mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint)
@@ -121,7 +124,7 @@ def start_airport_traffic(spark: SparkSession, messages: DataFrame, out: StreamO
                           trigger: dict | None = None) -> StreamingQuery:
     """Running departures-plus-arrivals per airport, upserted each trigger."""
     table = ChangeLogTable(out.table, ["airport"], out.generation(spark))
-    return _start(spark, route_counts(messages), "update", _upserting(table),
+    return run_job(spark, route_counts(messages), "update", _upserting(table),
                   out.checkpoint, trigger, "airport_traffic")
 
 
@@ -145,7 +148,7 @@ def start_top_airports(spark: SparkSession, messages: DataFrame, out: StreamOutp
         if report is not None:
             report.refresh(spark_, snap.current(spark_), batch_id)
 
-    return _start(spark, route_counts(messages), "complete", handle,
+    return run_job(spark, route_counts(messages), "complete", handle,
                   out.checkpoint, trigger, "top_airports")
 
 
@@ -161,7 +164,7 @@ def _mean_job(spark, messages, out, keys, measure, trigger, name):
     result = sums.select(*keys, round2(F.col("sum_delay") / F.col("n_flights")).alias("avg_delay"))
     table = ChangeLogTable(out.table, keys, out.generation(spark))
     report = SnapshotReport(out.report, keys, "avg_delay", generation=out.generation(spark)) if out.report else None
-    return _start(spark, result, "update", _upserting(table, report), out.checkpoint,
+    return run_job(spark, result, "update", _upserting(table, report), out.checkpoint,
                   trigger, name)
 
 
@@ -205,7 +208,7 @@ def start_weekday_arrival_delay(spark: SparkSession, messages: DataFrame, out: S
             report.refresh(spark_, current.withColumn(
                 "avg_delay", F.format_string("%.2f", "avg_delay")), batch_id)
 
-    return _start(spark, means, "complete", handle, out.checkpoint, trigger, "weekday_arrival_delay")
+    return run_job(spark, means, "complete", handle, out.checkpoint, trigger, "weekday_arrival_delay")
 
 
 # --- best legs -------------------------------------------------------------------
@@ -227,7 +230,7 @@ def start_best_legs(spark: SparkSession, messages: DataFrame, out: StreamOutput,
     table = ChangeLogTable(out.table, BEST_LEG_KEY, out.generation(spark))
     report = (SnapshotReport(out.report, BEST_LEG_KEY, "flight", generation=out.generation(spark))
               if out.report else None)
-    return _start(spark, result, "update", _upserting(table, report), out.checkpoint, trigger, "best_legs")
+    return run_job(spark, result, "update", _upserting(table, report), out.checkpoint, trigger, "best_legs")
 
 
 # --- ingest and rejects ------------------------------------------------------------
@@ -259,7 +262,7 @@ def start_ingest(spark: SparkSession, messages: DataFrame, out: StreamOutput,
         finally:
             batch.unpersist()
 
-    return _start(spark, decoded, "append", handle, out.checkpoint, trigger, "ingest")
+    return run_job(spark, decoded, "append", handle, out.checkpoint, trigger, "ingest")
 
 
 def start_line_rejects(spark: SparkSession, messages: DataFrame, out: StreamOutput,
@@ -270,7 +273,7 @@ def start_line_rejects(spark: SparkSession, messages: DataFrame, out: StreamOutp
     counts = decoded.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"),
                                           F.count_if(F.col("bad")).alias("n_bad"))
     table = ChangeLogTable(out.table, ["topic"], out.generation(spark))
-    return _start(spark, counts, "update", _upserting(table), out.checkpoint, trigger, "line_rejects")
+    return run_job(spark, counts, "update", _upserting(table), out.checkpoint, trigger, "line_rejects")
 
 
 
@@ -325,4 +328,4 @@ def start_best_leg_changes(spark: SparkSession, messages: DataFrame, out: Stream
         GroupStateTimeout.NoTimeout)
 
     log = AppendTable(out.table, out.generation(spark))
-    return _start(spark, logged, "append", log.append, out.checkpoint, trigger, "best_leg_changes")
+    return run_job(spark, logged, "append", log.append, out.checkpoint, trigger, "best_leg_changes")

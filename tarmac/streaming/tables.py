@@ -154,6 +154,29 @@ class SnapshotTable(_Generations):
         return spark.read.parquet(f"{root}/batch_id={ids[-1]}") if ids else None
 
 
+class CarriedTable(SnapshotTable):
+    """What a job keeps from one batch to the next, such as hours that are still open.
+
+    Each batch reads what the batch before it left, also when it is replayed.  Only
+    the last two versions are needed, so the job removes the older ones it wrote.
+    """
+
+    def __init__(self, root: str, generation: int | None = None):
+        super().__init__(root, generation)
+        self._written: list[str] = []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        root = self.folder(spark)
+        ids = [i for i in _committed_ids(spark, root, "batch_id=") if i < batch_id]
+        return spark.read.parquet(f"{root}/batch_id={ids[-1]}") if ids else None
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        super().replace(rows, batch_id)
+        self._written.append(f"{self.folder(rows.sparkSession)}/batch_id={int(batch_id)}")
+        while len(self._written) > 2:
+            remove_own(rows.sparkSession, self._written.pop(0))
+
+
 class AppendTable(_Generations):
     """A table that each batch adds rows to; a replayed batch replaces its own."""
 
