@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import audit, itineraries, legs, model, network, sketches
+from tarmac.operators import audit, itineraries, legs, model, network, sketches, summaries
 from tarmac.session import work_dir
 from tarmac.sinks.storage import materialize
 from tarmac.sources import feed
@@ -37,6 +37,31 @@ def approx_itinerary_delay_quantiles(spark: SparkSession, data_dir: str) -> Data
     return sketches.total_delay_quantiles(itineraries.total_delay_counts(best))
 
 
+def stored_delay_sketches(spark: SparkSession, data_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Delay quantiles and number of routes of any periods, from one stored summary per day.
+
+    By default all months and years with flights.  ``periods`` has ``period_start``
+    and ``period_end``.
+    """
+    days = materialize(spark, summaries.daily_summaries(flight_records(spark, data_dir)), "daily-summaries")
+    return summaries.delays_in_periods(days, summaries.calendar_periods(days) if periods is None else periods)
+
+
+def delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delays by carrier, origin and month with all subtotals."""
+    return summaries.delay_cube(flight_records(spark, data_dir))
+
+
+DELAY_CUBE_SQL = """
+SELECT carrier, origin, month, grouping(carrier) = 1 AS carrier_total, grouping(origin) = 1 AS origin_total,
+       grouping(month) = 1 AS month_total, count(*) AS n_flights,
+       floor(avg(dep_delay) FILTER (WHERE NOT isnan(dep_delay)) * 100 + 0.5) / 100 AS avg_dep_delay,
+       floor(avg(arr_delay) FILTER (WHERE NOT isnan(arr_delay)) * 100 + 0.5) / 100 AS avg_arr_delay
+FROM (SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM flight_records) f
+GROUP BY CUBE (carrier, origin, month)
+"""
+
+
 def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive source: rows loaded more than once as exact copies."""
     return audit.repeated_record_audit(flight_records(spark, data_dir))

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import itineraries as itin
 from tarmac.plans.archives import legs_publish
-from tarmac.schema import BEST_LEG_KEY, FEED_SCHEMA, FLIGHT_FIELDS
+from tarmac.schema import BEST_LEG_KEY, FEED_SCHEMA, FLIGHT_FIELDS, RAW_HEADERS
 from tarmac.session import work_dir
 from tarmac.sinks.storage import materialize
 from tarmac.sinks.text import write_lines
 from tarmac.sources.feed import read_feed_stream, read_text_stream
 from tarmac.sources.tables import table_path, trip_requests
-from tarmac.streaming import jobs, watches
+from tarmac.streaming import archives, jobs, watches
 from tarmac.streaming.tables import AppendTable, ChangeLogTable, SnapshotTable
 
 CATCH_UP = {"availableNow": True}
@@ -225,6 +225,16 @@ def stream_matched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return AppendTable(out.table).current(spark)
 
 
+def raw_archive_table(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
+    """One table with every column of the archives as text, filled as archives land."""
+    out = _outputs(spark, "raw-archives", skipped="skipped")
+    files = archives.read_archive_stream(spark, table_path(data_dir, "archive_files"), years)
+    _run(archives.start_raw_archive_table(spark, files, out, CATCH_UP))
+    rows = archives.raw_archive_rows(spark, out)
+    return rows if rows is not None else _empty(spark, "path string, entry_no int, row_no long, " + ", ".join(
+        f"{h} string" for h in RAW_HEADERS))
+
+
 # --- the same final tables in SQL over the stored messages --------------------------
 
 def _stream_sql():

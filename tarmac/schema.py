@@ -51,6 +51,14 @@ ARCHIVE_HEADERS = {
     "ArrDelay": "arr_delay",
 }
 
+# Every column of the archives, in their usual order.
+RAW_HEADERS = [
+    "Year", "Quarter", "Month", "DayofMonth", "DayOfWeek", "FlightDate", "UniqueCarrier", "AirlineID",
+    "Carrier", "TailNum", "FlightNum", "Origin", "OriginCityName", "OriginState", "Dest", "DestCityName",
+    "DestState", "CRSDepTime", "DepTime", "DepDelay", "CRSArrTime", "ArrTime", "ArrDelay", "Cancelled",
+    "Diverted", "Distance",
+]
+
 # Archive headers printed, in this order, into a legs-layout message.
 LEG_HEADERS = ["FlightDate", "CRSDepTime", "UniqueCarrier", "FlightNum", "Origin",
                "Dest", "ArrDelay"]

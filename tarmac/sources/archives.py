@@ -85,6 +85,7 @@ def spread_files(files: DataFrame, tasks: int) -> DataFrame:
 # --- executor-side unzip ------------------------------------------------------
 
 READ_BLOCK = 1 << 22
+csv.field_size_limit((1 << 31) - 1)  # a quote that is never closed makes one field of the rest
 
 
 def open_archive(content: bytes) -> zipfile.ZipFile | None:
@@ -141,7 +142,7 @@ def _by_position(rows, header: list[str], headers: list[str]) -> pd.DataFrame:
 
 def _stdlib_rows(zf: zipfile.ZipFile, name: str, header: list[str], headers: list[str],
                  chunk_rows: int, skip: int = 0):
-    """Standard-library reading of an entry, in chunks, after ``skip`` data rows."""
+    """Standard-library reading of an entry, in chunks, without its first ``skip`` rows of full width."""
     with zf.open(name) as fh:
         reader = csv.reader(_text(fh))
         next(reader, None)
@@ -149,7 +150,7 @@ def _stdlib_rows(zf: zipfile.ZipFile, name: str, header: list[str], headers: lis
         for row in reader:
             if not row:
                 continue
-            if skip:
+            if skip and len(row) == len(header):
                 skip -= 1
                 continue
             chunk.append(row)
@@ -170,7 +171,8 @@ def csv_rows(zf: zipfile.ZipFile, name: str, headers: list[str], chunk_rows: int
     with the standard library.  Should pyarrow stop on the entry (for
     instance on a record longer than its block), the standard library reads
     the rest of it, starting after the rows already produced.  Bytes that are
-    not UTF-8 are replaced.
+    not UTF-8 are replaced.  A quote that is never closed takes the rest of the
+    entry into its field.
     """
     import pyarrow as pa
     import pyarrow.csv as pacsv
@@ -202,9 +204,7 @@ def csv_rows(zf: zipfile.ZipFile, name: str, headers: list[str], chunk_rows: int
                                    index=range(len(pdf)))
                 emitted += len(pdf)
     except Exception:
-        if stash:
-            # Skipped rows make positions ambiguous; fail rather than repeat rows.
-            raise
+        # Rows of another width were only put aside so far.
         yield from _stdlib_rows(zf, name, header, headers, chunk_rows, skip=emitted)
         return
     if stash:
@@ -237,6 +237,45 @@ def archive_rows(files: DataFrame, headers: list[str] | None = None) -> DataFram
     return files.select("path", "content").mapInPandas(_unzip_rows(headers), schema)
 
 
+def _number_rows(headers: list[str]):
+    def run(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                zf = open_archive(content)
+                if zf is None:
+                    yield pd.DataFrame({"path": [path]})
+                    continue
+                for entry_no, info in enumerate(zf.infolist(), 1):
+                    if not info.filename.endswith(".csv"):
+                        continue
+                    header, first = csv_header(zf, info.filename), 1
+                    for rows in _stdlib_rows(zf, info.filename, header, headers, 16384):
+                        rows = rows.astype(object).where(rows != "", None)
+                        rows.insert(0, "row_no", range(first, first + len(rows)))
+                        rows.insert(0, "entry_no", entry_no)
+                        rows.insert(0, "path", path)
+                        first += len(rows)
+                        yield rows
+    return run
+
+
+def numbered_rows(files: DataFrame, headers: list[str]) -> DataFrame:
+    """Every data row as text, with the places of its entry and of itself in there, from 1.
+
+    Empty fields are null.  A file that can't be read gives one row with its path only.
+    The standard library reads the entries, as it keeps uneven rows in their order.
+    """
+    fields = [T.StructField("path", T.StringType()), T.StructField("entry_no", T.IntegerType()),
+              T.StructField("row_no", T.LongType()), *[T.StructField(h, T.StringType()) for h in headers]]
+    make = _number_rows(headers)
+
+    def run(batches):
+        for rows in make(batches):
+            yield rows.reindex(columns=[f.name for f in fields]).astype({h: object for h in headers})
+
+    return files.select("path", "content").mapInPandas(run, T.StructType(fields))
+
+
 def _inventory(headers: list[str]):
     def run(batches):
         for pdf in batches:
