@@ -240,7 +240,7 @@ def _stream(start):
     def run(spark, a):
         if a.kafka:
             messages = feed.read_feed_stream(spark, a.input, "kafka", {
-                "kafka.bootstrap.servers": a.kafka, "subscribe": a.topic})
+                "kafka.bootstrap.servers": a.kafka, "subscribe": a.topic}, a.id_in_key)
         else:
             messages = feed.read_feed_stream(spark, a.input)
         out = jobs.StreamOutput(table=a.output, checkpoint=a.checkpoint, report=a.report,
@@ -304,6 +304,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--last-training-day", default="2008-09-30")
     p.add_argument("--kafka", help="Kafka bootstrap servers (streams and legs-publish)")
     p.add_argument("--topic", default="legs", help="Kafka topic")
+    p.add_argument("--id-in-key", action="store_true", help="Kafka keys are message ids; equal ones count once")
     p.add_argument("--once", action="store_true", help="process available messages and stop")
     p.add_argument("--master", help="Spark master (default: from spark-submit)")
     return p

@@ -44,7 +44,10 @@ class VersionedMerge:
         return json.loads(read_marker(spark, f"{self.root}/_commits/{names[-1]}"))
 
     def _mark(self, spark: SparkSession, state: dict) -> None:
-        write_marker(spark, f"{self.root}/_commits/{state['commits']:08d}", json.dumps(state))
+        marker, text = f"{self.root}/_commits/{state['commits']:08d}", json.dumps(state)
+        write_marker(spark, marker, text)
+        if read_marker(spark, marker) != text:
+            raise RuntimeError(f"another merge took {marker}; nothing of this one was stored")
 
     def committed_batches(self, spark: SparkSession) -> dict[str, int]:
         """The batches merged so far, each with how far it was read."""

@@ -140,15 +140,17 @@ def read_flight_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return decoded.select(*cols, "n_fields", "bad")
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
+def kafka_messages(records: DataFrame, id_in_key: bool = False) -> DataFrame:
     """Kafka records as messages (msg_id, topic, ts, line).
 
-    A numeric key is the publisher's message id.  Records without one are told
-    apart by where they stand in the topic: partition and offset make up a
-    negative id, which no publisher uses.
+    Records are told apart by where they stand in the topic: partition and offset
+    make up a negative id.  Keys usually only choose the partition.  With
+    ``id_in_key``, a numeric key is the publisher's message id instead, so that a
+    message published twice counts once.
     """
     place = -(F.col("offset") * MAX_PARTITIONS + F.col("partition") + 1)
-    return records.select(F.coalesce(F.col("key").cast("string").try_cast("long"), place).alias("msg_id"),
+    named = F.when(F.lit(id_in_key), F.col("key").cast("string").try_cast("long"))
+    return records.select(F.coalesce(named, place).alias("msg_id"),
                           F.col("topic"), F.col("timestamp").alias("ts"),
                           F.col("value").cast("string").alias("line"))
 
@@ -162,7 +164,7 @@ def read_text_stream(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> DataFrame:
+                     options: dict[str, str] | None = None, id_in_key: bool = False) -> DataFrame:
     """Messages as an unbounded stream of (msg_id, topic, ts, line).
 
     ``fmt="parquet"`` (or ``"json"``) watches a folder of message files; a
@@ -175,7 +177,7 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if fmt == "kafka":
         options.setdefault("startingOffsets", "earliest")
         raw = spark.readStream.format("kafka").options(**options).load()
-        return kafka_messages(raw)
+        return kafka_messages(raw, id_in_key)
     reader = spark.readStream.schema(FEED_SCHEMA).options(**options)
     path = source.rstrip("/")
     if is_file(spark, path):

@@ -71,8 +71,11 @@ class _Generations:
         found = sorted((int(n.split("=")[1]) for n in list_names(spark, self.top)
                         if n.startswith("generation=")), reverse=True)
         for g in found:
-            if _committed_ids(spark, f"{self.top}/generation={g}{self.batches}", "batch_id="):
-                return f"{self.top}/generation={g}"
+            folder = f"{self.top}/generation={g}"
+            ids = sorted((int(n.split("=")[1]) for n in list_names(spark, f"{folder}{self.batches}")
+                          if n.startswith("batch_id=")), reverse=True)
+            if any(exists(spark, f"{folder}{self.batches}/batch_id={i}/_SUCCESS") for i in ids):
+                return folder
         return None
 
 
@@ -178,15 +181,40 @@ class CarriedTable(SnapshotTable):
 
 
 class AppendTable(_Generations):
-    """A table that each batch adds rows to; a replayed batch replaces its own."""
+    """A table that each batch adds rows to; a replayed batch replaces its own.
+
+    Every ``PACK_EVERY`` batches are packed into one folder ``packed/upto=N``, so
+    that readers check and open few folders, however long the job has run.  Rows are
+    packed once.
+    """
+
+    PACK_EVERY = 50
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder(rows.sparkSession)}/batch_id={int(batch_id)}")
+        spark = rows.sparkSession
+        rows.write.mode("overwrite").parquet(f"{self.folder(spark)}/batch_id={int(batch_id)}")
+        if batch_id and batch_id % self.PACK_EVERY == 0:
+            self.pack(spark, batch_id)
+
+    def pack(self, spark: SparkSession, upto: int) -> None:
+        """Pack the batches up to ``upto`` that aren't packed yet; done once for each number."""
+        root = self.folder(spark)
+        packed = _committed_ids(spark, f"{root}/packed", "upto=")
+        if upto in packed:
+            return
+        ids = [i for i in _committed_ids(spark, root, "batch_id=", after=max(packed, default=-1)) if i <= upto]
+        rows = spark.read.parquet(*[f"{root}/batch_id={i}" for i in ids])
+        rows.write.mode("overwrite").parquet(
+            f"{root}/packed/upto={int(upto)}")
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         root = self.folder(spark)
-        ids = _committed_ids(spark, root, "batch_id=") if root else []
-        return spark.read.parquet(*[f"{root}/batch_id={i}" for i in ids]) if ids else None
+        if root is None:
+            return None
+        packed = _committed_ids(spark, f"{root}/packed", "upto=")
+        paths = [f"{root}/packed/upto={i}" for i in packed] + [
+            f"{root}/batch_id={i}" for i in _committed_ids(spark, root, "batch_id=", after=max(packed, default=-1))]
+        return spark.read.parquet(*paths) if paths else None
 
 
 class SnapshotReport(_Generations):
