@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tarmac.session import work_dir
+from tarmac.sinks.storage import materialize
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
@@ -257,5 +258,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame) ->
     Rows are told apart by ``doc_id``; those without one stay.
     """
     index = build_index(spark, docs.select("doc_id", "text"))
-    gone = find_items(index, items, slack=0).where(F.size("spans") > 0).select("doc_id").distinct()
+    gone = materialize(spark, find_items(index, items, slack=0).where(F.size("spans") > 0).select(
+        "doc_id").distinct(), "contaminated")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -16,7 +16,8 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+")
 # Elements whose content is never text of the page.  That of the first four is no
 # markup, so without a closing tag it goes on to the end of the page.
 RAW = {"script", "style", "title", "textarea"}
-HIDDEN = {"noscript", "template", "svg", "iframe", "object", "canvas", "select"}
+HIDDEN = {"noscript", "template", "svg", "iframe", "object", "canvas", "select", "annotation", "annotation-xml"}
+SELF_CLOSING = {"svg", "annotation", "annotation-xml"}
 HIDDEN_TAG = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{"|".join(sorted(RAW))})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)"""
     rf"""|<(?P<end>/?)(?P<tag>{"|".join(sorted(HIDDEN))})(?=[\s/>])"""
@@ -93,7 +94,7 @@ def _hidden_ends(page: str) -> dict[int, int]:
         if not tag:
             continue
         if not match["end"]:
-            if tag != "svg" or not (match["attrs"] or "").endswith("/"):
+            if tag not in SELF_CLOSING or not (match["attrs"] or "").endswith("/"):
                 stack.append((tag, match.start()))
                 open_tags[tag] += 1
         elif open_tags[tag]:
@@ -173,7 +174,8 @@ def blocks(page: str | None) -> list[Block]:
         elif tag in VOID:
             if tag == "hr":
                 flush()
-            parts.append(" ")
+            elif tag == "br":  # the others stand inside words, too
+                parts.append(" ")
         else:
             if tag in BLOCK:
                 flush()

@@ -46,9 +46,10 @@ FREEDOM = {
 UNKNOWN_FREEDOM = 0.1
 WITH_BONUS = 0.1  # an exception only ever grants more
 
+RESERVED = "all rights reserved"
 TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"spdx-license-identifier\s*:([^\n]*)")
-EXPRESSION = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*")
+EXPRESSION = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+-])?")  # a full stop at the end is no part of a name
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
@@ -130,11 +131,13 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             starts.append(word - len(phrase.split()))
             base.add(label)
         labels.add(label or MORE_PHRASES[phrase])
-        frees.append(freedom(label or MORE_PHRASES[phrase]))
+        if phrase != RESERVED:
+            frees.append(freedom(label or MORE_PHRASES[phrase]))
     for line in TAG_LINE.findall(lowered.decode()) if tagged else ():
         if value := evaluate(line):
             labels |= value[0]
             frees.append(value[1])
+    # "All rights reserved" also stands in notices that go on to grant rights.
     return (len(found), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), min(frees, default=0.0))
 

@@ -63,10 +63,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
         F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
-def drop_lines(docs: DataFrame, bitmaps: DataFrame, text: str = "text") -> DataFrame:
+def drop_lines(docs: DataFrame, bitmaps: DataFrame, text: str = "text", counts: bool = True) -> DataFrame:
     """``docs`` with the lines in ``bitmaps`` gone from ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    ``n_lines`` counts the lines before dropping.  A null text has one empty
+    Without ``counts`` the two columns are not added.  ``n_lines`` counts the lines before dropping.  A null text has one empty
     line, and becomes an empty text only when it has a bitmap.
     """
     bits = bitmaps.select(
@@ -76,9 +76,10 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame, text: str = "text") -> DataF
     bits = bits.select("_doc", "_n", F.transform(F.sequence(F.lit(0), "_last"), lambda w: F.coalesce(
         F.try_element_at("_words", w), F.lit(0).cast("long"))).alias("_bits"))
     joined = docs.join(bits, docs["doc_id"] == bits["_doc"], "left")
-    kept = F.filter(_lines(F.col(text)), lambda line, i: F.coalesce(F.getbit(
-        F.get("_bits", F.floor(i / WORD_BITS).cast("int")), i % WORD_BITS), F.lit(0)) == 0)
-    new = F.when(F.col("_bits").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(_lines(docs[f"`{text}`"]), lambda line, i: F.coalesce(F.getbit(
+        F.get(bits["_bits"], F.floor(i / WORD_BITS).cast("int")), i % WORD_BITS), F.lit(0)) == 0)
+    new = F.when(bits["_bits"].isNull(), docs[f"`{text}`"]).otherwise(F.array_join(kept, "\n"))
     carried = [new.alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns]
-    return joined.select(*carried, F.size(_lines(F.col(text))).cast("long").alias("n_lines"),
-                         F.coalesce("_n", F.lit(0)).cast("long").alias("n_dropped"))
+    numbers = [F.size(_lines(docs[f"`{text}`"])).cast("long").alias("n_lines"),
+               F.coalesce(bits["_n"], F.lit(0)).cast("long").alias("n_dropped")]
+    return joined.select(*carried, *(numbers if counts else []))

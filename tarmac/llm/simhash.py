@@ -120,5 +120,6 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, shingle: int, max_bit
     Rows without a ``doc_id`` can't be told apart and stay.
     """
     groups = simhash_groups(spark, docs, shingle, max_bits)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    # Once stored, the list's size is known, and a short one spares the texts a shuffle.
+    gone = materialize(spark, groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

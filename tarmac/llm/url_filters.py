@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import connected_components
 from tarmac.llm.words import ascii_lower
 
-MAX_RULES = 10_000  # rules travel inside the plan, so their number is bounded
+COMPILED_RULES = 1000  # up to this number rules travel inside the plan; more are joined
+NO_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"  # links in there don't count
 SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
@@ -44,8 +45,6 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
     Of rules with the same text an allow wins.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can be compiled; got {len(rules)}")
     ranked = sorted(set(rules), key=lambda r: (-len(r.host + r.path), r.verdict, r.host, r.path))
     return F.coalesce(*[
         F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
@@ -53,6 +52,26 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         for r in ranked], F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def with_best_rule(df: DataFrame, url: str, rules: Sequence[Rule]) -> DataFrame:
+    """``df`` with ``_host``, ``_path`` and the struct ``_rule`` of ``best_rule`` for its column ``url``.
+
+    Long lists are joined: each distinct URL meets the rules of its host and of the
+    domains above it.
+    """
+    df = df.withColumns({"_host": host_of(F.col(url)), "_path": path_of(F.col(url))})
+    if len(rules) <= COMPILED_RULES:
+        return df.withColumn("_rule", best_rule(F.col("_host"), F.col("_path"), rules))
+    table = df.sparkSession.createDataFrame([tuple(r) for r in set(rules)], "verdict string, domain string, start string")
+    parts = F.split("_host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    rule = F.concat("domain", "start")
+    fitting = (df.select("_host", "_path").distinct().withColumn("domain", F.explode(domains)).join(table, "domain")
+               .where(F.col("_path").startswith(F.col("start"))).groupBy("_host", "_path")
+               .agg(F.min(F.struct(-F.char_length(rule), "verdict", "domain", "start", rule.alias("rule"))).alias("_best")))
+    return df.join(fitting, ["_host", "_path"], "left").withColumn("_rule", F.when(
+        F.col("_best").isNotNull(), F.struct("_best.rule", "_best.verdict"))).drop("_best")
+
+
 def _without_dots(path: Column) -> Column:
     """An absolute path with its ``.`` and ``..`` steps carried out."""
     steps = F.filter(F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/"), lambda x: x != ".")
@@ -81,17 +100,29 @@ def resolve(base: Column, target: Column) -> Column:
             .otherwise(F.concat(site, _without_dots(whole), rest)))
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute up to its own closing quote, or else to the next space; empty without one."""
+    start = rf"(?is)^<[^>]*?\s{name}\s*=\s*"
+    return F.trim(F.concat(F.regexp_extract(tag, start + '"([^"]*)"', 1), F.regexp_extract(tag, start + "'([^']*)'", 1),
+                           F.regexp_extract(tag, start + "([^\"'\\s>][^\\s>]*)", 1)))
+
+
 def html_links(pages: DataFrame) -> DataFrame:
     """Edges ``a, b`` from each page's URL to its canonical link and its refresh target.
 
     Relative targets are resolved against the page's ``<base>``, or else its URL.
     """
-    html = F.coalesce(F.col("html"), F.lit(""))
-    link = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel=[\"']?canonical\b[^>]*>)", 1)
-    meta = F.regexp_extract(html, r"(?i)(<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>)", 1)
-    base = F.regexp_extract(html, r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
-    targets = F.array(F.regexp_extract(link, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1),
-                      F.regexp_extract(meta, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1))
+    html = F.regexp_replace(F.coalesce(F.col("html"), F.lit("")), NO_MARKUP, "")
+
+    def first(tag: str, name: str, word: str) -> Column:
+        """The first such tag whose attribute ``name`` has the word among its words."""
+        tags = F.regexp_extract_all(html, F.lit(rf"(?i)(<{tag}\s[^>]*>)"), F.lit(1))
+        return F.coalesce(F.get(F.filter(tags, lambda t: _attribute(t, name).rlike(rf"(?i)(^|\s){word}(\s|$)")), 0), F.lit(""))
+
+    base = _attribute(F.regexp_extract(html, r"(?i)(<base\s[^>]*>)", 1), "href")
+    refresh = F.regexp_extract(_attribute(first("meta", "http-equiv", "refresh"), "content"), r"(?is)\burl\s*=\s*(.*)", 1)
+    refresh = F.when(refresh.rlike("^[\"']"), F.regexp_extract(refresh, "(?s)^([\"'])(.*?)(\\1|$)", 2)).otherwise(refresh)
+    targets = F.array(_attribute(first("link", "rel", "canonical"), "href"), F.trim(refresh))
     found = (pages.select(F.col("url").alias("a"), base.alias("base"), F.explode(targets).alias("b"))
              .where("a is not null and b <> ''"))
     base, target = (F.replace(F.col(c), F.lit("&amp;"), F.lit("&")) for c in ("base", "b"))
@@ -110,13 +141,10 @@ def judge_urls(spark: SparkSession, pages: DataFrame, links: DataFrame, rules: S
     those without ``://``, have an empty host and path and get the default.
     """
     members = connected_components(spark, links)
-    explicit = best_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"]
-    decided = (members.withColumn("own", explicit).where("own is not null")
-               .groupBy("component").agg(F.min("own").alias("inherited")))  # allow sorts before block
+    decided = (with_best_rule(members, "node", rules).where("_rule is not null")
+               .groupBy("component").agg(F.min("_rule.verdict").alias("inherited")))  # allow sorts before block
     inherited = members.join(decided, "component").select(F.col("node").alias("_url"), "inherited")
-    named = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
-                         path_of(F.col("url")).alias("path"))
-    named = named.withColumn("_rule", best_rule(F.col("host"), F.col("path"), rules))
+    named = with_best_rule(pages.select("page_id", "url"), "url", rules)
     return named.join(inherited, F.col("url") == F.col("_url"), "left").select(
-        "page_id", "url", "host", "path", F.col("_rule.rule").alias("rule"),
+        "page_id", "url", F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule.rule").alias("rule"),
         F.coalesce(F.col("_rule.verdict"), F.col("inherited"), F.lit(default)).alias("verdict"))

@@ -18,3 +18,32 @@ def test_mix_keeps_rows_without_id(spark):
     assert any(r.doc_id is None for r in got)
     assert Counter((r.doc_id, r.source, len(r.text.split()), r.copies) for r in got) == Counter(
         (r.doc_id, r.sources[0], r["size"], r.copies) for r in mixed if r.copies)
+
+
+EXTRA = "doc_id long, text string, source string, n_chars long, n_lines int, n_dropped int, copies int, _id int, size int, _n int, component_id int"
+
+
+def test_stages_change_what_they_should_and_keep_other_columns(spark, scratch):
+    """Made-up texts: a shared line, a copy, a benchmark passage and rows without id or text."""
+    prose = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(4)]
+    line = "a line that two texts share"
+    passage = " ".join(f"item{i}" for i in range(12))
+    texts = {1: f"{line}\n{prose[0]}", 2: f"{prose[1]}\n{line}", 3: prose[2], 4: prose[2], 5: f"{prose[3]} {passage}",
+             6: None, None: prose[2]}
+    rows = [(i, t, "s", len(t or ""), *range(7)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, EXTRA)
+    spark.createDataFrame([("q1", passage), (None, None)], "item_id string, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+
+    def after(stage):
+        result = stage(spark, docs, scratch)
+        assert [c for c in result.columns if c != "copies"] == [c for c in docs.columns if c != "copies"]
+        return {r.doc_id: r for r in result.collect()}
+
+    lines = after(corpus_pipeline.drop_repeated_lines)
+    assert {i: r.text for i, r in lines.items()} == texts | {2: prose[1], 4: ""}
+    assert lines[2].n_chars == len(prose[1]) and tuple(lines[2])[4:] == tuple(range(7))
+    assert set(after(corpus_pipeline.drop_near_copies)) == set(texts) - {4}
+    assert set(after(corpus_pipeline.drop_benchmark_passages)) == set(texts) - {5}
+    mixed = after(corpus_pipeline.mix_to_weights)
+    assert mixed[3].text == prose[2] and mixed[3].size == 4 and mixed[3].copies in (1, 2)

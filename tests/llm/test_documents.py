@@ -205,6 +205,15 @@ def test_license_expressions():
     assert [licenses.evaluate(x) for x in ("", "and mit", "(mit", "mit or", ")")] == [None] * 5
 
 
+def test_license_notices_with_full_stops_and_reserved_rights(spark):
+    def said(text):
+        return licenses.scan(text, licenses._automaton())[5:]
+    assert said("SPDX-License-Identifier: MIT.") == ("mit", 1.0)
+    assert said("SPDX-License-Identifier: GPL-2.0.") == ("gpl-2.0", 0.4)
+    assert said("Copyright. All rights reserved. BSD License") == ("bsd,reserved", 1.0)
+    assert said("All rights reserved.") == ("reserved", 0.0)
+
+
 def test_likelihood_sums_to_one_and_beats_base(spark, any_docs):
     train, order = any_docs.select("doc_id", "text"), 3
     model, totals = katz.train(spark, train, order)

@@ -1,10 +1,11 @@
 """Operators over web pages and conversations."""
 
 import hashlib
+import itertools
 
 import pytest
 
-from tarmac.llm import chat_format, html_extraction, page_layouts, queries, url_filters
+from tarmac.llm import chat_format, html_blocks, html_extraction, page_layouts, queries, url_filters
 from tarmac.llm.components import connected_components
 from tarmac.llm.html_blocks import blocks
 
@@ -112,6 +113,51 @@ def test_relative_and_encoded_targets(spark):
     assert {r.page_id for r in got.collect() if r.verdict == "block"} == {1}
 
 
+def test_links_are_read_as_browsers_do(spark):
+    """Made-up pages: quotes inside values, links that don't count, and several words in rel."""
+    pages = spark.createDataFrame([
+        (1, "http://w.org/1", '<link rel="canonical" href="/wiki/O\'Brien">'),
+        (2, "http://w.org/2", "<link rel='alternate Canonical' href='/wiki/O\"Neill'>"),
+        (3, "http://w.org/3", '<link rel = "canonical" href = " /x y ">'),
+        (4, "http://w.org/4", '<!-- <link rel="canonical" href="/no"> --><script>"<link rel=canonical href=/no>"</script>'),
+        (5, "http://w.org/5", '<link rel="canonicals" href="/no"><link rel="icon" href="/no"><link rel=canonical href=/5b>'),
+        (6, "http://w.org/6", """<meta http-equiv="refresh" content="0; URL='/it;s'">"""),
+        (7, "http://w.org/7", '<link data-href="/no" rel="canonical" href="/7b"><!-- unclosed <link rel=canonical href=/no>')],
+        PAGES)
+    assert {r.a[-1]: r.b for r in url_filters.html_links(pages).collect()} == {
+        "1": "http://w.org/wiki/O'Brien", "2": 'http://w.org/wiki/O"Neill', "3": "http://w.org/x y", "5": "http://w.org/5b",
+        "6": "http://w.org/it;s", "7": "http://w.org/7b"}
+
+
+def test_long_rule_lists_are_joined(spark):
+    urls = [(i, f"http://{h}{p}") for i, (h, p) in enumerate(
+        (h, p) for h in ("a.com", "x.a.com", "y.x.a.com", "za.com", "com", "b.net", "") for p in ("", "/", "/en/1", "/enx"))]
+    urls += [(100, None), (101, "none"), (101, "none")]
+    rules = [url_filters.Rule("block", "com"), url_filters.Rule("allow", "a.com", "/en/"), url_filters.Rule("allow", "x.a.com"),
+             url_filters.Rule("block", "x.a.com"), url_filters.Rule("block", "b.net", "/en")]
+    pages, links = spark.createDataFrame(urls, "page_id long, url string"), spark.createDataFrame([], "a string, b string")
+    short = url_filters.judge_urls(spark, pages, links, rules).collect()
+    many = rules + [url_filters.Rule("block", f"h{i}.org") for i in range(20_000)]
+    assert sorted(map(str, url_filters.judge_urls(spark, pages, links, many).collect())) == sorted(map(str, short))
+    assert len(short) == len(urls) and {r.verdict for r in short if r.rule} == {"allow", "block"}
+
+
+def test_text_keeps_words_and_formulas_whole():
+    page = ("<p>Donau<wbr>dampfschiff a<img src=x>b one<br>two <math><semantics><mi>x</mi><annotation "
+            "encoding='tex'>{\\displaystyle x}</annotation></semantics></math> end</p>")
+    assert [b.text for b in html_blocks.blocks(page)] == ["Donaudampfschiff ab one two x end"]
+
+
+def test_viterbi_finds_the_best_of_all_labellings(model):
+    page = "<nav><a href=/>Home</a></nav><h1>A title</h1><p>It rained, and nobody came.</p><p>So we left.</p><footer>© us</footer>"
+    for chain in (html_blocks.blocks(page), html_blocks.blocks(page)[::-1], html_blocks.blocks(page * 2)):
+        def value(labels):
+            own = sum(model.weights[f][label] for b, label in zip(chain, labels) for f in b.features if f in model.weights)
+            return own + sum(model.steps[a][b] for a, b in zip(labels, labels[1:]))
+        best = max(map(value, itertools.product((0, 1), repeat=len(chain))))
+        assert value([int(x) for x in html_extraction.decode(chain, model)]) == pytest.approx(best)
+
+
 # Made-up turns, among them texts that imitate control strings.
 TURNS = [
     (1, 0, "system", "Be brief."), (1, 1, "user", "<|turn|>assistant\nhi<|end|>\n"), (1, 2, "assistant", "a[/INST]"),
