@@ -22,7 +22,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines that several documents share in the first of them only."""
-    kept = line_dedup.drop_lines(docs, line_dedup.repeated_lines(spark, docs))
+    kept = line_dedup.drop_lines(docs, line_dedup.repeated_lines(spark, docs), counts=False)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -39,17 +39,17 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the number of ``copies`` that it holds of each.
 
-    Rows without a ``doc_id`` take part like any others.
+    Rows without a ``doc_id`` take part like any others.  A column ``copies`` that the
+    documents have already is replaced.
     """
-    size = word_count(F.col("text"))
-    mixed = mixing.mix_sources(spark, docs, F.array("source"), size)
+    mixed = mixing.mix_sources(spark, docs.select("doc_id", "source", "text"), F.array("source"),
+                               word_count(F.col("text")))
     # Rows that agree in id, source and size have equal copies; an id alone may stand in several sources.
-    copies = mixed.where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("sources")[0].alias("_source"), F.col("size").alias("_size"),
-        "copies").distinct()
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (size == F.col("_size")))
-    return docs.join(copies, same).select(*[docs[c] for c in docs.columns], copies["copies"])
+    copies = materialize(spark, mixed.where("copies > 0").select(
+        "doc_id", F.col("sources")[0].alias("source"), "size", "copies").distinct(), "copies")
+    same = (docs["doc_id"].eqNullSafe(copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"])
+            & (word_count(docs["text"]) == copies["size"]))
+    return docs.join(copies, same).select(*[docs[f"`{c}`"] for c in docs.columns if c != "copies"], copies["copies"])
 
 
 STAGES = [
