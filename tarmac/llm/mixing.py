@@ -5,45 +5,49 @@ of sources that they belong to, and tokens flow from these sets to the sources'
 quotas.  The first use of a token is cheap and each repetition costs more, so
 that nothing is repeated while unused text could fill the quota.  The flow says
 how much of each set to use; documents are then taken in a seeded order.
+
+Sources that share no document don't affect each other's flow.  One on its own
+needs none, and each group of overlapping sources is solved in a task of its own.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.components import connected_components
+from tarmac.llm.merkle import numbered
 from tarmac.sinks.storage import materialize
 
-MAX_SETS = 100_000    # source sets that the flow is solved for on one machine
 BUCKETS = 1024
 FEW = 256             # documents among which the end of a share is settled one by one
 ORDER_BITS = 60
 
 
-def _null_last(source: str | None) -> tuple[bool, str]:
-    return source is None, source or ""
-
-
-def share_out(sizes: Mapping, weights: Mapping, total: float, most: float) -> dict:
-    """Targets that split ``total`` by weight, none above ``most`` times its source's size.
+def share_out(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """``sources`` (``size, weight``) with the ``target`` of each.
 
-    What a source can't take is split again among the others.
+    The targets split ``total`` by weight, and none is above ``most`` times its
+    source's size.  What a source can't take is split again among the others.
     """
-    targets: dict = {}
-    open_sources = [s for s in sizes if weights[s] > 0]
-    while open_sources:
-        left = total - sum(targets.values())
-        weight = sum(weights[s] for s in open_sources)
-        share = {s: left * weights[s] / weight for s in open_sources}
-        full = [s for s in open_sources if share[s] > most * sizes[s]]
-        if not full:
-            return {s: 0.0 for s in sizes} | targets | share
-        targets |= {s: float(most * sizes[s]) for s in full}
-        open_sources = [s for s in open_sources if s not in targets]
-    return {s: 0.0 for s in sizes} | targets
+    limit = most * F.col("size")
+    left, weight, known = total, None, -1
+    while True:
+        full = F.lit(False) if weight is None else F.lit(left) * F.col("weight") / F.lit(weight) > limit
+        taken, weight_left, n = sources.agg(F.sum(F.when(full, limit)), F.sum(F.when(~full, F.col("weight"))),
+                                            F.count_if(full)).first()
+        if n == known or not weight_left:
+            break
+        left, weight, known = total - float(taken or 0), float(weight_left), n
+    if weight is None:
+        return sources.withColumn("target", F.lit(0.0))
+    share = F.lit(left) * F.col("weight") / F.lit(weight)
+    return sources.withColumn("target", F.least(share, limit.cast("double")))
 
 
 def route(capacity: Sequence[int], members: Sequence[Sequence], quotas: Mapping, repeats: int) -> list[int]:
@@ -114,55 +118,82 @@ def _fitting(docs: Sequence[tuple[int, int]], wanted: int) -> list[int]:
     return sorted(place for place, _ in taken)
 
 
-def _seeded_part(spark: SparkSession, sized: DataFrame, wanted: Mapping[int, int]) -> DataFrame:
-    """Columns ``set, below, also``: per set, the seeded order's part that makes up ``wanted`` tokens.
+def _use(spark: SparkSession, sets: DataFrame, sources: DataFrame, repeats: int) -> DataFrame:
+    """Columns ``set, used``: tokens to use of each of the ``sets`` (``set, size, members``).
+
+    ``members`` are the ids of ``sources`` (``id, target``).
+    """
+    alone = sets.where(F.size("members") == 1).select("set", "size", F.col("members")[0].alias("id"))
+    shared = sets.where(F.size("members") > 1)
+    limits = sources.select("id", F.bround("target").cast("long").alias("quota"))
+    groups = None
+    if not shared.isEmpty():
+        links = shared.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
+        groups = materialize(spark, connected_components(spark, links), "source-groups")
+        alone = alone.join(groups, alone["id"] == groups["node"], "left_anti")
+    used = alone.join(limits, "id").select("set", F.least("quota", F.col("size") * repeats).alias("used"))
+    if groups is None:
+        return used
+
+    def flow(rows: pd.DataFrame) -> pd.DataFrame:
+        members = [m.tolist() for m in rows["members"]]
+        order = sorted(range(len(rows)), key=lambda i: members[i])
+        quotas = {s: q for m, quota in zip(members, rows["quotas"]) for s, q in zip(m, quota)}
+        sent = route([int(rows["size"].iloc[i]) for i in order], [members[i] for i in order], quotas, repeats)
+        return pd.DataFrame({"set": rows["set"].iloc[order].to_numpy(), "used": sent})
+
+    of_group = (sets.select("set", "size", F.explode("members").alias("id")).join(groups.withColumnRenamed("node", "id"), "id")
+                .join(limits, "id").groupBy("component", "set", "size")
+                .agg(F.sort_array(F.collect_list(F.struct("id", "quota"))).alias("m"))
+                .select("component", "set", "size", F.col("m.id").alias("members"), F.col("m.quota").alias("quotas")))
+    return used.unionByName(of_group.groupBy("component").applyInPandas(flow, "set long, used long"))
+
+
+def _seeded_part(spark: SparkSession, sized: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Columns ``set, below, also``: per set, the seeded order's part that makes up ``left`` tokens.
 
     Documents whose ``place`` is under ``below`` are in, and so are the places
     listed in ``also``.  Each pass splits the range in which the share ends into
     buckets, until few documents are left in it, which are settled one by one.
     """
-    ends = {i: (0, 1 << ORDER_BITS, tokens) for i, tokens in wanted.items()}  # from, to, still wanted
-    few: dict[int, list] = {}
-    while ends:
-        bounds = spark.createDataFrame([(i, low, max(1, (high - low) // BUCKETS), high)
-                                        for i, (low, high, _) in ends.items()],
-                                       "set int, low long, width long, high long")
-        inside = sized.join(F.broadcast(bounds), "set").where("place >= low and place < high")
-        rows = (inside.groupBy("set", F.expr("(place - low) div width").alias("bucket"))
-                .agg(F.sum("size").alias("size"), F.countDistinct("place").alias("n")).collect())
-        found: dict[int, list] = {i: [] for i in ends}
-        for r in rows:
-            found[r["set"]].append((r["bucket"], r["size"], r["n"]))
-        for i, (low, high, left) in list(ends.items()):
-            width = max(1, (high - low) // BUCKETS)
-            buckets = sorted(found[i])
-            at = n = 0
-            if sum(b[2] for b in buckets) > FEW:
-                while at < len(buckets) and buckets[at][1] <= left:
-                    left -= buckets[at][1]
-                    at += 1
-            # The range goes on past the bucket in which the share ends, so that
-            # there are enough documents to choose from.
-            start, end = (low + buckets[at][0] * width if at < len(buckets) else high), high
-            for bucket, _, more in buckets[at:]:
-                if n and n + more > FEW:
-                    end = low + bucket * width
-                    break
-                n += more
-            if n > FEW:
-                ends[i] = (start, end, left)
-            else:
-                few[i] = [start, end, left]
-                del ends[i]
-    bounds = spark.createDataFrame([(i, low, high) for i, (low, high, _) in few.items()],
-                                   "set int, low long, high long")
-    last = (sized.join(F.broadcast(bounds), "set").where("place >= low and place < high")
-            .groupBy("set", "place").agg(F.sum("size").alias("size")).orderBy("set", "place").collect())
-    docs: dict[int, list] = {i: [] for i in few}
-    for r in last:
-        docs[r["set"]].append((r["place"], r["size"]))
-    return spark.createDataFrame([(i, few[i][0], _fitting(docs[i], few[i][2])) for i in few],
-                                 "set int, below long, also array<long>")
+    ends = wanted.select("set", F.lit(0).cast("long").alias("low"), F.lit(1 << ORDER_BITS).alias("high"), "left")
+    settled = []
+    by_bucket = Window.partitionBy("set").orderBy("bucket")
+    width = F.greatest(F.lit(1), F.expr(f"(high - low) div {BUCKETS}"))
+    while True:
+        buckets = (sized.join(ends, "set").where("place >= low and place < high")
+                   .withColumn("width", width)
+                   .groupBy("set", "low", "high", "left", F.expr("(place - low) div width").alias("bucket"))
+                   .agg(F.sum("size").alias("size"), F.countDistinct("place").alias("n")))
+        buckets = buckets.select("*", (F.sum("size").over(by_bucket) <= F.col("left")).alias("fits"),
+                                 F.sum("n").over(Window.partitionBy("set")).alias("all"))
+        buckets = buckets.withColumn("skipped", F.col("fits") & (F.col("all") > FEW))
+        # The range goes on past the bucket in which the share ends, so that there
+        # are enough documents to choose from.
+        rest = F.when(~F.col("skipped"), F.col("n")).otherwise(0)
+        buckets = buckets.withColumn("so_far", F.sum(rest).over(by_bucket))
+        inside = ~F.col("skipped") & ((F.col("so_far") == F.col("n")) | (F.col("so_far") <= FEW))
+        start = F.col("low") + F.col("bucket") * width
+        ranges = materialize(spark, buckets.groupBy("set").agg(
+            F.coalesce(F.min(F.when(inside, start)), F.first("high")).alias("low"),
+            F.coalesce(F.min(F.when(~F.col("skipped") & ~inside, start)), F.first("high")).alias("high"),
+            (F.first("left") - F.sum(F.when(F.col("skipped"), F.col("size")).otherwise(0))).alias("left"),
+            F.sum(F.when(inside, F.col("n")).otherwise(0)).alias("n")), "ranges")
+        settled.append(ranges.where(F.col("n") <= FEW).drop("n"))
+        ends = ranges.where(F.col("n") > FEW).drop("n")
+        if ends.isEmpty():
+            break
+    few = materialize(spark, reduce(DataFrame.unionByName, settled), "settled")
+
+    @F.udf("array<long>", useArrow=True)
+    def fitting(docs, left):
+        return _fitting([(d["place"], d["size"]) for d in docs], left)
+
+    last = (sized.join(few, "set").where("place >= low and place < high").groupBy("set", "left", "place")
+            .agg(F.sum("size").alias("size")).groupBy("set", "left")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("docs"))
+            .select("set", fitting("docs", "left").alias("also")))
+    return few.select("set", F.col("low").alias("below")).join(last, "set", "left")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sources: Column, size: Column,
@@ -184,27 +215,30 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sources: Column, size: Col
     sized = materialize(spark, docs.select(
         F.col(key).alias("key"), F.array_distinct(sources).alias("sources"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"), place.alias("place")), "sizes")
-    sets = sized.groupBy("sources").agg(F.sum("size").alias("size")).limit(MAX_SETS + 1).collect()
-    if len(sets) > MAX_SETS:
-        raise ValueError(f"documents belong to more than {MAX_SETS} different sets of sources")
-    sets = sorted(sets, key=lambda r: list(map(_null_last, r["sources"])))
-    sizes: dict = {}
-    for r in sets:
-        for s in r["sources"]:
-            sizes[s] = sizes.get(s, 0) + r["size"]
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=_null_last))}
-    targets = share_out(sizes, weight, share * sum(r["size"] for r in sets), most)
-    used = route([r["size"] for r in sets], [r["sources"] for r in sets], targets, most)
-
-    table = spark.createDataFrame(
-        [(i, r["sources"], sizes[r["sources"][0]], float(targets[r["sources"][0]]),
-          used[i] // r["size"] if r["size"] else 1) for i, r in enumerate(sets) if r["sources"]],
-        "set int, sources array<string>, source_size long, target double, full int")
-    named = sized.join(F.broadcast(table), sized["sources"].eqNullSafe(table["sources"]), "left").drop(table["sources"])
-    part = _seeded_part(spark, named.select("set", "size", "place"), {
-        i: used[i] % r["size"] for i, r in enumerate(sets) if r["size"]})
+    sets = materialize(spark, sized.where(F.size("sources") > 0).groupBy("sources").agg(
+        F.sum("size").alias("size")).withColumn("set", F.monotonically_increasing_id()), "source-sets")
+    each = sets.select("set", "size", F.explode("sources").alias("source"))
+    ranked = numbered(spark, each.groupBy("source").agg(F.sum("size").alias("size")).select(
+        F.col("source").isNull().alias("unnamed"), "source", "size"), "unnamed", "source")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    named = materialize(spark, share_out(materialize(spark, ranked.select(
+        F.col("place").alias("id"), "source", "size", weight.alias("weight")), "sources"), share * total, most), "targets")
+
+    ids = each.join(named.select("id", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source")))
+    members = ids.groupBy("set", "size").agg(F.sort_array(F.collect_list("id")).alias("members"))
+    members = materialize(spark, members, "members")
+    used = materialize(spark, _use(spark, members, named, most).join(sets, "set"), "used")
+    full = F.when(F.col("size") > 0, F.expr("used div greatest(size, 1)")).otherwise(1)
+    first = named.select(F.col("source").alias("_first"), F.col("size").alias("source_size"), "target")
+    table = used.select("set", F.col("sources").alias("_sources"), full.alias("full"), F.when(
+        F.col("size") > 0, F.col("used") % F.greatest("size", F.lit(1))).alias("left"))
+    table = materialize(spark, table.join(first, F.col("_sources")[0].eqNullSafe(F.col("_first"))).drop("_first"), "quotas")
+    placed = sized.join(table, F.col("sources").eqNullSafe(F.col("_sources")), "left").drop("_sources")
+    part = materialize(spark, _seeded_part(spark, placed.select("set", "size", "place"),
+                                           table.where("left is not null").select("set", "left")), "shares")
     extra = (F.col("place") < F.col("below")) | F.array_contains("also", F.col("place"))
     copies = F.coalesce("full", F.lit(0)) + F.when(extra & (F.col("size") > 0), 1).otherwise(0)
-    return (named.join(F.broadcast(part), "set", "left").withColumn("copies", copies)
+    return (placed.join(part, "set", "left").withColumn("copies", copies.cast("int"))
             .select(F.col("key").alias(key), "sources", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken"), "copies"))

@@ -1,6 +1,7 @@
 """Operators over documents against plain Python versions of the same results."""
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -311,6 +312,44 @@ def test_flow_serves_overlapping_sources():
     assert mixing.route([10, 0], [["a"], ["b"]], {"a": 50, "b": 5}, 2) == [20, 0]
 
 
+def test_flows_are_cheapest_of_all():
+    """Small random flows against every way to use the sets up to twice."""
+    rng = random.Random(9)
+
+    def can_serve(used, members, quotas):
+        """Whether some split of each set's tokens among its sources keeps all quotas."""
+        return all(sum(u for u, m in zip(used, members) if set(m) <= set(some)) <= sum(quotas[s] for s in some)
+                   for n in range(1, 4) for some in itertools.combinations("abc", n))
+
+    for _ in range(60):
+        members = [rng.sample("abc", rng.randrange(1, 4)) for _ in range(3)]
+        capacity = [rng.randrange(4) for _ in members]
+        quotas = {s: rng.randrange(7) for s in "abc"}
+
+        def worth(used):
+            return sum(used), -sum(max(0, u - c) for u, c in zip(used, capacity))
+        got = mixing.route(capacity, members, quotas, 2)
+        ways = itertools.product(*[range(2 * c + 1) for c in capacity])
+        assert can_serve(got, members, quotas)
+        assert worth(got) == max(worth(w) for w in ways if can_serve(w, members, quotas))
+
+
+def test_many_sources_and_overlapping_ones(spark):
+    many = spark.range(200_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("site"), "id").alias("source"))
+    size = F.col("doc_id") % 5
+    rows = mixing.mix_sources(spark, many, F.array("source"), size).agg(
+        F.count("*"), F.count_if(~(F.col("target") - F.col("taken")).between(-1, F.col("size") + 1)),
+        F.count_if(F.col("taken") > 2 * F.col("size")), F.countDistinct("sources"), F.sum("target"), F.sum("size")).first()
+    assert tuple(rows)[:4] == (200_000, 0, 0, 200_000) and rows[4] == pytest.approx(1.5 * rows[5])
+    both = spark.createDataFrame([(i, ["a", "b"] if i < 50 else ["a"] if i < 100 else ["c"]) for i in range(150)],
+                                 "doc_id long, sources array<string>")
+    taken = collections.Counter()
+    for r in mixing.mix_sources(spark, both, F.col("sources"), F.lit(10), weights=(1, 1, 1), share=1).collect():
+        taken[tuple(r.sources)] += r.taken
+    # a and b want 500 words each and c as much; all text is used once.
+    assert taken == {("a", "b"): 500, ("a",): 500, ("c",): 500}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     index = decontamination.build_index(spark, none.select("doc_id", "text"))
