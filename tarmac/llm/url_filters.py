@@ -19,7 +19,8 @@ from tarmac.llm.components import connected_components
 from tarmac.llm.words import ascii_lower
 
 COMPILED_RULES = 1000  # up to this number rules travel inside the plan; more are joined
-NO_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"  # links in there don't count
+# Tags with links.  Comments and scripts match first, so that tags in there don't count.
+LINK_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<(?:link|meta|base)\s[^>]*>"
 SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
@@ -112,14 +113,18 @@ def html_links(pages: DataFrame) -> DataFrame:
 
     Relative targets are resolved against the page's ``<base>``, or else its URL.
     """
-    html = F.regexp_replace(F.coalesce(F.col("html"), F.lit("")), NO_MARKUP, "")
+    tags = F.regexp_extract_all(F.coalesce(F.col("html"), F.lit("")), F.lit(LINK_TAGS), F.lit(0))
+    pages = pages.select("url", F.filter(tags, lambda t: t.rlike("(?i)^<(link|meta|base)")).alias("tags"))
 
-    def first(tag: str, name: str, word: str) -> Column:
-        """The first such tag whose attribute ``name`` has the word among its words."""
-        tags = F.regexp_extract_all(html, F.lit(rf"(?i)(<{tag}\s[^>]*>)"), F.lit(1))
-        return F.coalesce(F.get(F.filter(tags, lambda t: _attribute(t, name).rlike(rf"(?i)(^|\s){word}(\s|$)")), 0), F.lit(""))
+    def first(tag: str, name: str = "", word: str = "") -> Column:
+        """The first such tag, whose attribute ``name`` has the word among its words."""
+        def fits(t: Column) -> Column:
+            named = t.rlike(rf"(?i)^<{tag}\s")
+            return named & _attribute(t, name).rlike(rf"(?i)(^|\s){word}(\s|$)") if name else named
 
-    base = _attribute(F.regexp_extract(html, r"(?i)(<base\s[^>]*>)", 1), "href")
+        return F.coalesce(F.get(F.filter("tags", fits), 0), F.lit(""))
+
+    base = _attribute(first("base"), "href")
     refresh = F.regexp_extract(_attribute(first("meta", "http-equiv", "refresh"), "content"), r"(?is)\burl\s*=\s*(.*)", 1)
     refresh = F.when(refresh.rlike("^[\"']"), F.regexp_extract(refresh, "(?s)^([\"'])(.*?)(\\1|$)", 2)).otherwise(refresh)
     targets = F.array(_attribute(first("link", "rel", "canonical"), "href"), F.trim(refresh))
