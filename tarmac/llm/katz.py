@@ -36,7 +36,8 @@ from tarmac.sinks.storage import materialize, remove_own
 TRUSTED = 5   # counts above this are not discounted
 END = b"\n"   # no word contains white space
 SLICES = 4
-BATCH_CHARS = 16_000_000
+SCORED_SLICES = 2   # a divisor of SLICES; scoring shuffles less than counting
+BATCH_CHARS = 6_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +76,7 @@ def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return key
 
 
-def _grams(texts: pa.Array, order: int, part: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _grams(texts: pa.Array, order: int, part: int, slices: int = SLICES) -> Iterator[tuple[np.ndarray, ...]]:
     """Per length, the n-grams of one slice: text number, key, context, last token, suffix.
 
     The n-grams of a slice are those whose context, or word if they have none, falls in it.
@@ -89,7 +90,7 @@ def _grams(texts: pa.Array, order: int, part: int) -> Iterator[tuple[np.ndarray,
             text, keys, _, last, _ = grams
             at = np.flatnonzero(text[1:] == text[:-1])
             grams = text[at], _longer(keys[at], last[at + 1]), keys[at], last[at + 1], keys[at + 1]
-        mine = grams[1 if n == 1 else 2].view(np.int64) % SLICES == part
+        mine = grams[1 if n == 1 else 2].view(np.int64) % slices == part
         yield tuple(a[mine] for a in grams)
 
 
@@ -238,7 +239,7 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
             for batch in batches:
                 for piece in _pieces(batch):
                     ids = piece.column("doc_id")
-                    for n, (text, keys, *_) in enumerate(_grams(piece.column("text"), order, part), 1):
+                    for n, (text, keys, *_) in enumerate(_grams(piece.column("text"), order, part, SCORED_SLICES), 1):
                         if not len(keys):
                             continue
                         by_text = np.lexsort((keys, text))
@@ -256,8 +257,8 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
     known = F.when(F.col("base").isNotNull(), F.col("tokens")).otherwise(0)
     sums = []
     with shuffles_freed(spark):
-        for part in range(SLICES):
-            of_slice = values.where(F.col("slice") == part).drop("slice")
+        for part in range(SCORED_SLICES):
+            of_slice = values.where(F.col("slice") % SCORED_SLICES == part).drop("slice")
             sums.append(materialize(
                 spark, docs.select("doc_id", "text").mapInArrow(occurrences(part), schema).join(of_slice, "key", "left")
                 .groupBy("doc_id").agg(
