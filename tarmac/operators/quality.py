@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import all_present, iso_weekday
+from tarmac.functions.columns import all_present, code_present, iso_weekday
 from tarmac.schema import MEAN_DELAY_ANALYSES
 
 
@@ -54,3 +54,15 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         *[filled(F.upper(F.trim(c))).alias(c) for c in ("origin", "dest")],
         *[number(c).alias(c) for c in ("dep_delay", "arr_delay")])
     return cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def unknown_codes(used: DataFrame, known: DataFrame) -> DataFrame:
+    """Codes in ``used`` (``table_name, code``) that ``known`` (``code``, distinct) lacks, and how often they occur.
+
+    Case and blanks matter.  ``meant`` is the code in upper case without surrounding
+    spaces, if that is known.  Missing and empty codes are skipped.
+    """
+    counted = used.where(code_present("code")).groupBy("table_name", "code").agg(F.count(F.lit(1)).alias("n_uses"))
+    unknown = counted.join(known, "code", "left_anti").withColumn("_tidy", F.trim(F.upper("code")))
+    return unknown.join(known.select(F.col("code").alias("_tidy"), F.col("code").alias("meant")), "_tidy", "left").select(
+        "table_name", "code", "n_uses", "meant")

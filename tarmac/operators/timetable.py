@@ -6,7 +6,7 @@ arrives on the next day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import minute_of
@@ -16,6 +16,7 @@ from tarmac.sinks.storage import materialize
 
 HEADERS = ["FlightDate", "CRSDepTime", "CRSArrTime", "UniqueCarrier", "FlightNum", "Origin", "Dest",
            "DepDelay", "ArrDelay"]
+AIRCRAFT_HEADERS = ["TailNum", "FlightDate", "CRSDepTime", "DepDelay", "FlightNum", "Origin", "Dest", "Cancelled"]
 DAY = 1440
 MIN_TRANSFER, MAX_TRANSFER = 45, 180
 
@@ -139,3 +140,29 @@ def earliest_journeys(spark: SparkSession, flights: DataFrame, requests: DataFra
         F.date_from_unix_date(F.floor(arrives / DAY).cast("int")).alias("arr_date"),
         (F.floor(minute / 60) * 100 + minute % 60).cast("int").alias("arr_time"),
         F.col("journey.n_flights").alias("n_flights"), F.col("journey.flights").alias("flights"))
+
+
+def aircraft_days(raw: DataFrame) -> DataFrame:
+    """Per aircraft and day: flights, and minutes between its first and last actual departure.
+
+    ``raw`` is archive text with ``AIRCRAFT_HEADERS``.  Every day from an aircraft's
+    first to its last flight has a row; on idle days ``n_flights`` is 0 and
+    ``minutes_between`` null.  Flights that were cancelled, or lack the aircraft or a
+    usable date, time or delay, are left out, and repeated rows count once.
+    """
+    cancelled = F.coalesce(parse_number("Cancelled") == 1, F.lit(False))
+    flown = raw.where(~cancelled).select(
+        empty_to_null("TailNum").alias("tail_num"), parse_date("FlightDate").alias("flight_date"),
+        parse_clock("CRSDepTime").alias("time"), parse_number("DepDelay").alias("delay"), "FlightNum", "Origin", "Dest")
+    flown = flown.dropna(subset=["tail_num", "flight_date", "time", "delay"]).distinct()
+    left = F.floor(F.col("time") / 100) * 60 + F.col("time") % 100 + F.col("delay")
+    days = flown.groupBy("tail_num", "flight_date").agg(
+        F.count(F.lit(1)).alias("n_flights"), (F.max(left) - F.min(left)).alias("minutes_between"))
+    # Each day also stands for the idle ones up to the next.
+    following = F.lead("flight_date").over(Window.partitionBy("tail_num").orderBy("flight_date"))
+    spans = days.withColumn("until", F.coalesce(F.date_sub(following, 1), "flight_date")).withColumn(
+        "day", F.explode(F.sequence("flight_date", "until")))
+    active = F.col("day") == F.col("flight_date")
+    return spans.select("tail_num", F.col("day").alias("flight_date"),
+                        F.when(active, F.col("n_flights")).otherwise(0).alias("n_flights"),
+                        F.when(active, F.col("minutes_between")).alias("minutes_between"))

@@ -7,6 +7,8 @@ source (such a table or a folder tree on storage) and write their outputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from tarmac.functions.columns import round2
 from tarmac.functions.parsing import empty_to_null, parse_date, parse_int, parse_number
 from tarmac.operators import itineraries as itin
 from tarmac.operators import legs as leg_ops
+from tarmac.operators import timetable
+from tarmac.operators.quality import unknown_codes
 from tarmac.schema import LEG_HEADERS
 from tarmac.sinks.storage import materialize
 from tarmac.sinks.text import csv_line
-from tarmac.sources import archives
-from tarmac.sources.tables import archive_files, trip_requests
+from tarmac.sources import archives, feed
+from tarmac.sources.tables import archive_files, feed_lines, flight_records, trip_requests
 
 LEG_YEAR = 2008
 
@@ -172,3 +176,24 @@ def knock_on(files: DataFrame) -> DataFrame:
 def late_aircraft_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late aircraft leave each airport again after late and after punctual arrivals."""
     return knock_on(_files(spark, data_dir))
+
+
+def aircraft_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights of every aircraft on each day, idle days included, and the time between first and last."""
+    return timetable.aircraft_days(archives.archive_rows(_files(spark, data_dir), timetable.AIRCRAFT_HEADERS))
+
+
+def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport codes in flights, messages and requests that no archive has, with the one probably meant."""
+    def codes(table: DataFrame, *columns: str) -> DataFrame:
+        return table.select(F.explode(F.array(*columns)).alias("code"))
+
+    known = codes(archives.archive_rows(_files(spark, data_dir), ["Origin", "Dest"]), "Origin", "Dest")
+    known = materialize(spark, known.where("code <> ''").distinct(), "airport-codes")
+    tables = {
+        "flight_records": codes(flight_records(spark, data_dir), "origin", "dest"),
+        "feed_lines": codes(feed.decode_flight_lines(feed_lines(spark, data_dir)), "origin", "dest"),
+        "trip_requests": codes(trip_requests(spark, data_dir), "origin", "stopover", "dest"),
+    }
+    used = [table.select(F.lit(name).alias("table_name"), "code") for name, table in tables.items()]
+    return unknown_codes(reduce(DataFrame.unionByName, used), known)

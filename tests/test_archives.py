@@ -48,7 +48,7 @@ def _text(s):
     return None if s in (None, "") else s
 
 
-def brute_rows(files):
+def brute_rows(files, headers=HEADERS):
     """(path, {header: text}) for every data row of every readable zip."""
     for path, content in files:
         try:
@@ -63,7 +63,7 @@ def brute_rows(files):
             header, body = rows[0], rows[1:]
             for r in body:
                 yield path, {h: (r[header.index(h)] if h in header and header.index(h) < len(r)
-                                 else None) for h in HEADERS}
+                                 else None) for h in headers}
 
 
 def _year(path):
