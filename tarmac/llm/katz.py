@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tarmac.llm.scratch import shuffles_freed
 from tarmac.session import work_dir
@@ -36,7 +36,6 @@ from tarmac.sinks.storage import materialize, remove_own
 TRUSTED = 5   # counts above this are not discounted
 END = b"\n"   # no word contains white space
 SLICES = 4
-SCORED_SLICES = 2   # a divisor of SLICES; scoring shuffles less than counting
 BATCH_CHARS = 6_000_000
 
 
@@ -76,7 +75,7 @@ def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return key
 
 
-def _grams(texts: pa.Array, order: int, part: int, slices: int = SLICES) -> Iterator[tuple[np.ndarray, ...]]:
+def _grams(texts: pa.Array, order: int, part: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per length, the n-grams of one slice: text number, key, context, last token, suffix.
 
     The n-grams of a slice are those whose context, or word if they have none, falls in it.
@@ -90,7 +89,7 @@ def _grams(texts: pa.Array, order: int, part: int, slices: int = SLICES) -> Iter
             text, keys, _, last, _ = grams
             at = np.flatnonzero(text[1:] == text[:-1])
             grams = text[at], _longer(keys[at], last[at + 1]), keys[at], last[at + 1], keys[at + 1]
-        mine = grams[1 if n == 1 else 2].view(np.int64) % slices == part
+        mine = grams[1 if n == 1 else 2].view(np.int64) % SLICES == part
         yield tuple(a[mine] for a in grams)
 
 
@@ -231,41 +230,43 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
     document made of several texts.
     """
     spark = docs.sparkSession
-    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType),
-                         *StructType.fromDDL("key long, times int, tokens int").fields])
+    schema = StructType([*StructType.fromDDL("key long, word boolean, times array<int>").fields,
+                         StructField("doc_id", ArrayType(docs.schema["doc_id"].dataType))])
 
     def occurrences(part: int):
+        """Each n-gram of a run of texts once, with the texts that hold it."""
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in _pieces(batch):
                     ids = piece.column("doc_id")
-                    for n, (text, keys, *_) in enumerate(_grams(piece.column("text"), order, part, SCORED_SLICES), 1):
-                        if not len(keys):
-                            continue
-                        by_text = np.lexsort((keys, text))
-                        text, keys = text[by_text], keys[by_text]
-                        first = np.flatnonzero(np.concatenate(
-                            [[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
+                    for n, (text, keys, *_) in enumerate(_grams(piece.column("text"), order, part), 1):
+                        by_key = np.argsort(keys, kind="stable")   # texts stay in order
+                        text, keys = text[by_key], keys[by_key]
+                        other = np.diff(keys, prepend=~keys[:1]) != 0
+                        first = np.flatnonzero(other | (np.diff(text, prepend=-1) != 0))
                         times = np.diff(first, append=len(keys)).astype(np.int32)
+                        starts = np.flatnonzero(other[first])
+                        bounds = pa.array(np.append(starts, len(first)).astype(np.int32))
                         yield pa.RecordBatch.from_arrays(
-                            [ids.take(pa.array(text[first])), pa.array(keys[first].view(np.int64)), pa.array(times),
-                             pa.array(times if n == 1 else np.zeros_like(times))], [f.name for f in schema])
+                            [pa.array(keys[first][starts].view(np.int64)), pa.array(np.full(len(starts), n == 1)),
+                             pa.ListArray.from_arrays(bounds, pa.array(times)),
+                             pa.ListArray.from_arrays(bounds, ids.take(pa.array(text[first])))],
+                            [f.name for f in schema])
         return found
 
     base = math.log10(totals["tokens"] + totals["types"] + 1)
-    values = model.select("key", "gain", "slice", F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
-    known = F.when(F.col("base").isNotNull(), F.col("tokens")).otherwise(0)
+    values = model.select("key", F.col("gain").cast("double").alias("gain"), "slice",
+                          F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
     sums = []
     with shuffles_freed(spark):
-        for part in range(SCORED_SLICES):
-            of_slice = values.where(F.col("slice") % SCORED_SLICES == part).drop("slice")
-            sums.append(materialize(
-                spark, docs.select("doc_id", "text").mapInArrow(occurrences(part), schema).join(of_slice, "key", "left")
-                .groupBy("doc_id").agg(
-                    F.sum("tokens").alias("n_tokens"), F.sum(known).alias("n_known"),
-                    F.sum(F.coalesce(F.col("times") * F.col("base"), F.lit(0.0))).alias("base"),
-                    F.sum(F.coalesce(F.col("times") * F.col("gain").cast("double"), F.lit(0.0))).alias("gains")),
-                "scores"))
+        for part in range(SLICES):
+            grams = docs.select("doc_id", "text").mapInArrow(occurrences(part), schema)
+            valued = grams.join(values.where(F.col("slice") == part), "key", "left").select(
+                F.col("word").cast("int").alias("word"), (F.col("word") & F.col("base").isNotNull()).cast("int").alias("known"),
+                *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("base", "gain")], F.inline(F.arrays_zip("doc_id", "times")))
+            sums.append(materialize(spark, valued.groupBy("doc_id").agg(*[
+                F.sum(F.col("times") * F.col(c)).alias(name) for c, name in
+                [("word", "n_tokens"), ("known", "n_known"), ("base", "base"), ("gain", "gains")]]), "scores"))
     summed = reduce(DataFrame.unionAll, sums).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "gains")])
     return summed.select(
