@@ -29,28 +29,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tarmac.llm.scratch import shuffles_freed
+from tarmac.llm.scratch import short_sides_hashed, shuffles_freed
+from tarmac.llm.words import LOWER, UPPER
 from tarmac.session import work_dir
 from tarmac.sinks.storage import materialize, remove_own
 
 TRUSTED = 5   # counts above this are not discounted
-END = b"\n"   # no word contains white space
+END = np.uint64(0)   # key of the token that ends each text
 SLICES = 4
 BATCH_CHARS = 6_000_000
+LONG_WORD = 64
+
+PLAIN = bytes.maketrans(b"\t\n\x0b\f\r" + UPPER.encode(), b" " * 5 + LOWER.encode())
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed tokens of all texts in a row, and where each text's tokens end."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    coded = split.flatten().dictionary_encode()
-    types = coded.dictionary.to_numpy(zero_copy_only=False)
-    places = coded.indices.to_numpy()
-    # White space at either end of a text leaves an empty string there.
-    full = (types != "").astype(bool)[places]
-    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[full]
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in types], dtype=np.uint64)[places][full]
-    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
-    return np.insert(hashes, ends, np.uint64(xxhash.xxh64_intdigest(END))), ends + np.arange(1, len(texts) + 1)
+    """Keys of all tokens of all texts in a row, and where each text's tokens end.
+
+    All words are hashed at once, eight bytes of each at a time.  Only the rare long
+    ones are hashed one by one.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = memoryview(data or b"")[bounds[0]:bounds[-1]].tobytes().translate(PLAIN)
+    bounds = bounds - bounds[0]
+    inside = np.frombuffer(raw, dtype=np.uint8) != ord(" ")
+    begins, stops = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    stops[:-1] &= ~inside[1:]
+    borders = bounds[(bounds > 0) & (bounds < len(raw))]   # words don't run on into the next text
+    begins[borders], stops[borders - 1] = inside[borders], inside[borders - 1]
+    starts = np.flatnonzero(begins)
+    sizes = np.flatnonzero(stops) + 1 - starts
+    eights = np.ndarray(len(raw) + 1, dtype="<u8", buffer=raw + bytes(8), strides=(1,))
+    keys = sizes.astype(np.uint64)
+    with np.errstate(over="ignore"):
+        for at in range(0, LONG_WORD, 8):
+            rest = np.flatnonzero(sizes > at)
+            if not len(rest):
+                break
+            unused = (8 * np.maximum(at + 8 - sizes[rest], 0)).astype(np.uint64)
+            key = (keys[rest] ^ (eights[starts[rest] + at] << unused)) * np.uint64(0x9E3779B97F4A7C15)
+            keys[rest] = key ^ (key >> np.uint64(32))
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        keys[i] = xxhash.xxh64_intdigest(raw[starts[i]:starts[i] + sizes[i]])
+    ends = np.searchsorted(starts, bounds[1:])
+    return np.insert(keys, ends, END), ends + np.arange(1, len(texts) + 1)
 
 
 def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -88,6 +113,8 @@ def _grams(texts: pa.Array, order: int, part: int) -> Iterator[tuple[np.ndarray,
         if n > 1:
             text, keys, _, last, _ = grams
             at = np.flatnonzero(text[1:] == text[:-1])
+            if n == order:   # no longer ones need the rest
+                at = at[keys[at].view(np.int64) % SLICES == part]
             grams = text[at], _longer(keys[at], last[at + 1]), keys[at], last[at + 1], keys[at + 1]
         mine = grams[1 if n == 1 else 2].view(np.int64) % SLICES == part
         yield tuple(a[mine] for a in grams)
@@ -166,7 +193,7 @@ def train(spark: SparkSession, docs: DataFrame, order: int = 2) -> tuple[DataFra
                       gain.cast("float").alias("gain"), "slice")
          .write.partitionBy("slice").mode("append").parquet(path))
 
-    with shuffles_freed(spark):
+    with shuffles_freed(spark), short_sides_hashed(spark):
         parts = [stored(ngram_counts(docs, order, part).sortWithinPartitions("n", "context"), f"counts-{part}")
                  for part in range(SLICES)]
         counts = reduce(DataFrame.unionAll, parts)
@@ -258,7 +285,7 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
     values = model.select("key", F.col("gain").cast("double").alias("gain"), "slice",
                           F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
     sums = []
-    with shuffles_freed(spark):
+    with shuffles_freed(spark), short_sides_hashed(spark):
         for part in range(SLICES):
             grams = docs.select("doc_id", "text").mapInArrow(occurrences(part), schema)
             valued = grams.join(values.where(F.col("slice") == part), "key", "left").select(

@@ -8,14 +8,24 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+HASHED_SIDE = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files when their query ends instead of at some later garbage collection."""
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        spark.conf.set(name, before)
+
+
+def shuffles_freed(spark: SparkSession):
+    """Delete shuffle files when their query ends instead of at some later garbage collection."""
+    return _setting(spark, FREE_SHUFFLES, "true")
+
+
+def short_sides_hashed(spark: SparkSession):
+    """Join by hashing instead of sorting where every partition of one side turns out to be small."""
+    return _setting(spark, HASHED_SIDE, "64m")

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -234,7 +235,7 @@ def test_likelihood_sums_to_one_and_beats_base(spark, any_docs):
     # After the commonest contexts the probabilities of all words and of an unseen one sum to one.
     words = sorted(tokens)[:600] if types > 600 else sorted(tokens)
     if len(words) == types:
-        known = {w: xxhash.xxh64_intdigest(w) for w in words}
+        known = {w: int(katz._tokens(pa.array([w.decode()]))[0][0]) for w in words}
         rows = {r.key: r for r in model.collect()}
 
         def signed(x):
@@ -264,6 +265,18 @@ def test_likelihood_sums_to_one_and_beats_base(spark, any_docs):
         assert scored[r.doc_id].score == pytest.approx(sum(log_p(said[max(0, i - 2):i], w) for i, w in enumerate(said)))
 
 
+def test_tokens_of_odd_texts():
+    texts = ["One  two", None, "", " two\u00a0\u00c9 ", "\x1cONE", "one", "\n\t", "eno two two",
+             *(f"{'x' * n} {'x' * (n - 1)}y x{'X' * n}" for n in (7, 8, 9, 16, 63, 64, 65, 200))]
+    column = pa.array(["left out", *texts]).slice(1)
+    keys, ends = katz._tokens(column)
+    wanted = [[*lower(t).encode().split(), b"\n"] for t in texts]
+    assert ends.tolist() == np.cumsum([len(w) for w in wanted]).tolist()
+    flat = [w for words in wanted for w in words]
+    assert len(set(zip(flat, keys.tolist()))) == len(set(flat)) == len(set(keys.tolist()))
+    assert katz._tokens(pa.array([None, ""], pa.string()))[1].tolist() == [1, 2]
+
+
 def test_ngram_keys_equal_sparks_hash(spark):
     pairs = [(0, 0), (1, -1), (-(2 ** 63), 2 ** 63 - 1), (123456789, -987654321)]
     made = katz._longer(*(np.array(side, dtype=np.int64).view(np.uint64) for side in zip(*pairs))).view(np.int64)
