@@ -32,7 +32,8 @@ from tarmac.sinks.storage import materialize
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
 SEGMENT_CHARS = 8_000_000
-BLOCK_CHARS = 32_000_000   # benchmark text sent to the executors at a time
+BLOCK_CHARS = 8_000_000    # benchmark text sent to the executors at a time
+WINDOWS_AT_ONCE = 100_000
 ROW_GROUP_BYTES = 16 << 20
 
 SEGMENT = "segment string, docs binary, terms binary, ends binary, positions binary"
@@ -107,18 +108,21 @@ def build_index(spark: SparkSession, docs: DataFrame, text: str = "text") -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
-def phrases(items: list[tuple[str, str | None]], window: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Windows of the items by length: hashes (one row each) and the items' numbers."""
-    by_length: dict[int, tuple[list, list]] = {}
-    for number, (_, text) in enumerate(items):
-        hashes = [xxhash.xxh64_intdigest(w) for w in words(text)]
-        length = min(window, len(hashes))
-        if length:
-            rows, owners = by_length.setdefault(length, ([], []))
-            for start in range(len(hashes) - length + 1):
-                rows.append(hashes[start:start + length])
-                owners.append(number)
-    return [(np.array(rows, dtype=np.uint64), np.array(owners)) for rows, owners in by_length.values()]
+def phrases(hashes: np.ndarray, ends: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of the items, some at a time: hashes (one row each) and the items' numbers.
+
+    ``hashes`` are the words of all items in a row; those of item ``i`` end before ``ends[i]``.
+    """
+    sizes = np.diff(ends, prepend=0)
+    lengths = np.minimum(sizes, window)
+    for length in np.unique(lengths[lengths > 0]):
+        items = np.flatnonzero(lengths == length)
+        count = sizes[items] - length + 1
+        owners = np.repeat(items, count)
+        starts = np.arange(len(owners)) + np.repeat(ends[items] - sizes[items] - np.cumsum(count) + count, count)
+        for low in range(0, len(owners), WINDOWS_AT_ONCE):
+            some = slice(low, low + WINDOWS_AT_ONCE)
+            yield hashes[starts[some, None] + np.arange(length)], owners[some]
 
 
 def find(index: Postings, windows: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +159,9 @@ def find(index: Postings, windows: np.ndarray, slack: int) -> tuple[np.ndarray,
 
 def _search(index: DataFrame, items: list[tuple[str, str | None]], window: int, slack: int) -> DataFrame:
     """Matches of a block of items: one row per document, with its ``segment`` and ``nth`` there."""
-    groups = phrases(items, window)
+    said = [[xxhash.xxh64_intdigest(w) for w in words(text)] for _, text in items]
+    hashes = np.array([h for item in said for h in item], dtype=np.uint64)
+    stops = np.cumsum([len(item) for item in said], dtype=np.int64)
     names = np.array([name for name, _ in items], dtype=object)
     item = index.schema["rows"].dataType.elementType
     schema = StructType([*StructType.fromDDL("segment string, nth int").fields, StructField("row", item),
@@ -177,7 +183,7 @@ def _search(index: DataFrame, items: list[tuple[str, str | None]], window: int,
                 count = len(docs) - 1
                 edges = np.zeros(docs[-1] + 1, dtype=np.int64)
                 exact, near = ([], []), ([], [])
-                for windows, owners in groups:
+                for windows, owners in phrases(hashes, stops, window):
                     for distance, (in_docs, of_items) in ((0, exact), (slack, near)):
                         rows, starts = find(segment, windows, distance)
                         in_docs.append(np.searchsorted(docs, starts, side="right") - 1)
@@ -228,14 +234,18 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, slack:
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
-    found = []
-    for block in range(blocks):
+
+    def matched(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_search(index, [tuple(r) for r in sorted(rows, key=str)], window, slack))
-    matches = found[0]
+        return _search(index, [tuple(r) for r in sorted(rows, key=str)], window, slack)
+
+    matches = matched(0)
     if blocks > 1:
-        for more in found[1:]:
-            matches = matches.unionByName(more)
+        # Stored one by one, so that the executors hold a single block; only the first lists all documents.
+        matches = materialize(index.sparkSession, matches, "matches")
+        for block in range(1, blocks):
+            more = matched(block).where((F.size("spans") > 0) | (F.size("near_items") > 0))
+            matches = matches.unionByName(materialize(index.sparkSession, more, "matches"))
         gather = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")]
         matches = matches.groupBy("segment", "nth").agg(
             F.first("row").alias("row"), F.first("n_words").alias("n_words"), *gather)

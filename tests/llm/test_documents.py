@@ -185,6 +185,31 @@ def test_passages_with_slack(spark):
     assert [(got[i]["items"], got[i].near_items) for i in (1, 2, 3)] == [([], ["7"]), ([], []), ([], [])]
 
 
+def test_passages_of_items_in_blocks(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(1, "one two"), (2, COPY), (3, LONG), (4, "shared line"), (5, None)],
+                                  "item_id long, text string")
+    index = decontamination.build_index(spark, docs.select("doc_id", "text"))
+    whole = by_id(decontamination.find_items(index, items).withColumn("n_hit", decontamination.words_hit()))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 12_000)
+    split = by_id(decontamination.find_items(index, items).withColumn("n_hit", decontamination.words_hit()))
+    assert len(whole) == len(TEXTS) and any(r.n_hit for r in whole.values())
+    for i, r in whole.items():
+        s = split[i]
+        assert (s.n_words, s.n_hit, s["items"], s.near_items) == (r.n_words, r.n_hit, r["items"], r.near_items)
+
+
+def test_windows_come_in_bounded_pieces(monkeypatch):
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 2)
+    sizes = [0, 5, 1, 3, 0, 4]
+    hashes, ends = np.arange(sum(sizes), dtype=np.uint64), np.cumsum(sizes)
+    pieces = list(decontamination.phrases(hashes, ends, 3))
+    found = sorted((int(o), tuple(w.tolist())) for windows, owners in pieces for w, o in zip(windows, owners))
+    assert all(len(owners) <= 2 for _, owners in pieces)
+    assert found == sorted((i, tuple(range(e - n + at, e - n + at + min(3, n))))
+                           for i, (n, e) in enumerate(zip(sizes, ends.tolist())) if n for at in range(max(1, n - 2)))
+    assert not list(decontamination.phrases(hashes[:0], ends[:1], 3))
+
+
 def test_license_statements(spark, any_docs):
     phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
     got = by_id(licenses.scan_licenses(any_docs).select("doc_id", "license.*"))
