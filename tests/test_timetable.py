@@ -115,12 +115,7 @@ def test_connections_of_the_archives(spark, sf01):
 
 def every_field(folder):
     """The archives' rows by header name, read with the standard library."""
-    import tests.test_archives as reading
-    before, reading.HEADERS = reading.HEADERS, ops.HEADERS
-    try:
-        return [fields for _, fields in brute_rows(_files(folder))]
-    finally:
-        reading.HEADERS = before
+    return [fields for _, fields in brute_rows(_files(folder), ops.HEADERS)]
 
 
 def test_connections_need_no_pair_of_all_flights(spark):
