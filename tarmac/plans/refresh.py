@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import all_present, code_present, half_day, number_present, round2
 from tarmac.operators.legs import LEG_ORDER
 from tarmac.schema import BEST_LEG_COLUMNS, BEST_LEG_KEY, LEG_FIELDS
-from tarmac.session import work_dir
+from tarmac.session import deal_out, work_dir
 from tarmac.sinks.storage import materialize
 from tarmac.sinks.tables import commit_version, current_version, new_version
 from tarmac.sources.tables import flight_records
@@ -40,7 +40,11 @@ GROUP = ["flight_date", "origin", "dest", "ampm", "carrier"]
 
 def delay_partials(flights: DataFrame) -> DataFrame:
     """Per (flight_date, origin, dest, ampm, carrier): delay sums and counts and
-    the best leg candidate, from a single scan."""
+    the best leg candidate, from a single scan.
+
+    Groups are small and best legs are found by sorting, so rows are dealt out by
+    key first: a task that reads many small files needn't sort all their rows.
+    """
     dep_ok = number_present("dep_delay")
     arr_ok = number_present("arr_delay")
     leg_ok = all_present(LEG_FIELDS)
@@ -48,7 +52,7 @@ def delay_partials(flights: DataFrame) -> DataFrame:
     rows = flights.select(*GROUP[:3], half_day("crs_dep_time").alias("ampm"), "carrier",
                           "crs_dep_time", "flight_num", "dep_delay", "arr_delay",
                           dep_ok.alias("_dep_ok"), arr_ok.alias("_arr_ok"), leg.alias("_leg"))
-    return rows.groupBy(*GROUP).agg(
+    return deal_out(rows, *BEST_LEG_KEY).groupBy(*GROUP).agg(
         F.sum(F.when(F.col("_dep_ok"), F.col("dep_delay"))).alias("dep_sum"),
         F.count_if(F.col("_dep_ok")).alias("dep_n"),
         F.sum(F.when(F.col("_arr_ok"), F.col("arr_delay"))).alias("arr_sum"),
@@ -66,7 +70,7 @@ def mean_from_partials(partials: DataFrame, keys: list[str], measure: str) -> Da
 
 
 def best_legs_from_partials(partials: DataFrame) -> DataFrame:
-    legs = partials.where(F.col("leg").isNotNull())
+    legs = deal_out(partials.where(F.col("leg").isNotNull()).select(*BEST_LEG_KEY, "leg"), *BEST_LEG_KEY)
     best = legs.groupBy(*BEST_LEG_KEY).agg(F.min("leg").alias("_b"))
     return best.select(*BEST_LEG_KEY, *[F.col(f"_b.{c}").alias(c) for c in LEG_ORDER]) \
         .select(*BEST_LEG_COLUMNS)

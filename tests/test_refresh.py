@@ -31,6 +31,18 @@ def test_refresh_matches_separate_jobs(spark, odd, scratch):
     assert len(versions) == 2 and second.first().version == versions[-1]
 
 
+def test_rows_are_dealt_out_before_they_are_sorted(spark, odd):
+    """No task sorts all rows that it reads: aggregates come after the only exchange."""
+    flights = spark.read.parquet(os.path.join(odd, "flight_records.parquet"))
+    partials = refresh.delay_partials(flights)
+    stored = spark.createDataFrame([], partials.schema)
+    for frame in (partials, refresh.best_legs_from_partials(stored)):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        full = frame._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan and full.count("Exchange ") == 1
+        assert "Aggregate" not in full[full.index("Exchange "):]
+
+
 def test_report_lines_are_in_key_order(spark, odd, scratch):
     flights = spark.read.parquet(os.path.join(odd, "flight_records.parquet"))
     out = os.path.join(scratch, "tables")
