@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import deal_out
+
 
 def repeated_record_audit(flights: DataFrame) -> DataFrame:
     """Per source: rows, distinct rows, repeats and repeated groups.
@@ -14,8 +16,13 @@ def repeated_record_audit(flights: DataFrame) -> DataFrame:
     all columns (a distributed count of each distinct row); the second sums
     those counts per source with map-side partial sums, so a source holding
     a third of all rows is still split across tasks.
+
+    Nearly all rows differ, so they are dealt out before they are counted: a
+    task that reads many small files would otherwise hold all their rows at
+    once.  Fractions are left out of the dealing, as several forms of them are equal.
     """
-    copies = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_n"))
+    dealt = deal_out(flights, *[c for c, kind in flights.dtypes if kind not in ("double", "float")])
+    copies = dealt.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_source = copies.groupBy("source").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -21,6 +21,12 @@ def test_repeated_record_audit(spark, folder):
     assert_same(analytics.repeated_record_audit(spark, d), d, analytics.REPEATED_RECORD_AUDIT_SQL)
 
 
+def test_rows_are_dealt_out_before_copies_are_counted(spark, odd):
+    """No task holds all rows that it reads: the scan's stage has no aggregate."""
+    plan = analytics.repeated_record_audit(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "Aggregate" not in plan[plan.rindex("Exchange "):]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_late_load_audit(spark, folder):
     d = os.path.join(data_root(), folder)
