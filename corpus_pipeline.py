@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, line_dedup, mixing, quality_rules, queries, simhash
-from tarmac.llm.words import word_count
+from tarmac.llm.words import has_words, word_count
 from tarmac.sinks.storage import materialize
 from tarmac.sources.tables import read_table
 
@@ -42,14 +42,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Rows without a ``doc_id`` take part like any others.  A column ``copies`` that the
     documents have already is replaced.
     """
-    mixed = mixing.mix_sources(spark, docs.select("doc_id", "source", "text"), F.array("source"),
-                               word_count(F.col("text")))
-    # Rows that agree in id, source and size have equal copies; an id alone may stand in several sources.
-    copies = materialize(spark, mixed.where("copies > 0").select(
-        "doc_id", F.col("sources")[0].alias("source"), "size", "copies").distinct(), "copies")
-    same = (docs["doc_id"].eqNullSafe(copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"])
-            & (word_count(docs["text"]) == copies["size"]))
-    return docs.join(copies, same).select(*[docs[f"`{c}`"] for c in docs.columns if c != "copies"], copies["copies"])
+    # The plan has a row per source, so the texts stay where they are when it is joined.
+    plan = mixing.plan_mix(spark, docs.select("doc_id", "source", "text"), F.array("source"), word_count(F.col("text")))
+    copies = mixing.planned_copies(plan, docs["doc_id"], has_words(docs["text"]))
+    return docs.join(plan, F.array(docs["source"]).eqNullSafe(plan["sources"])).where(copies > 0).select(
+        *[docs[f"`{c}`"] for c in docs.columns if c != "copies"], copies.alias("copies"))
 
 
 STAGES = [

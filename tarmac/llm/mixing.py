@@ -196,25 +196,23 @@ def _seeded_part(spark: SparkSession, sized: DataFrame, wanted: DataFrame) -> Da
     return few.select("set", F.col("low").alias("below")).join(last, "set", "left")
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sources: Column, size: Column,
-                weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
-                seed: int = 0, key: str = "doc_id") -> DataFrame:
-    """``key, sources, size, source_size, target, taken`` and ``copies`` per row of ``docs``.
+def _place(key: Column, seed: int) -> Column:
+    """Where a document stands in the seeded order."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - ORDER_BITS)
 
-    ``sources`` is an array column with the sources of a document, ``size`` its
-    tokens.  Sources in code-point order, null last, weigh ``weights`` in turn and
-    share ``share`` times all tokens, none more than ``most`` times its own.
-    ``source_size`` and ``target`` are those of the document's first source.
-    ``copies`` says how often the mix holds the document, at most ``most`` times.
 
-    Equal input and seed give the same mix.  Rows with equal keys are taken or
-    left together, an empty table gives an empty mix, and documents without
-    tokens fill no quota and are kept once.
+def plan_mix(spark: SparkSession, docs: DataFrame, sources: Column, size: Column,
+             weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+             seed: int = 0, key: str = "doc_id") -> DataFrame:
+    """What the mix takes of each set of sources that documents of ``docs`` belong to.
+
+    Columns ``sources, source_size, target``, as in ``mix_sources``, which also explains
+    the arguments, and ``full, below, also``, from which ``planned_copies`` tells how often
+    a document is taken.  The plan has no row for documents without any source.
     """
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - ORDER_BITS)
     sized = materialize(spark, docs.select(
-        F.col(key).alias("key"), F.array_distinct(sources).alias("sources"),
-        F.coalesce(size, F.lit(0)).cast("long").alias("size"), place.alias("place")), "sizes")
+        F.array_distinct(sources).alias("sources"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+        _place(F.col(key), seed).alias("place")), "sizes")
     sets = materialize(spark, sized.where(F.size("sources") > 0).groupBy("sources").agg(
         F.sum("size").alias("size")).withColumn("set", F.monotonically_increasing_id()), "source-sets")
     each = sets.select("set", "size", F.explode("sources").alias("source"))
@@ -231,14 +229,48 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sources: Column, size: Col
     used = materialize(spark, _use(spark, members, named, most).join(sets, "set"), "used")
     full = F.when(F.col("size") > 0, F.expr("used div greatest(size, 1)")).otherwise(1)
     first = named.select(F.col("source").alias("_first"), F.col("size").alias("source_size"), "target")
-    table = used.select("set", F.col("sources").alias("_sources"), full.alias("full"), F.when(
+    table = used.select("set", "sources", full.alias("full"), F.when(
         F.col("size") > 0, F.col("used") % F.greatest("size", F.lit(1))).alias("left"))
-    table = materialize(spark, table.join(first, F.col("_sources")[0].eqNullSafe(F.col("_first"))).drop("_first"), "quotas")
-    placed = sized.join(table, F.col("sources").eqNullSafe(F.col("_sources")), "left").drop("_sources")
-    part = materialize(spark, _seeded_part(spark, placed.select("set", "size", "place"),
-                                           table.where("left is not null").select("set", "left")), "shares")
-    extra = (F.col("place") < F.col("below")) | F.array_contains("also", F.col("place"))
-    copies = F.coalesce("full", F.lit(0)) + F.when(extra & (F.col("size") > 0), 1).otherwise(0)
-    return (placed.join(part, "set", "left").withColumn("copies", copies.cast("int"))
-            .select(F.col("key").alias(key), "sources", "size", "source_size", "target",
+    table = materialize(spark, table.join(first, F.col("sources")[0].eqNullSafe(F.col("_first"))).drop("_first"), "quotas")
+    placed = sized.join(table.select("set", F.col("sources").alias("_sources")),
+                        F.col("sources").eqNullSafe(F.col("_sources")))
+    part = _seeded_part(spark, placed.select("set", "size", "place"),
+                        table.where("left is not null").select("set", "left"))
+    return materialize(spark, table.join(part, "set", "left").select(
+        "sources", "source_size", "target", "full", "below", "also"), "mix-plan")
+
+
+def planned_copies(plan: DataFrame, key: Column, filled: Column, seed: int = 0) -> Column:
+    """How often the mix holds a document that is joined to its row of ``plan``.
+
+    ``filled`` says whether the document has any tokens.
+    """
+    place = _place(key, seed)
+    extra = (place < plan["below"]) | F.array_contains(plan["also"], place)
+    return (F.coalesce(plan["full"], F.lit(0)) + F.when(extra & filled, 1).otherwise(0)).cast("int")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sources: Column, size: Column,
+                weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+                seed: int = 0, key: str = "doc_id") -> DataFrame:
+    """``key, sources, size, source_size, target, taken`` and ``copies`` per row of ``docs``.
+
+    ``sources`` is an array column with the sources of a document, ``size`` its
+    tokens.  Sources in code-point order, null last, weigh ``weights`` in turn and
+    share ``share`` times all tokens, none more than ``most`` times its own.
+    ``source_size`` and ``target`` are those of the document's first source.
+    ``copies`` says how often the mix holds the document, at most ``most`` times.
+
+    Equal input and seed give the same mix.  Rows with equal keys are taken or
+    left together, an empty table gives an empty mix, and documents without
+    tokens fill no quota and are kept once.
+    """
+    sized = materialize(spark, docs.select(
+        F.col(key).alias("key"), F.array_distinct(sources).alias("sources"),
+        F.coalesce(size, F.lit(0)).cast("long").alias("size")), "sized")
+    plan = plan_mix(spark, sized, F.col("sources"), F.col("size"), weights, share, most, seed, "key")
+    copies = planned_copies(plan, sized["key"], sized["size"] > 0, seed)
+    return (sized.join(plan, sized["sources"].eqNullSafe(plan["sources"]), "left")
+            .select(sized["key"].alias(key), sized["sources"], "size", "source_size", "target", copies.alias("copies"))
+            .select(key, "sources", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken"), "copies"))

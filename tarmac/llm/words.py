@@ -20,6 +20,11 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def has_words(text: Column) -> Column:
+    """Whether there is any word, without looking for the others."""
+    return F.ltrim(F.coalesce(text, F.lit("")), F.lit(WHITE_CHARS)) != ""
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     plain = F.octet_length(text) == F.char_length(text)

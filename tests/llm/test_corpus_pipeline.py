@@ -20,6 +20,19 @@ def test_mix_keeps_rows_without_id(spark):
         (r.doc_id, r.sources[0], r["size"], r.copies) for r in mixed if r.copies)
 
 
+def test_mix_leaves_texts_where_they_are(spark):
+    docs = spark.range(40000).select(
+        F.xxhash64("id").alias("doc_id"), F.lit("some text").alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 EXTRA = "doc_id long, text string, source string, n_chars long, n_lines int, n_dropped int, copies int, _id int, size int, _n int, component_id int"
 
 
