@@ -38,6 +38,9 @@ TRUSTED = 5   # counts above this are not discounted
 END = np.uint64(0)   # key of the token that ends each text
 SLICES = 4
 BATCH_CHARS = 6_000_000
+PACKS = 16           # parts of the n-grams that a task adds up one after another
+RUNS = 64            # runs of texts that are looked up at once
+MODEL_ROWS = 4_000_000   # n-grams of the model that a task looks texts up in, at most about
 LONG_WORD = 64
 
 PLAIN = bytes.maketrans(b"\t\n\x0b\f\r" + UPPER.encode(), b" " * 5 + LOWER.encode())
@@ -132,27 +135,77 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(low)
 
 
+def _dealt(keys: np.ndarray, parts: int, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
+    """The parts that the sorted ``keys`` fall in, and for each part its run of every column as bytes."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = np.append(starts, len(keys))
+    return pa.array(part[starts]), [pa.Array.from_buffers(pa.binary(), len(starts), [
+        None, pa.py_buffer((bounds * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
+
+
+def _joined(column: pa.Array, kind: str) -> np.ndarray:
+    """All values of a column of bytes in a row."""
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, dtype=np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(memoryview(data or b"")[bounds[0]:bounds[-1]].tobytes(), dtype=kind)
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches ordered by ``part``, cut anew so that no part is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        # Rows before the last part are complete, and so is what was held if a new part begins.
+        while len(part):
+            end = int(np.searchsorted(part, part[-1])) or len(part)
+            if held and held[-1].column("part")[-1].as_py() != part[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(0, end))
+            batch, part = batch.slice(end), part[end:]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def ngram_counts(docs: DataFrame, order: int, part: int, text: str = "text") -> DataFrame:
     """``n, context, token, suffix, count`` of the n-grams up to ``order`` in one slice of ``docs``.
 
     ``suffix`` is the key of the n-gram without its first word; for pairs, whose
-    suffix is ``token``, it is null.
+    suffix is ``token``, it is null.  Few n-grams occur twice in a run of texts, so they
+    are shuffled in packs and added up where all of a part meet.
     """
-    schema = "n int, context long, token long, suffix long, count long"
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["context", "token", "suffix", "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch):
                 for n, (_, keys, *columns) in enumerate(_grams(piece.column("text"), order, part), 1):
-                    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                    context, token, suffix = (pa.array(c[first].view(np.int64)) for c in columns)
+                    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                    parts, packs = _dealt(keys, tasks * PACKS, *(c[first] for c in columns), counts.astype(np.int64))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), n, dtype=np.int32)), context, token,
-                         suffix if n > 2 else pa.nulls(len(first), pa.int64()), pa.array(counts)],
-                        ["n", "context", "token", "suffix", "count"])
-
-    return (docs.select(F.col(text).alias("text")).mapInArrow(count, schema)
-            .groupBy("n", "context", "token", "suffix").agg(F.sum("count").alias("count")))
+                        [parts, pa.array(np.full(len(parts), n, dtype=np.int32)), *packs], ["part", "n", *names])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_parts(batches):
+            for n in range(1, order + 1):
+                rows = table.filter(pc.equal(table["n"], n)).combine_chunks()
+                if not rows.num_rows:
+                    continue
+                context, token, suffix, counts = (_joined(rows[c].combine_chunks(), "i8") for c in names)
+                by_key = np.lexsort((token, context))
+                context, token = context[by_key], token[by_key]
+                first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (token[1:] != token[:-1])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), n, dtype=np.int32)), pa.array(context[first]), pa.array(token[first]),
+                     pa.array(suffix[by_key][first]) if n > 2 else pa.nulls(len(first), pa.int64()),
+                     pa.array(np.add.reduceat(counts[by_key], first))], ["n", *names])
+
+    packs = docs.select(F.col(text).alias("text")).mapInArrow(
+        count, "part int, n int, context binary, token binary, suffix binary, count binary")
+    return (packs.repartitionById(tasks, F.expr(f"part div {PACKS}").cast("int")).sortWithinPartitions("part")
+            .mapInArrow(add_up, "n int, context long, token long, suffix long, count long"))
 
 
 def discounts(of_counts: dict[int, int]) -> list[float]:
@@ -257,44 +310,105 @@ def score(docs: DataFrame, model: DataFrame, totals: dict, order: int = 2) -> Da
     document made of several texts.
     """
     spark = docs.sparkSession
-    schema = StructType([*StructType.fromDDL("key long, word boolean, times array<int>").fields,
-                         StructField("doc_id", ArrayType(docs.schema["doc_id"].dataType))])
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), totals["tokens"] * order // (SLICES * MODEL_ROWS))
+    id_type = docs.schema["doc_id"].dataType
+    packed = StructType([*StructType.fromDDL(
+        "part int, model boolean, keys binary, gains binary, bases binary, texts binary, times binary, words binary").fields,
+        StructField("ids", ArrayType(id_type))])
+    sums_of = StructType([StructField("doc_id", id_type), *StructType.fromDDL(
+        "n_tokens long, n_known long, base double, gains double").fields])
+
+    def rows(parts: pa.Array, ids: pa.Array, **packs: pa.Array) -> pa.RecordBatch:
+        others = {"part": parts, "model": pa.array(np.full(len(parts), "gains" in packs)), "ids": ids}
+        return pa.RecordBatch.from_arrays([(others | packs).get(f.name, pa.nulls(len(parts), pa.binary())) for f in packed],
+                                          [f.name for f in packed])
 
     def occurrences(part: int):
-        """Each n-gram of a run of texts once, with the texts that hold it."""
+        """Each n-gram of a run of texts, with the texts that hold it."""
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in _pieces(batch):
+                    grams = list(_grams(piece.column("text"), order, part))
+                    text, keys = (np.concatenate([g[i] for g in grams]) for i in (0, 1))
+                    by_key = np.argsort(keys, kind="stable")   # texts stay in order
+                    word = by_key < len(grams[0][0])
+                    text, keys = text[by_key], keys[by_key]
+                    first = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+                    times = np.diff(first, append=len(keys)).astype(np.int32)
+                    parts, packs = _dealt(keys[first], tasks, keys[first], text[first].astype(np.int32), times, word[first])
                     ids = piece.column("doc_id")
-                    for n, (text, keys, *_) in enumerate(_grams(piece.column("text"), order, part), 1):
-                        by_key = np.argsort(keys, kind="stable")   # texts stay in order
-                        text, keys = text[by_key], keys[by_key]
-                        other = np.diff(keys, prepend=~keys[:1]) != 0
-                        first = np.flatnonzero(other | (np.diff(text, prepend=-1) != 0))
-                        times = np.diff(first, append=len(keys)).astype(np.int32)
-                        starts = np.flatnonzero(other[first])
-                        bounds = pa.array(np.append(starts, len(first)).astype(np.int32))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys[first][starts].view(np.int64)), pa.array(np.full(len(starts), n == 1)),
-                             pa.ListArray.from_arrays(bounds, pa.array(times)),
-                             pa.ListArray.from_arrays(bounds, ids.take(pa.array(text[first])))],
-                            [f.name for f in schema])
+                    every = pa.array(np.tile(np.arange(len(ids)), len(parts)))
+                    bounds = pa.array((np.arange(len(parts) + 1) * len(ids)).astype(np.int32))
+                    yield rows(parts, pa.ListArray.from_arrays(bounds, ids.take(every)),
+                               **dict(zip(("keys", "texts", "times", "words"), packs)))
         return found
 
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The model's n-grams, a bounded number at a time."""
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= 1_000_000:
+                yield pack(held)
+                held, size = [], 0
+        if size:
+            yield pack(held)
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, gains, bases = (pa.Table.from_batches(held)[c].to_numpy() for c in ("key", "gain", "base"))
+        keys = keys.view(np.uint64)
+        by_key = np.argsort(keys)
+        parts, packs = _dealt(keys[by_key], tasks, keys[by_key], gains[by_key], bases[by_key])
+        ids = pa.nulls(len(parts), pa.list_(pa.null()))
+        return rows(parts, ids, **dict(zip(("keys", "gains", "bases"), packs)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums per text of what the model says about its n-grams; the model comes first."""
+        known = [(np.array([~END]), np.zeros(1, np.float32), np.full(1, np.nan))]
+        for batch in batches:
+            n_model = int(pc.sum(batch.column("model")).as_py() or 0)
+            if n_model:
+                known.append(tuple(_joined(batch.column(c).slice(0, n_model), kind)
+                                   for c, kind in (("keys", "u8"), ("gains", "f4"), ("bases", "f8"))))
+            for at in range(n_model, batch.num_rows, RUNS):
+                if len(known) > 1:
+                    keys, gains, bases = (np.concatenate(c) for c in zip(*known))
+                    by_key = np.argsort(keys, kind="stable")
+                    known = [(keys[by_key], gains[by_key], bases[by_key])]
+                yield sums(batch.slice(at, RUNS), *known[0])
+
+    def sums(batch: pa.RecordBatch, keys: np.ndarray, gains: np.ndarray, bases: np.ndarray) -> pa.RecordBatch:
+        wanted, text, times, word = (_joined(batch.column(c), kind) for c, kind in (
+            ("keys", "u8"), ("texts", "i4"), ("times", "i4"), ("words", "?")))
+        ids = batch.column("ids")
+        sizes = [len(pack.as_buffer()) // 8 for pack in batch.column("keys")]
+        text = text + np.repeat(ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py(), sizes)
+        at = np.searchsorted(keys, wanted)
+        seen = keys[at] == wanted
+        base = np.where(seen & word, bases[at], np.nan)
+        new = np.isnan(base)
+        ids = ids.flatten()
+        n_grams, n_tokens, n_known, base, gain = (np.bincount(text, weights, len(ids)) for weights in (
+            None, times * word, times * ~new, times * np.where(new, 0.0, base), times * np.where(seen, gains[at], 0.0)))
+        held = np.flatnonzero(n_grams)
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(held)), *(pa.array(c[held].astype(np.int64)) for c in (n_tokens, n_known)),
+             pa.array(base[held]), pa.array(gain[held])], [f.name for f in sums_of])
+
     base = math.log10(totals["tokens"] + totals["types"] + 1)
-    values = model.select("key", F.col("gain").cast("double").alias("gain"), "slice",
-                          F.when(F.col("n") == 1, F.log10(F.col("count") + 1)).alias("base"))
-    sums = []
-    with shuffles_freed(spark), short_sides_hashed(spark):
+    of_model = model.select("key", "gain", "slice", F.when(F.col("n") == 1, F.log10(F.col("count") + 1))
+                            .otherwise(F.lit(float("nan"))).alias("base"))
+    sums_by_slice = []
+    with shuffles_freed(spark):
         for part in range(SLICES):
-            grams = docs.select("doc_id", "text").mapInArrow(occurrences(part), schema)
-            valued = grams.join(values.where(F.col("slice") == part), "key", "left").select(
-                F.col("word").cast("int").alias("word"), (F.col("word") & F.col("base").isNotNull()).cast("int").alias("known"),
-                *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("base", "gain")], F.inline(F.arrays_zip("doc_id", "times")))
-            sums.append(materialize(spark, valued.groupBy("doc_id").agg(*[
-                F.sum(F.col("times") * F.col(c)).alias(name) for c, name in
-                [("word", "n_tokens"), ("known", "n_known"), ("base", "base"), ("gain", "gains")]]), "scores"))
-    summed = reduce(DataFrame.unionAll, sums).groupBy("doc_id").agg(
+            grams = docs.select("doc_id", "text").mapInArrow(occurrences(part), packed)
+            packs = of_model.where(F.col("slice") == part).drop("slice").mapInArrow(values, packed)
+            summed = (grams.unionAll(packs).repartitionById(tasks, F.col("part")).sortWithinPartitions(F.desc("model"))
+                      .mapInArrow(look_up, sums_of))
+            sums_by_slice.append(materialize(spark, summed.groupBy("doc_id").agg(*[
+                F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "gains")]), "scores"))
+    summed = reduce(DataFrame.unionAll, sums_by_slice).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "gains")])
     return summed.select(
         "doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * base).alias("base_score"),

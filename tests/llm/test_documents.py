@@ -309,6 +309,26 @@ def test_ngram_keys_equal_sparks_hash(spark):
     assert {(r.a, r.b): r.key for r in rows} == dict(zip(pairs, made.tolist()))
 
 
+def test_ngrams_are_shuffled_in_packs_and_added_up(spark):
+    docs = spark.range(4000).select(F.concat_ws(" ", F.lit("a b"), F.col("id") % 50, F.lit("a b")).alias("text")).repartition(7)
+    found = [katz.ngram_counts(docs, 2, part) for part in range(katz.SLICES)]
+    # Counting row by row in Spark takes a row per n-gram through the shuffle.
+    assert not any("HashAggregate" in df._jdf.queryExecution().executedPlan().toString() for df in found)
+    counts = [r for df in found for r in df.collect()]
+    assert len({(r.n, r.context, r.token) for r in counts}) == len(counts) == 53 + 102
+    assert collections.Counter(r["count"] for r in counts) == {8000: 3, 4000: 2, 80: 150}
+
+
+def test_parts_stay_whole_across_batches():
+    parts = [0, 0, 1, 1, 1, 1, 2, 3, 3, 5]
+    for cuts in ([], [2], [3, 5], [1, 2, 6, 9], [0, 4, 4, 7], list(range(10))):
+        bounds = [0, *cuts, len(parts)]
+        batches = [pa.RecordBatch.from_pydict({"part": pa.array(parts[a:b], pa.int32())}) for a, b in zip(bounds, bounds[1:])]
+        got = [t["part"].to_pylist() for t in katz._whole_parts(iter(batches))]
+        assert sum(got, []) == parts
+        assert all(a[-1] < b[0] for a, b in zip(got, got[1:]))
+
+
 def test_unseen_words_and_empty_training(spark, docs):
     model, totals = katz.train(spark, docs.limit(0), 2)
     scored = by_id(katz.score(docs.select("doc_id", "text"), model, totals))
