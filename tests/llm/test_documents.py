@@ -319,6 +319,29 @@ def test_ngrams_are_shuffled_in_packs_and_added_up(spark):
     assert collections.Counter(r["count"] for r in counts) == {8000: 3, 4000: 2, 80: 150}
 
 
+def test_a_run_of_texts_sends_each_ngram_once(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b a b c").alias("text")).coalesce(1)
+    runs = katz._runs(docs).collect()
+    assert sum(len(r.ids) for r in runs) == 3000 and sum(r.tokens for r in runs) == 18000
+    for run in runs:   # words a, b, c and the end; pairs ab, ba, bc and c with the end
+        grams = [list(katz._grams(run.asDict(), 2, part)) for part in range(katz.SLICES)]
+        assert [sum(len(slice_[n].keys) for slice_ in grams) for n in (0, 1)] == [4, 4]
+    # Packs for a few texts are not divided among all partitions, and tasks stay bounded for many.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert katz._tasks(spark, 18000, 2) == 1 and katz._tasks(spark, 10 ** 8, 2) >= partitions
+    assert katz._tasks(spark, 10 ** 10, 2) * katz.SLICES * katz.MANY_GRAMS >= 2 * 10 ** 10 - katz.SLICES * katz.MANY_GRAMS
+
+
+def test_equal_ngrams_stand_together():
+    # The third context and token mix to the same number as the first ones.
+    step = 1 << 4
+    context = np.array([0, 7, 0, 0, 7], dtype=np.int64)
+    token = np.array([step, 5, step + 1, step, 5], dtype=np.int64)
+    order = katz._order(context, token)
+    found = list(zip(context[order].tolist(), token[order].tolist()))
+    assert sum(a != b for a, b in zip(found, found[1:])) == len(set(found)) - 1
+
+
 def test_parts_stay_whole_across_batches():
     parts = [0, 0, 1, 1, 1, 1, 2, 3, 3, 5]
     for cuts in ([], [2], [3, 5], [1, 2, 6, 9], [0, 4, 4, 7], list(range(10))):
